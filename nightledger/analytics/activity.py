@@ -35,7 +35,7 @@ def recent_card_activity(transactions: DataFrame) -> DataFrame:
 
     def measure(rows: DataFrame, order: KeyOrder) -> DataFrame:
         paused = order.neighbours(
-            rows, lambda w: {"pause": F.col("moment") - F.lag("moment").over(w)}, ties=["trans_id"]
+            rows, lambda w: {"pause": F.col("moment") - F.lag("moment").over(w)}, back=1, ties=["trans_id"]
         )
         return order.trailing_sums(paused.withColumns(own_share), lengths)
 

@@ -24,8 +24,9 @@ def exposure_of_listed_clients(tables: Tables) -> DataFrame:
     """Each listed client's successful transactions and money, before and since the listing."""
     client = ("client_id", "listed_since")
     successes = tables["card_transactions"].where(succeeded())
-    owned = Enrichment(tables, client, successes).attach(successes, *client)
-    moved = each_once(owned.where(F.col("listed_since").isNotNull()), *client, "trans_date", "amnt")
+    listed = F.col("listed_since").isNotNull()
+    owned = Enrichment(tables, client, successes, of_interest=listed).attach(successes, *client)
+    moved = each_once(owned.where(listed), *client, "trans_date", "amnt")
     everyone = listed_clients(tables["client_hist"], tables["passport_blacklist"])
     before = F.col("trans_date") < midnight("listed_since")
     return (

@@ -56,7 +56,7 @@ def legacy_passport_alerts(tables: Tables) -> DataFrame:
         passed_on = overlap_join(_periods(tables[table], key, link), yields, link, "inner")
         yields = stacked(passed_on, [key], list(kinds))
     successes = tables["card_transactions"].where(succeeded())
-    lookup = PeriodLookup(yields, "card_num", successes, TRANSACTION_ORDER)
+    lookup = PeriodLookup(Timeline.of_periods(yields, "card_num"), successes, TRANSACTION_ORDER)
     by_type = F.map_from_arrays(F.lit(list(kinds.values())), F.array(*kinds))
     return (
         lookup.attach(successes, list(kinds), "inner")
@@ -105,7 +105,7 @@ def legacy_city_alerts(tables: Tables) -> DataFrame:
     )
     places = _counted(terminals.where(F.col("city").isNotNull()), "versions", "terminal", "city")
     rows = timely.groupBy("trans_id", "trans_date", "card_num", "terminal", "file_dt").count()
-    lookup = PeriodLookup(places, "terminal", timely, TRANSACTION_ORDER)
+    lookup = PeriodLookup(Timeline.of_periods(places, "terminal"), timely, TRANSACTION_ORDER)
     earliest_night = F.greatest("file_dt", day_of(F.col("trans_date") - interval(CITY_WINDOW)))
     seen = lookup.attach(rows, ["city", "versions"], "inner").select(
         "trans_id",
@@ -141,15 +141,16 @@ def legacy_enumeration_alerts(tables: Tables) -> DataFrame:
     transactions = tables["card_transactions"]
     span = Span.covering(transactions, "trans_date")
     clients = tables["client_hist"].withColumn("client", F.col("client_id"))
-    *timelines, hot_accounts, hot_clients = together(
+    cards, accounts, holders, *hot_keys = together(
         transactions.sparkSession,
         lambda: _all_matches(tables["card_hist"], span, "cards", "card_num", "account_num"),
         lambda: _all_matches(tables["account_hist"], span, "accounts", "account_num", "client"),
         lambda: _all_matches(clients, span, "clients", "client", "client_id"),
+        lambda: HotKeys.find(transactions, "card_num"),
         lambda: HotKeys.find(tables["card_hist"], "account_num"),
         lambda: HotKeys.find(tables["account_hist"], "client"),
     )
-    owners = LookupChain(timelines, [hot_accounts, hot_clients], transactions, TRANSACTION_ORDER)
+    owners = LookupChain([cards, accounts, holders], hot_keys, transactions, TRANSACTION_ORDER)
     counts = ["cards", "accounts", "clients"]
     rows = (
         owners.attach(transactions, ["client_id", *counts])
@@ -173,7 +174,7 @@ def legacy_enumeration_alerts(tables: Tables) -> DataFrame:
         materialize(rows, "attempts"),
         "client_id",
         TRANSACTION_ORDER,
-        lambda attempts, order: order.neighbours(attempts, flag, reach=DECLINES + 1),
+        lambda attempts, order: order.neighbours(attempts, flag, back=DECLINES + 1),
     )
     return marked.where("flagged").select("trans_id", F.col("trans_date").alias("event_dt")).distinct()
 

@@ -60,7 +60,7 @@ def transaction_features(tables: Tables) -> DataFrame:
         }
 
     def card_past(uses: DataFrame, order: KeyOrder) -> DataFrame:
-        uses = order.neighbours(uses, previous).withColumns(
+        uses = order.neighbours(uses, previous, back=1).withColumns(
             {"uses": F.lit(1), "size_total": F.col("size"), "uses_here": F.lit(1)}
         )
         uses = order.running(uses, {"uses": F.sum, "size_total": F.sum})

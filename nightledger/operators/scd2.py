@@ -115,11 +115,12 @@ def versions_from_log(
 
     def chain(states: DataFrame, order: KeyOrder) -> DataFrame:
         marked = order.neighbours(
-            states, lambda w: {"_repeat": F.lag(state).over(w).eqNullSafe(state)}
+            states, lambda w: {"_repeat": F.lag(state).over(w).eqNullSafe(state)}, back=1
         )
         return order.neighbours(
             marked.where(~F.col("_repeat")).drop("_repeat"),
             lambda w: {"effective_to": closed_before(F.lead("effective_from").over(w))},
+            ahead=1,
         )
 
     usable = log.dropna(subset=[key, "effective_from"]).select(

@@ -13,12 +13,19 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nightledger.operators.rows import union_all
-from nightledger.operators.skew import Slices
+from nightledger.operators.skew import HotKeys, Slices
+from nightledger.runtime import materialize
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
-# An aggregate that can be applied again to its own partial results: sum, min or max.
 Fold = Callable[[str], Column]
 
+_SLICE = "_slice"
+# The aggregates that can serve as a fold, each with the way to combine two of its results.
+_COMBINE: dict[Fold, Callable[[Column, Column], Column]] = {
+    F.sum: lambda first, second: F.coalesce(first + second, first, second),
+    F.max: F.greatest,
+}
+
 
 class KeyOrder:
     """The rows of each key in a sort order, for keys that fit into one task."""
@@ -28,9 +35,15 @@ class KeyOrder:
         self.order = tuple(order)
 
     def neighbours(
-        self, rows: DataFrame, columns: WindowColumns, reach: int = 1, ties: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        columns: WindowColumns,
+        *,
+        back: int = 0,
+        ahead: int = 0,
+        ties: Sequence[str] = (),
     ) -> DataFrame:
-        """Add ``lag`` and ``lead`` columns that look at most ``reach`` rows away.
+        """Add columns that use ``lag`` up to ``back`` rows and ``lead`` up to ``ahead`` rows.
 
         The order, followed by the columns in ``ties``, must tell any two rows apart.
         """
@@ -75,47 +88,52 @@ class KeyOrder:
 
 
 class SlicedKeyOrder(KeyOrder):
-    """The same calculations for hot keys, slice by slice.
+    """The same calculations for hot keys, whose rows carry the number of their slice.
 
     Whatever is gathered per key is a few rows per slice, and the number of slices is capped.
     """
 
     def __init__(self, slices: Slices, order: Sequence[str]):
         super().__init__(slices.key, order)
-        self._slice = slices.number(*order)
-
-    def neighbours(self, rows, columns, reach=1, ties=()):
-        in_slice = self._window("_slice", ties=ties)
-
-        def near_a_cut(distance: int) -> Column:
-            before = F.lag("_slice", distance).over(in_slice)
-            after = F.lead("_slice", distance).over(in_slice)
-            return before.isNull() | after.isNull()
-
-        marked = rows.withColumn("_slice", self._slice).withColumns(
-            {"_looks_across": near_a_cut(reach), "_seen_across": near_a_cut(2 * reach)}
-        )
-        inner = marked.withColumns(columns(in_slice)).where(~F.col("_looks_across"))
-        seams = super().neighbours(marked.where("_seen_across"), columns, reach, ties)
-        whole = inner.unionByName(seams.where("_looks_across"))
-        return whole.drop("_slice", "_looks_across", "_seen_across")
+        self._slices = slices
+
+    def neighbours(self, rows, columns, *, back=0, ahead=0, ties=()):
+        rising = [F.asc(name) for name in (*self.order, *ties)]
+        falling = [F.desc(name) for name in (*self.order, *ties)]
+        directions = [(back, rising, falling), (ahead, falling, rising)]
+        guests = [self._guests(rows, *direction) for direction in directions if direction[0]]
+        hosted = _by_slice(union_all([rows, *guests]))
+        extended = KeyOrder(_SLICE, self.order).neighbours(hosted, columns, ties=ties)
+        return extended.where(F.col("_guest").isNull()).drop("_guest")
+
+    def _guests(
+        self, rows: DataFrame, reach: int, forwards: list[Column], backwards: list[Column]
+    ) -> DataFrame:
+        """The last rows of each slice, copied into the following slices that can see them."""
+        from_the_end = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*backwards))
+        tails = rows.withColumn("_guest", from_the_end).where(F.col("_guest") <= reach)
+        along_key = Window.partitionBy(self.key).orderBy(*forwards)
+        seen_from = F.array(*(F.lead(_SLICE, n + 1).over(along_key) for n in range(reach)))
+        hosts = F.array_except("_hosts", F.array(_SLICE, F.lit(None)))
+        return tails.withColumn("_hosts", seen_from).withColumn(_SLICE, F.explode(hosts)).drop("_hosts")
 
     def running(self, rows, folds, within=()):
-        sliced = rows.withColumn("_slice", self._slice)
         earlier_slices = (
             Window.partitionBy(self.key, *within)
-            .orderBy("_slice")
+            .orderBy(_SLICE)
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        # A carried row has nulls in the order columns, so it opens its slice.
+        before = F.struct(*(fold(name).over(earlier_slices).alias(name) for name, fold in folds.items()))
         carried = (
-            sliced.groupBy(self.key, *within, "_slice")
+            rows.groupBy(self.key, _SLICE, *within)
             .agg(*(fold(name).alias(name) for name, fold in folds.items()))
-            .withColumns({name: fold(name).over(earlier_slices) for name, fold in folds.items()})
-            .withColumn("_carried", F.lit(True))
+            .select(F.struct(_SLICE, *within).alias("_to"), before.alias("_before"))
         )
-        folded = super().running(union_all([sliced, carried]), folds, (*within, "_slice"))
-        return folded.where(F.col("_carried").isNull()).drop("_slice", "_carried")
+        addressed = [F.col(_SLICE) == F.col("_to")[_SLICE]]
+        addressed += [F.col(name).eqNullSafe(F.col("_to")[name]) for name in within]
+        local = KeyOrder(_SLICE, self.order).running(_by_slice(rows), folds, within)
+        whole = {n: _COMBINE[fold](F.col(n), F.col("_before")[n]) for n, fold in folds.items()}
+        return local.join(carried, addressed).withColumns(whole).drop("_to", "_before")
 
     def overall(self, rows, aggregates):
         per_key = rows.groupBy(F.col(self.key).alias("_hot_key")).agg(
@@ -127,20 +145,24 @@ class SlicedKeyOrder(KeyOrder):
 
     def trailing_sums(self, rows, lengths, within=()):
         (position,) = self.order
+
+        def taken_back(after: int) -> Column:
+            values = (F.when(F.lit(own == after), -F.col(n)).alias(n) for n, own in lengths.items())
+            return F.struct((F.col(position) + after + 1).alias(position), *values)
+
         # Each value is taken back just after it leaves the frame; a running sum does the rest.
-        expiries = [
-            F.struct(
-                (F.col(position) + length + 1).alias(position),
-                *(F.when(F.lit(own == length), -F.col(n)).alias(n) for n, own in lengths.items()),
-                F.lit(True).alias("_expiry"),
-            )
-            for length in sorted(set(lengths.values()))
-        ]
-        changes = union_all([rows, rows.select(self.key, *within, F.inline(F.array(*expiries)))])
+        expiries = F.inline(F.array(*map(taken_back, sorted(set(lengths.values())))))
+        expired = rows.select(self.key, *within, expiries, F.lit(True).alias("_expiry"))
+        changes = union_all([rows, self._slices.numbered(expired, self.order, _SLICE)])
         summed = self.running(changes, dict.fromkeys(lengths, F.sum), within)
         return summed.where(F.col("_expiry").isNull()).drop("_expiry")
 
 
+def _by_slice(rows: DataFrame) -> DataFrame:
+    # A hot key compresses so well that adaptive execution would merge its slices again.
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _SLICE)
+
+
 def along_keys(
     rows: DataFrame,
     key: str,
@@ -151,12 +173,16 @@ def along_keys(
 ) -> DataFrame:
     """Run a calculation along each key's rows in the given order.
 
-    Hot keys are looked for in ``like``, if that table is spread like ``rows`` and is cheaper
-    to read. Rows that tie in the order stay together.
+    Between its steps, the calculation must pass on the columns that it doesn't know. Hot keys
+    are looked for in ``like``, if that table is spread like ``rows`` and is cheaper to read.
     """
-    slices = Slices.find(rows if like is None else like, key, order)
-    if not slices.hot:
+    like = rows if like is None else like
+    hot = HotKeys.find(like, key)
+    if not hot:
         return calculate(rows, KeyOrder(key, order))
-    is_hot = slices.hot.contains(key)
-    ordinary = calculate(rows.where(~is_hot), KeyOrder(key, order))
-    return ordinary.unionByName(calculate(rows.where(is_hot), SlicedKeyOrder(slices, order)))
+    slices = Slices.draw(like, key, order, hot)
+    sliced = slices.numbered(rows.where(hot.contains(key)), order, _SLICE)
+    if like is not rows:
+        sliced = materialize(sliced, "hot-rows")
+    ordinary = calculate(rows.where(~hot.contains(key)), KeyOrder(key, order))
+    return ordinary.unionByName(calculate(sliced, SlicedKeyOrder(slices, order)).drop(_SLICE))

@@ -9,23 +9,32 @@ joins. *Slices* cut them into ranges of a sort order, which suits windows and jo
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from nightledger.functions.times import as_column
+from nightledger.runtime import estimated_bytes
 
 HOT_KEY_ROWS_SETTING = "spark.nightledger.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 10_000
+DEFAULT_HOT_KEY_ROWS = 50_000
 
 # Only the largest keys are spread, so any other key holds under 1/MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 1_000
 MAX_PIECES = 16_384
+PIECE = "_piece"
 
 _PROBED_ROWS_PER_HOT_KEY = 50
 _PIECES_PER_HOT_KEY = 4
 _PROBE_SEED = 17
+# Less than a stored key takes, so an input below this size per row needs no probe.
+_LEAST_BYTES_PER_ROW = 3
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 
 
 @dataclass(frozen=True)
@@ -36,13 +45,16 @@ class HotKeys:
     threshold: int
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str) -> HotKeys:
+    def find(cls, rows: DataFrame, key: str, at_most: float = math.inf) -> HotKeys:
+        """Probe a column. ``at_most`` lowers the session's limit for the rows of one key."""
         setting = rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))
-        threshold = int(setting)
+        threshold = min(int(setting), at_most)
+        keys = rows.select(key)
+        if estimated_bytes(keys) < threshold * _LEAST_BYTES_PER_ROW:
+            return cls({}, threshold)
         fraction = min(1.0, _PROBED_ROWS_PER_HOT_KEY / threshold)
         largest = (
-            rows.select(key)
-            .sample(fraction, _PROBE_SEED)
+            keys.sample(fraction, _PROBE_SEED)
             .groupBy(key)
             .agg((F.count("*") / fraction).alias("estimate"))
             .where(F.col("estimate") >= threshold)
@@ -61,6 +73,10 @@ class HotKeys:
             return F.col(key).isNull() | F.col(key).isin(values)
         return F.col(key).isNotNull() & F.col(key).isin(values)
 
+    @property
+    def largest(self) -> float:
+        return max(self.estimated_rows.values())
+
     def pieces_for(self, row_count: float) -> int:
         return min(MAX_PIECES, math.ceil(_PIECES_PER_HOT_KEY * row_count / self.threshold))
 
@@ -85,79 +101,70 @@ def salted_join(
     are known or can be found in a table that is cheaper to read than ``rows``.
     """
     hot = HotKeys.find(rows, key) if hot is None else hot
-    if not hot:
-        return join_on_pieces(rows, lookup, key, how, where)
-    salts = hot.pieces_for(max(hot.estimated_rows.values()))
-    salt = F.when(hot.contains(key), F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(hot.contains(key), salts - 1).otherwise(0))
-    return join_on_pieces(rows, lookup, key, how, where, pieces=(salt, every_salt))
+    if hot:
+        salts = F.when(hot.contains(key), hot.pieces_for(hot.largest)).otherwise(1)
+        rows = rows.withColumn(PIECE, F.pmod(F.hash(*spread_by), salts))
+        lookup = lookup.withColumn(PIECE, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_pieces(rows, lookup, [key, PIECE] if hot else [key], how, where)
 
 
-def join_on_pieces(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    how: str,
-    where: Column | None,
-    pieces: tuple[Column, Column] | None = None,
+def join_pieces(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, where: Column | None
 ) -> DataFrame:
-    """Join on a key; ``pieces`` gives a row's piece of it and the pieces a lookup row serves."""
-    conditions = [F.col(key) == F.col("_lookup_key")]
-    if pieces:
-        piece, pieces_served = pieces
-        rows = rows.withColumn("_piece", piece)
-        lookup = lookup.withColumn("_lookup_piece", F.explode(pieces_served))
-        conditions.append(F.col("_piece") == F.col("_lookup_piece"))
+    """Join on columns of the same name and a further condition, and drop the piece number."""
+    theirs = {name: f"_lookup_{name}" for name in on}
+    conditions = [F.col(name) == F.col(other) for name, other in theirs.items()]
     if where is not None:
         conditions.append(where)
-    joined = rows.join(lookup.withColumnRenamed(key, "_lookup_key"), conditions, how)
-    return joined.drop("_lookup_key", "_piece", "_lookup_piece")
+    return rows.join(lookup.withColumnsRenamed(theirs), conditions, how).drop(PIECE, *theirs.values())
 
 
 @dataclass(frozen=True, eq=False)
 class Slices:
     """Cut points that divide the hot keys' rows, in sort order, into slices of like size.
 
-    The cuts follow the data, so a burst within one minute is divided as well as a busy
-    month. Slice numbers rise with the sort order. Every other key has the one slice 0.
+    The cuts follow the data, so a burst within one second is divided as well as a busy month.
+    Slice numbers rise with the sort order, and no two hot keys share one.
     """
 
     key: str
     hot: HotKeys
-    cuts: Column | None = None
-    cut_count: int = 0
+    # The cuts as a binary search tree: one array for each level, from the root down.
+    levels: Sequence[Column]
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Slices:
-        hot = HotKeys.find(rows, key)
-        if not hot:
-            return cls(key, hot)
+    def draw(cls, rows: DataFrame, key: str, order: Sequence[str], hot: HotKeys) -> Slices:
+        """Cut before each hot key's first row, and at rows drawn at random."""
         hot_rows = sum(hot.estimated_rows.values())
         drawn = (
             rows.select(key, *order)
             .where(hot.contains(key))
             .sample(min(1.0, hot.pieces_for(hot_rows) / hot_rows), _PROBE_SEED)
-            .agg(F.collect_set(_position(key, order)).alias("cuts"))
+            .select(_position(key, order).alias("cut"))
         )
-        # As one JSON text, thousands of cuts enter the plan as a single constant.
-        exact = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-        text, count = drawn.select(F.to_json("cuts", exact), F.size("cuts")).first()
-        cuts = F.from_json(F.lit(text), drawn.schema["cuts"].dataType, exact)
-        return cls(key, hot, F.sort_array(cuts), count)
-
-    def number(self, *order: Column | str) -> Column:
-        """The slice that holds a position in the sort order, found by binary search."""
-        position = _position(self.key, order)
-        steps = [2**power for power in reversed(range(max(1, self.cut_count.bit_length())))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(self.cuts, passed + step - 1) <= position
-            return F.when(reached, passed + step).otherwise(passed)
-
-        cuts_passed = F.aggregate(F.lit(steps), F.lit(0), advance)
-        return F.coalesce(F.when(self.hot.contains(self.key), cuts_passed), F.lit(0))
+        # As JSON text, thousands of cuts enter a plan as a few constants.
+        texts = drawn.agg(F.collect_set(F.to_json("cut", _EXACT_TIMES))).first()[0]
+        cuts = [*map(json.loads, texts), *({"part0": value} for value in hot.estimated_rows)]
+        cuts.sort(key=lambda cut: [(part is not None, part) for part in cut.values()])
+        level_type = ArrayType(drawn.schema["cut"].dataType)
+        steps = (2**power for power in reversed(range(len(cuts).bit_length())))
+        levels = (json.dumps(cuts[step - 1 :: 2 * step]) for step in steps)
+        return cls(key, hot, [F.from_json(F.lit(text), level_type, _EXACT_TIMES) for text in levels])
+
+    def numbered(self, rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+        """Add the number of the slice that holds each row; it is 0 unless the key is hot.
+
+        Each level of the search is a projection of its own, which stays in generated code.
+        """
+        number = F.col(name)
+        position = F.when(self.hot.contains(self.key), _position(self.key, order))
+        rows = rows.withColumns({"_position": position, name: F.lit(0)})
+        for level in self.levels:
+            passed = F.when(F.get(level, number) <= F.col("_position"), 1).otherwise(0)
+            rows = rows.withColumn(name, 2 * number + passed)
+        return rows.drop("_position")
 
 
 def _position(key: str, order: Sequence[Column | str]) -> Column:
-    parts = [F.col(part) if isinstance(part, str) else part for part in (key, *order)]
+    parts = map(as_column, (key, *order))
     return F.struct(*(part.alias(f"part{place}") for place, part in enumerate(parts)))

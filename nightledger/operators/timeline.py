@@ -9,17 +9,17 @@ before any event is read.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.times import DAY, TICK, Span, interval, slot_of, slot_start, whole_units
+from nightledger.functions.times import DAY, TICK, Span, interval, slot_of, slot_start
 from nightledger.functions.versions import VERSION_ORDER, version_end
 from nightledger.operators.rows import union_all
 from nightledger.operators.sequences import KeyOrder, along_keys
-from nightledger.operators.skew import HotKeys, Slices, join_on_pieces, salted_join
+from nightledger.operators.skew import PIECE, HotKeys, Slices, join_pieces, salted_join
 from nightledger.runtime import materialize
 
 START = "period_start"
@@ -29,6 +29,7 @@ END = "period_end"
 MAX_VERSIONS_PER_CELL = 128
 _CELLS_PER_DIVISION = 16
 _WHOLE_SPAN = "whole"
+_CROWDED_KEY_ROWS = 4_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -51,6 +52,11 @@ class Timeline:
         shown = [F.col("version.values")[name].alias(name) for name in values]
         return cls(periods.select(key, START, END, *shown), key, crowded=len(cells) > 1)
 
+    @classmethod
+    def of_periods(cls, periods: DataFrame, key: str) -> Timeline:
+        """Take periods that were made in another way, only to look events up in them."""
+        return cls(periods, key, crowded=True)
+
     @property
     def values(self) -> list[str]:
         return [name for name in self.periods.columns if name not in (self.key, START, END)]
@@ -69,11 +75,11 @@ class Timeline:
 
         def merge(periods: DataFrame, order: KeyOrder) -> DataFrame:
             marked = order.neighbours(
-                periods, lambda w: {"_same": F.lag(shown).over(w).eqNullSafe(shown)}
+                periods, lambda w: {"_same": F.lag(shown).over(w).eqNullSafe(shown)}, back=1
             )
             firsts = order.overall(marked, {"_last_end": F.max(END)}).where(~F.col("_same"))
             ended = order.neighbours(
-                firsts, lambda w: {END: F.coalesce(F.lead(START).over(w), "_last_end")}
+                firsts, lambda w: {END: F.coalesce(F.lead(START).over(w), "_last_end")}, ahead=1
             )
             return ended.drop("_same", "_last_end")
 
@@ -84,32 +90,47 @@ class Timeline:
 
 
 class PeriodLookup:
-    """Periods prepared for being joined to events by key and time.
+    """A timeline prepared for being joined to events by key and time.
 
     The periods are stored, so Spark broadcasts them only if their real size allows it.
-    Otherwise the join shuffles on key and slice: a key that is hot on either side is cut
-    along time, and each period goes just to the slices that it touches.
+    Otherwise the join shuffles, with the events of hot keys salted. If the timeline is crowded,
+    busy keys are cut along time instead, so that an event meets only the periods near it.
     """
 
-    def __init__(self, periods: DataFrame, key: str, events: DataFrame, order: Sequence[str]):
-        """``order`` names the events' time and the text id that breaks ties in time."""
-        self.periods = materialize(periods, "periods")
-        self.key = key
-        self._at, self._tie = order
-        starts = self.periods.select(key, F.col(START).alias(self._at))
-        self._slices = Slices.find(union_all([events.select(key, *order), starts]), key, order)
+    def __init__(
+        self,
+        timeline: Timeline,
+        events: DataFrame,
+        order: Sequence[str],
+        hot: HotKeys | None = None,
+    ):
+        """``order`` names the events' time and their text id; ``hot`` their hot keys, if known."""
+        self.key, self.values = timeline.key, timeline.values
+        self._periods = materialize(timeline.periods, "periods")
+        self._order = order
+        self._slices = None
+        if timeline.crowded:
+            starts = self._periods.select(self.key, F.col(START).alias(order[0]))
+            both_sides = union_all([events.select(self.key, *order), starts])
+            if hot := HotKeys.find(both_sides, self.key, at_most=_CROWDED_KEY_ROWS):
+                self._slices = Slices.draw(both_sides, self.key, order, hot)
+        self._hot = HotKeys.find(events, self.key) if hot is None else hot
 
     def attach(self, events: DataFrame, columns: Sequence[str], how: str = "left") -> DataFrame:
         """Give each event the columns of every period of its key that holds its time."""
-        at = F.col(self._at)
-        pieces = None
-        if self._slices.hot:
-            slice_at, before_ties = self._slices.number, F.lit(None).cast("string")
-            touched = F.sequence(slice_at(START, before_ties), slice_at(END, before_ties))
-            pieces = (slice_at(self._at, self._tie), touched)
-        periods = self.periods.select(self.key, START, END, *columns)
+        at = F.col(self._order[0])
+        periods = self._periods.select(self.key, START, END, *columns)
         holds = (F.col(START) <= at) & (at < F.col(END))
-        return join_on_pieces(events, periods, self.key, how, holds, pieces).drop(START, END)
+        if not self._slices:
+            return salted_join(
+                events, periods, self.key, how, spread_by=self._order, where=holds, hot=self._hot
+            ).drop(START, END)
+        for bound, name in ((START, "_first"), (END, "_last")):
+            periods = self._slices.numbered(periods, [bound, F.lit(None).cast("string")], name)
+        touched = periods.withColumn(PIECE, F.explode_outer(F.sequence("_first", "_last")))
+        sliced = self._slices.numbered(events, self._order, PIECE)
+        joined = join_pieces(sliced, touched, [self.key, PIECE], how, holds)
+        return joined.drop(START, END, "_first", "_last")
 
 
 class LookupChain:
@@ -122,29 +143,35 @@ class LookupChain:
     def __init__(
         self,
         timelines: Sequence[Timeline],
-        hot_links: Sequence[HotKeys],
+        hot_keys: Sequence[HotKeys],
         events: DataFrame,
         order: Sequence[str],
+        of_interest: Column | None = None,
     ):
-        """``hot_links`` holds, for each timeline but the last, the hot keys it refers to."""
+        """``hot_keys`` holds each timeline's keys that are referred to very often.
+
+        With ``of_interest``, periods that don't meet this condition may be left out.
+        """
         steps = [timelines[-1]]
-        for timeline, hot in reversed(list(zip(timelines, hot_links))):
+        for timeline, hot in reversed(list(zip(timelines, hot_keys[1:]))):
             if steps[0].crowded:
                 steps.insert(0, timeline)
             else:
                 steps[0] = timeline.followed_by(steps[0], hot)
-        self._steps: list[tuple[PeriodLookup, list[str]]] = []
-        for step in steps:
-            lookup = PeriodLookup(step.periods, step.key, events, order)
-            self._steps.append((lookup, step.values))
-            if step is not steps[-1]:
-                events = lookup.attach(events, step.values)
+        first, *later = steps
+        if of_interest is not None and not later:
+            first = replace(first, periods=first.periods.where(of_interest))
+        self._lookups = [PeriodLookup(first, events, order, hot_keys[0])]
+        for step in later:
+            reached = self._lookups[-1].attach(events, [step.key]).select(step.key, *order)
+            events = materialize(reached, "reached-keys")
+            self._lookups.append(PeriodLookup(step, events, order))
 
     def attach(self, events: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add the columns to each event; they are null where the chain breaks."""
-        links = [lookup.key for lookup, _ in self._steps[1:]]
-        for lookup, values in self._steps:
-            events = lookup.attach(events, [name for name in values if name in (*columns, *links)])
+        links = [lookup.key for lookup in self._lookups[1:]]
+        for lookup in self._lookups:
+            events = lookup.attach(events, [n for n in lookup.values if n in (*columns, *links)])
         return events.drop(*links)
 
 
@@ -176,7 +203,7 @@ def stacked(periods: DataFrame, by: Sequence[str], weights: Sequence[str]) -> Da
 
     def accumulate(steps: DataFrame, order: KeyOrder) -> DataFrame:
         levels = order.running(steps, dict.fromkeys(weights, F.sum))
-        return order.neighbours(levels, lambda w: {END: F.lead(START).over(w)})
+        return order.neighbours(levels, lambda w: {END: F.lead(START).over(w)}, ahead=1)
 
     steps = periods.where(F.col(START) < F.col(END)).select(
         F.to_json(F.struct(*by)).alias("_stack"),

@@ -11,7 +11,7 @@ from nightledger.functions.times import TICK, interval
 from nightledger.functions.versions import VERSION_ORDER, is_open, version_end
 from nightledger.operators.rows import union_all
 from nightledger.operators.sequences import along_keys
-from nightledger.operators.timeline import END, START, PeriodLookup, stacked
+from nightledger.operators.timeline import END, START, PeriodLookup, Timeline, stacked
 from nightledger.rules.enrichment import TRANSACTION_ORDER
 from nightledger.runtime import for_each
 from nightledger.sources.tables import Tables, open_tables
@@ -42,7 +42,7 @@ def audit_history(history: DataFrame, dimension: Dimension) -> DataFrame:
         history.where(~keyless),
         dimension.key,
         VERSION_ORDER,
-        lambda versions, order: order.neighbours(versions, problems),
+        lambda versions, order: order.neighbours(versions, problems, back=1, ahead=1),
     )
     return (
         union_all([checked, history.where(keyless).withColumn("problems", F.lit(["no_key"]))])
@@ -65,7 +65,7 @@ def inclusive_end_exposure(tables: Tables) -> DataFrame:
         history = tables[dimension.history].withColumn(key, F.col(dimension.key))
         counts = F.struct("wide", "narrow").alias(dimension.dataset)
         periods = _match_counts(history, key).select(key, START, END, counts)
-        return PeriodLookup(periods, key, transactions, TRANSACTION_ORDER)
+        return PeriodLookup(Timeline.of_periods(periods, key), transactions, TRANSACTION_ORDER)
 
     rows = each_once(transactions, "trans_date", *_DIRECT_LINKS.values())
     datasets = [dimension.dataset for dimension in _DIRECT_LINKS]

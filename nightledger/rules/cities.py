@@ -48,7 +48,7 @@ def with_gap_to_other_city(
             moved = F.lag("city").over(window) != F.col("city")
             return {"_elsewhere": F.when(moved, F.lag("_moment").over(window))}
 
-        changes = order.neighbours(rows, left_a_city_at, ties=["trans_id"])
+        changes = order.neighbours(rows, left_a_city_at, back=1, ties=["trans_id"])
         return order.running(changes, {"_elsewhere": F.max})
 
     tracked = along_keys(

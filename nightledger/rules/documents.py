@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.payments import succeeded
-from nightledger.functions.times import day_of, midnight
+from nightledger.functions.times import Span, day_of, midnight
 from nightledger.rules.alerts import as_alerts
 from nightledger.rules.enrichment import SUSPECT, Enrichment
 from nightledger.schemas import BLACKLISTED_CLIENT, EXPIRED_PASSPORT, INEFFECTIVE_AGREEMENT
@@ -67,12 +67,11 @@ def document_alerts(
 ) -> DataFrame:
     """The alerts of some document rules, each once."""
     columns = (*(rule.deadline for rule in rules), *SUSPECT)
-    enrichment = Enrichment(tables, columns, transactions)
-    # This filter is implied by the rules, but it mentions no transaction. Spark can therefore
-    # apply it to the periods, and join the transactions to the few that are left.
-    last_day = enrichment.span.last.date()
-    due = reduce(or_, (F.col(rule.deadline) <= last_day for rule in rules))
-    candidates = enrichment.attach(enrichment.transactions, *columns).where(due)
+    transactions = tables["card_transactions"] if transactions is None else transactions
+    span = Span.covering(transactions, "trans_date")
+    # Only the few owners with a deadline before the last transaction can break a rule.
+    due = reduce(or_, (F.col(rule.deadline) <= span.last.date() for rule in rules))
+    candidates = Enrichment(tables, columns, transactions, span, due).attach(transactions, *columns)
     return as_alerts(flag_documents(candidates, rules), *details).distinct()
 
 

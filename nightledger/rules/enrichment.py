@@ -87,7 +87,13 @@ class Enrichment:
         columns: Collection[str],
         transactions: DataFrame | None = None,
         span: Span | None = None,
+        of_interest: Column | None = None,
     ):
+        """``of_interest`` is a condition on the owner's columns that the caller will filter by.
+
+        Other owners may then be left out, which makes the lookup far smaller.
+        """
+        self._of_interest = of_interest
         self.transactions = tables["card_transactions"] if transactions is None else transactions
         self.span = span or Span.covering(self.transactions, "trans_date")
         self._tables = tables
@@ -120,10 +126,11 @@ class Enrichment:
         found = together(
             self._spark,
             *(partial(self._timeline, link, needed) for link in links),
+            partial(HotKeys.find, self.transactions, links[0].reached_by),
             *(partial(self._hot_references, *pair) for pair in zip(links, links[1:])),
         )
-        timelines, hot_links = found[: len(links)], found[len(links) :]
-        return LookupChain(timelines, hot_links, self.transactions, TRANSACTION_ORDER)
+        timelines, hot_keys = found[: len(links)], found[len(links) :]
+        return LookupChain(timelines, hot_keys, self.transactions, TRANSACTION_ORDER, self._of_interest)
 
     def _timeline(self, link: _Link, needed: set[str]) -> Timeline:
         history = self._tables[link.table].withColumn(link.reached_by, F.col(link.key))

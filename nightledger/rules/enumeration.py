@@ -58,7 +58,7 @@ def flag_enumeration(
         attempts.where(F.col("client_id").isNotNull()),
         "client_id",
         TRANSACTION_ORDER,
-        lambda rows, order: order.neighbours(rows, look_back, reach=DECLINES),
+        lambda rows, order: order.neighbours(rows, look_back, back=DECLINES),
     )
     in_time = F.col("trans_date") - F.col("chain_start") <= interval(within)
     flagged = marked.where(F.col("_ends_chain") & in_time).drop("_ends_chain")
@@ -105,7 +105,7 @@ def _falling_runs(attempts: DataFrame) -> DataFrame:
         }
 
     def label(rows: DataFrame, order: KeyOrder) -> DataFrame:
-        linked = order.neighbours(rows, links).where(F.col("_follows") | F.col("_followed"))
+        linked = order.neighbours(rows, links, back=1, ahead=1).where(F.col("_follows") | F.col("_followed"))
         opener = F.when(~F.col("_follows"), F.struct(*TRANSACTION_ORDER))
         labelled = order.running(linked.withColumn("run", opener), {"run": F.max})
         return labelled.withColumn("run", F.col("run.trans_id")).drop("_follows", "_followed")

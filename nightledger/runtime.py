@@ -25,6 +25,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -81,6 +83,11 @@ def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size, from file sizes alone; no job is run."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def ship_with_tasks(module: ModuleType) -> None:
     """Send a self-contained module along with its tasks, so executors needn't have it installed."""
     cloudpickle.register_pickle_by_value(module)
