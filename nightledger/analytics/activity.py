@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from nightledger.functions.payments import (
@@ -33,10 +33,11 @@ def recent_card_activity(transactions: DataFrame) -> DataFrame:
     }
     lengths = {"count_20m": short, "count_60m": long, "rejects_20m": short, "amount_60m": long}
 
+    def pause(window: WindowSpec) -> dict[str, Column]:
+        return {"pause": F.col("moment") - F.lag("moment").over(window)}
+
     def measure(rows: DataFrame, order: KeyOrder) -> DataFrame:
-        paused = order.neighbours(
-            rows, lambda w: {"pause": F.col("moment") - F.lag("moment").over(w)}, back=1, ties=["trans_id"]
-        )
+        paused = order.neighbours(rows, pause, back=1, ties=["trans_id"])
         return order.trailing_sums(paused.withColumns(own_share), lengths)
 
     on_cards = transactions.where(F.col("card_num").isNotNull())

@@ -143,8 +143,8 @@ def precision_by_rule(transactions: DataFrame, alerts: DataFrame) -> DataFrame:
 
 def _type_bit() -> Column:
     """One bit per event type, so that a set of types is a number that aggregates cheaply."""
-    bits = F.map_from_arrays(F.lit(list(EVENT_TYPES)), F.lit([1 << n for n in range(len(EVENT_TYPES))]))
-    return bits[F.col("event_type")]
+    bits = [1 << place for place in range(len(EVENT_TYPES))]
+    return F.map_from_arrays(F.lit(list(EVENT_TYPES)), F.lit(bits))[F.col("event_type")]
 
 
 def alerts_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

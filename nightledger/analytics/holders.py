@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.defaults import FIRST_WAITING_NIGHT, SNAPSHOT_INSTANT
+from nightledger.dimensions import ACCOUNTS, CARDS, CLIENTS, Dimension
 from nightledger.functions.times import ALL_TIME, instant
 from nightledger.functions.versions import VERSION_ORDER, in_force_at, is_live
+from nightledger.operators.periods import END, START
 from nightledger.operators.rows import greatest_per_key
 from nightledger.operators.scd2 import current_versions
 from nightledger.operators.skew import HotKeys, salted_join
-from nightledger.operators.timeline import END, START, Timeline
+from nightledger.operators.timeline import Timeline
 from nightledger.runtime import together
 from nightledger.sources.tables import Tables, open_tables
 
@@ -22,44 +24,44 @@ NOTICE_DAYS = 30
 
 def holders_at(tables: Tables, at: datetime) -> DataFrame:
     """Every card in force at an instant, with its account and client as far as they are found."""
-    card_hist, account_hist = tables["card_hist"], tables["account_hist"]
 
-    def in_force(history: DataFrame, key: str, deleted: str, *columns: Column | str) -> DataFrame:
-        versions = history.where(in_force_at(instant(at)) & F.col(key).isNotNull()).select(
-            key, *VERSION_ORDER, (~is_live()).alias(deleted), *columns
-        )
-        return greatest_per_key(versions, [key], VERSION_ORDER).drop(*VERSION_ORDER)
+    def in_force(dimension: Dimension, *columns: str) -> DataFrame:
+        key, deleted = dimension.key, (~is_live()).alias(f"{dimension.dataset}_deleted")
+        versions = tables[dimension.history].where(in_force_at(instant(at)))
+        candidates = versions.dropna(subset=[key]).select(key, *VERSION_ORDER, deleted, *columns)
+        return greatest_per_key(candidates, [key], VERSION_ORDER).drop(*VERSION_ORDER)
 
-    cards = in_force(card_hist, "card_num", "card_deleted", "account_num")
-    accounts = in_force(account_hist, "account_num", "account_deleted", "valid_to", "client")
-    clients = in_force(tables["client_hist"], "client_id", "client_deleted", "passport_num", "phone")
+    cards = in_force(CARDS, "account_num")
+    accounts = in_force(ACCOUNTS, "valid_to", "client")
+    clients = in_force(CLIENTS, "passport_num", "phone").withColumn("client", F.col("client_id"))
     hot_clients, hot_accounts = _hot_references(tables)
-    clients = clients.withColumn("client", F.col("client_id"))
-    owned = salted_join(accounts, clients, "client", "left", spread_by=["account_num"], hot=hot_clients)
-    held = salted_join(cards, owned, "account_num", "left", spread_by=["card_num"], hot=hot_accounts)
-    any_deleted = F.greatest("card_deleted", "account_deleted", "client_deleted").alias("any_deleted")
-    return held.select(
-        "card_num", "account_num", "valid_to", "client_id", "passport_num", "phone", any_deleted
+    owned = salted_join(
+        accounts, clients, "client", "left", spread_by=["account_num"], hot=hot_clients
+    )
+    held = salted_join(
+        cards, owned, "account_num", "left", spread_by=["card_num"], hot=hot_accounts
     )
+    deleted = F.greatest("cards_deleted", "accounts_deleted", "clients_deleted")
+    holder = ("client_id", "passport_num", "phone")
+    return held.select("card_num", "account_num", "valid_to", *holder, deleted.alias("any_deleted"))
 
 
 def owner_periods(tables: Tables) -> DataFrame:
     """Each card's longest unbroken periods with one account and one client."""
 
-    def timeline(table: str, key: str, reached_by: str, **values: str) -> Timeline:
-        history = tables[table].withColumn(reached_by, F.col(key))
+    def timeline(dimension: Dimension, reached_by: str, values: dict[str, str]) -> Timeline:
+        history = tables[dimension.history].withColumn(reached_by, F.col(dimension.key))
         columns = {name: F.col(column) for name, column in values.items()}
         resolved = Timeline.of(history, reached_by, columns, ALL_TIME)
         # Merging early keeps changes that don't matter here from multiplying in the joins.
         return resolved.merged() if resolved.crowded else resolved
 
+    of_card = {"card_num": "card_num", "account_num": "account_num", "account": "account_num"}
     cards, accounts, clients, (hot_clients, hot_accounts) = together(
         tables["card_hist"].sparkSession,
-        lambda: timeline(
-            "card_hist", "card_num", "card", card_num="card_num", account_num="account_num", account="account_num"
-        ),
-        lambda: timeline("account_hist", "account_num", "account", client="client"),
-        lambda: timeline("client_hist", "client_id", "client", client_id="client_id"),
+        lambda: timeline(CARDS, "card", of_card),
+        lambda: timeline(ACCOUNTS, "account", {"client": "client"}),
+        lambda: timeline(CLIENTS, "client", {"client_id": "client_id"}),
         lambda: _hot_references(tables),
     )
     owners = cards.followed_by(accounts.followed_by(clients, hot_clients), hot_accounts).merged()

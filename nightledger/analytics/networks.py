@@ -78,7 +78,9 @@ def spread_risk(transactions: DataFrame, steps: int = RISK_STEPS) -> DataFrame:
     def edge(node: Column, other: Column, base: Column) -> Column:
         return F.struct(node.alias("node"), other.alias("other"), base.alias("base"))
 
-    both_ways = F.array(edge(card, terminal, F.zeroifnull("base")), edge(terminal, card, F.lit(0.0)))
+    both_ways = F.array(
+        edge(card, terminal, F.zeroifnull("base")), edge(terminal, card, F.lit(0.0))
+    )
     name = F.split("node", ":", 2)
     return diffuse(pairs.select(F.inline(both_ways)), steps, RISK_RESTART).select(
         name[0].alias("node_type"), name[1].alias("node_id"), F.col("value").alias("risk")

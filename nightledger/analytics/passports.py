@@ -51,7 +51,10 @@ def passports_of_several_clients(client_hist: DataFrame, blacklist: DataFrame) -
     return (
         holdings.where(F.col("passport_num").isNotNull())
         .groupBy("passport_num")
-        .agg(F.count_distinct("client_id").alias("holders"), F.count("now").alias("current_holders"))
+        .agg(
+            F.count_distinct("client_id").alias("holders"),
+            F.count("now").alias("current_holders"),
+        )
         .where(F.col("holders") > 1)
         .join(listed_passports(blacklist), "passport_num", "left")
         .withColumnRenamed("passport_num", "passport")

@@ -59,7 +59,9 @@ def heavy_cards(transactions: DataFrame) -> DataFrame:
     """The cards with an outsized share of each day's transactions."""
     on_cards = transactions.where(F.col("card_num").isNotNull())
     most_that_can_pass = F.lit(2 * round(1 / HEAVY_SHARE))
-    frequent = F.call_function("approx_top_k", "card_num", most_that_can_pass, F.lit(_HEAVY_COUNTERS))
+    frequent = F.call_function(
+        "approx_top_k", "card_num", most_that_can_pass, F.lit(_HEAVY_COUNTERS)
+    )
     return (
         each_once(on_cards, trans_day(), "card_num")
         .groupBy("trans_day")

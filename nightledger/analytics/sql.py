@@ -83,7 +83,8 @@ SELECT event_type, count(trans_id) AS alerts, count(is_fraud) AS reviewed,
        count(*) FILTER (is_fraud) AS confirmed,
        count(*) FILTER (is_fraud) / nullif(count(is_fraud), 0) AS precision_rate,
        count(*) FILTER (is_fraud) / nullif(
-           (SELECT count(DISTINCT trans_id) FROM card_transactions WHERE is_fraud), 0) AS recall_rate
+           (SELECT count(DISTINCT trans_id) FROM card_transactions WHERE is_fraud), 0)
+           AS recall_rate
 FROM ({_EVENT_TYPES}) LEFT JOIN ({_ALERTS}) USING (event_type) GROUP BY event_type
 """
 
@@ -171,7 +172,9 @@ _HELD_PASSPORTS = """
 SELECT DISTINCT client_id, replace(passport_num, ' ', '') AS passport FROM client_hist
 WHERE client_id IS NOT NULL AND replace(passport_num, ' ', '') <> ''
 """
-_LISTED_PASSPORTS = f"SELECT passport, min(entry_dt) AS listed_since FROM ({BLACKLIST_ROWS}) GROUP BY ALL"
+_LISTED_PASSPORTS = f"""
+SELECT passport, min(entry_dt) AS listed_since FROM ({BLACKLIST_ROWS}) GROUP BY ALL
+"""
 _LIVE_CLIENTS = f"FROM ({current_versions('client_hist', 'client_id')}) WHERE deleted_flg = 'F'"
 
 SHARED_PASSPORTS = f"""
@@ -201,7 +204,9 @@ def _owners_at(moments: str) -> str:
     {version_in_force("client_hist", "p", "client_id", "a.client", "t.moment")}"""
 
 
-_CARDS_AT_INSTANT = "SELECT DISTINCT card_num, TIMESTAMP '2024-02-15 12:00:00' AS moment FROM card_hist"
+_CARDS_AT_INSTANT = """
+SELECT DISTINCT card_num, TIMESTAMP '2024-02-15 12:00:00' AS moment FROM card_hist
+"""
 
 CARD_HOLDERS = f"""
 SELECT c.card_num, c.account_num, a.valid_to, p.client_id, p.passport_num, p.phone,

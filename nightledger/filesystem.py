@@ -12,13 +12,13 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        given = self._hadoop.Path(str(path))
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._fs.makeQualified(given)
+        self._text = self._path.toString()
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self._text
 
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self.spark, f"{self}/{name}")

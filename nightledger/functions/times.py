@@ -71,8 +71,8 @@ class Span:
     last: datetime
 
     @classmethod
-    def of_day(cls, day: date) -> Span:
-        return cls(datetime.combine(day, time.min), datetime.combine(day, time.max))
+    def of_days(cls, first: date, last: date) -> Span:
+        return cls(datetime.combine(first, time.min), datetime.combine(last, time.max))
 
     @classmethod
     def covering(cls, rows: DataFrame, at: str) -> Span:
@@ -90,7 +90,9 @@ class Span:
         return instant(self.last) + interval(TICK)
 
     def widened(self, before: timedelta, after: timedelta) -> Span:
-        return Span(self.first - before, self.last + after)
+        """A longer span, as far as the calendar goes."""
+        first = self.first - min(before, self.first - datetime.min)
+        return Span(first, self.last + min(after, datetime.max - self.last))
 
     def contains(self, at: Column | str) -> Column:
         return as_column(at).between(instant(self.first), instant(self.last))

@@ -11,25 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
-from nightledger.functions.payments import succeeded
+from nightledger.functions.payments import each_once, succeeded
 from nightledger.functions.times import DAY, TICK, Span, day_of, interval, midnight, ticks
+from nightledger.operators.periods import END, START, stacked
 from nightledger.operators.rows import union_all
 from nightledger.operators.sequences import KeyOrder, along_keys
 from nightledger.operators.skew import HotKeys, salted_join
-from nightledger.operators.timeline import (
-    END,
-    START,
-    LookupChain,
-    PeriodLookup,
-    Timeline,
-    overlap_join,
-    stacked,
-)
+from nightledger.operators.timeline import LookupChain, PeriodLookup, Timeline, overlap_join
 from nightledger.rules.cities import CITY_WINDOW
 from nightledger.rules.enrichment import TRANSACTION_ORDER
 from nightledger.rules.enumeration import DECLINES, ENUMERATION_WINDOW, ends_falling_declines
 from nightledger.rules.report import flagged_transactions
-from nightledger.runtime import materialize, together
+from nightledger.runtime import for_each, materialize, together
 from nightledger.schemas import (
     AMOUNT_ENUMERATION,
     BLACKLISTED_CLIENT,
@@ -53,7 +46,8 @@ def legacy_passport_alerts(tables: Tables) -> DataFrame:
         ("account_hist", "account_num", "client"),
         ("card_hist", "card_num", "account_num"),
     ):
-        passed_on = overlap_join(_periods(tables[table], key, link), yields, link, "inner")
+        versions = _periods(tables[table], key, link)
+        passed_on = overlap_join(versions, Timeline.of_periods(yields, link), "inner")
         yields = stacked(passed_on, [key], list(kinds))
     successes = tables["card_transactions"].where(succeeded())
     lookup = PeriodLookup(Timeline.of_periods(yields, "card_num"), successes, TRANSACTION_ORDER)
@@ -76,7 +70,8 @@ def _client_yields(tables: Tables) -> DataFrame:
         F.substr("passport_num", F.instr("passport_num", " ") + 1),
     )
     passports = history.select("row_id", "client", mangled.alias("passport_num"))
-    hits = salted_join(passports, tables["passport_blacklist"], "passport_num", spread_by=["row_id"])
+    entries = tables["passport_blacklist"]
+    hits = salted_join(passports, entries, "passport_num", spread_by=["row_id"])
     listings = hits.groupBy("client", "entry_dt").agg(F.count("*").alias("listed"))
 
     versions = _periods(history, "client", "row_id", "passport_valid_to")
@@ -176,21 +171,26 @@ def legacy_enumeration_alerts(tables: Tables) -> DataFrame:
         TRANSACTION_ORDER,
         lambda attempts, order: order.neighbours(attempts, flag, back=DECLINES + 1),
     )
-    return marked.where("flagged").select("trans_id", F.col("trans_date").alias("event_dt")).distinct()
+    return each_once(marked.where("flagged"), F.col("trans_date").alias("event_dt"))
 
 
 def compare_reports(tables: Tables) -> DataFrame:
     """Each alert of either report, and whether the new one, the legacy one or both raise it."""
-    new, *legacy = together(
-        tables["card_transactions"].sparkSession,
-        lambda: flagged_transactions(tables).withColumnRenamed("trans_date", "event_dt"),
-        lambda: legacy_passport_alerts(tables),
-        lambda: legacy_city_alerts(tables).withColumn("event_type", F.lit(DIFFERENT_CITIES)),
-        lambda: legacy_enumeration_alerts(tables).withColumn("event_type", F.lit(AMOUNT_ENUMERATION)),
+    reports = (
+        flagged_transactions,
+        legacy_passport_alerts,
+        legacy_city_alerts,
+        legacy_enumeration_alerts,
     )
+    spark = tables["card_transactions"].sparkSession
+    new, passports, cities, chains = for_each(spark, reports, lambda report: report(tables))
+    sides = [
+        new.withColumns({"event_dt": F.col("trans_date"), "new": F.lit(True)}),
+        passports.withColumn("new", F.lit(False)),
+        cities.withColumns({"event_type": F.lit(DIFFERENT_CITIES), "new": F.lit(False)}),
+        chains.withColumns({"event_type": F.lit(AMOUNT_ENUMERATION), "new": F.lit(False)}),
+    ]
     alert = ("trans_id", "event_type", "event_dt")
-    sides = [new.select(*alert, F.lit(True).alias("new"))]
-    sides += [alerts.select(*alert, F.lit(False).alias("new")) for alerts in legacy]
     found_by = F.when(F.every("new"), "new").when(F.some("new"), "both").otherwise("legacy")
     return union_all(sides).groupBy(*alert).agg(found_by.alias("found_by"))
 

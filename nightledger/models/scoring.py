@@ -30,7 +30,8 @@ from nightledger.sources.tables import Tables, open_tables
 log = logging.getLogger(__name__)
 
 # Stands for an unknown feature. It lies below all real values, so trees can split it off.
-_UNKNOWN = -100.0
+_UNKNOWN = -1e6
+_SIZE_UNITS = 100
 _TREES = 40
 _TREE_DEPTH = 6
 _SEED = 7
@@ -48,8 +49,10 @@ class Quality:
 def transaction_features(tables: Tables) -> DataFrame:
     """Each transaction once, with its time, its verdict and the array ``features``."""
     own = ("card_num", "terminal", "oper_type", "amnt", "oper_result", "is_fraud")
-    rows = enriched(tables, own, ("city", "terminal_type")).withColumn("size", F.log1p(F.abs("amnt")))
-    rows = materialize(rows, "located")
+    # As a whole number, the logarithm sums up exactly in any order.
+    size = F.round(_SIZE_UNITS * F.log1p(F.abs("amnt"))).cast("bigint")
+    located = enriched(tables, own, ("city", "terminal_type"))
+    rows = materialize(located.withColumn("size", size).drop("amnt", "terminal"), "located")
 
     def previous(window: WindowSpec) -> dict[str, Column]:
         return {
@@ -87,9 +90,11 @@ def transaction_features(tables: Tables) -> DataFrame:
 
 def train(labelled: DataFrame, model_path: str) -> None:
     """Fit a random forest to verdicts of both kinds and save it in a new folder."""
-    examples = labelled.select(
-        array_to_vector("features").alias("features"), F.col("is_fraud").cast("double").alias("label")
-    )
+    # A fixed layout makes the forest depend on these rows alone, not on how they were stored.
+    tasks = labelled.sparkSession.sparkContext.defaultParallelism
+    ordered = labelled.repartition(tasks, "trans_id").sortWithinPartitions("trans_id")
+    label = F.col("is_fraud").cast("double").alias("label")
+    examples = ordered.select(array_to_vector("features").alias("features"), label)
     forest = RandomForestClassifier(numTrees=_TREES, maxDepth=_TREE_DEPTH, seed=_SEED)
     forest.fit(examples).save(model_path)
 
@@ -130,13 +135,15 @@ def fraud_score_model(
     folder = SharedPath(spark, model_dir or scratch_folder(spark, "fraud-model"))
     earlier = F.col("trans_date") < instant(first_scored_day)
     needed = ~earlier | F.col("is_fraud").isNotNull()
-    features = materialize(transaction_features(open_tables(spark, data_dir)).where(needed), "features")
+    features = transaction_features(open_tables(spark, data_dir))
+    features = materialize(features.where(needed), "features")
     verdicts, frauds = _count_verdicts(features.where(earlier))
     if 0 < frauds < verdicts:
         train(features.where(earlier), str(folder / "forest"))
         scored = score(features.where(~earlier), str(folder / "forest"))
     else:
-        scored = features.where(~earlier).withColumn("fraud_score", F.lit(frauds / max(verdicts, 1)))
+        known_rate = F.lit(frauds / max(verdicts, 1))
+        scored = features.where(~earlier).withColumn("fraud_score", known_rate)
     quality = assess(scored)
     (folder / "quality.json").write_text(json.dumps(asdict(quality)))
     log.info("fraud model in %s: %s", folder, quality)

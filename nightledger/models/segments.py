@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,16 +40,19 @@ def card_profiles(transactions: DataFrame) -> DataFrame:
 def segment_cards(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add each card's ``segment``, found by k-means on the standardised profiles."""
     profiles = materialize(profiles, "card-profiles")
+    all_alike = profiles.withColumn("segment", F.lit(0))
     if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
+        return all_alike
     traits = F.array(F.log("transactions"), "mean_log_amount", "reject_share", "night_share")
     points = profiles.withColumn("traits", array_to_vector(traits))
-    scaler = StandardScaler(inputCol="traits", outputCol="features", withMean=True)
+    scaler = StandardScaler(inputCol="traits", outputCol="features", withMean=True).fit(points)
+    if not scaler.std.numNonzeros():
+        return all_alike
+    scaled = scaler.transform(points)
     k_means = KMeans(
         k=segments, predictionCol="segment", seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE
     )
-    segmented = Pipeline(stages=[scaler, k_means]).fit(points).transform(points)
-    return segmented.select(*profiles.columns, "segment")
+    return k_means.fit(scaled).transform(scaled).select(*profiles.columns, "segment")
 
 
 def card_behaviour_segments(spark: SparkSession, data_dir: str) -> DataFrame:

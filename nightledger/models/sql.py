@@ -13,6 +13,7 @@ WITH payments AS (
                AS usual_spread
     FROM baselines
 )
-SELECT trans_id, card_num, amnt, usual_amount, usual_spread FROM payments JOIN usual USING (card_num)
+SELECT trans_id, card_num, amnt, usual_amount, usual_spread
+FROM payments JOIN usual USING (card_num)
 WHERE trans_date >= TIMESTAMP '2024-02-22' AND amnt > usual_amount + 10 * usual_spread
 """

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nightledger.operators.rows import union_all
-from nightledger.operators.skew import HotKeys, Slices
+from nightledger.operators.skew import HotKeys, Slices, spread
 from nightledger.runtime import materialize
 
 WindowColumns = Callable[[WindowSpec], dict[str, Column]]
@@ -102,7 +102,7 @@ class SlicedKeyOrder(KeyOrder):
         falling = [F.desc(name) for name in (*self.order, *ties)]
         directions = [(back, rising, falling), (ahead, falling, rising)]
         guests = [self._guests(rows, *direction) for direction in directions if direction[0]]
-        hosted = _by_slice(union_all([rows, *guests]))
+        hosted = spread(union_all([rows, *guests]), _SLICE)
         extended = KeyOrder(_SLICE, self.order).neighbours(hosted, columns, ties=ties)
         return extended.where(F.col("_guest").isNull()).drop("_guest")
 
@@ -115,7 +115,8 @@ class SlicedKeyOrder(KeyOrder):
         along_key = Window.partitionBy(self.key).orderBy(*forwards)
         seen_from = F.array(*(F.lead(_SLICE, n + 1).over(along_key) for n in range(reach)))
         hosts = F.array_except("_hosts", F.array(_SLICE, F.lit(None)))
-        return tails.withColumn("_hosts", seen_from).withColumn(_SLICE, F.explode(hosts)).drop("_hosts")
+        copied = tails.withColumn("_hosts", seen_from).withColumn(_SLICE, F.explode(hosts))
+        return copied.drop("_hosts")
 
     def running(self, rows, folds, within=()):
         earlier_slices = (
@@ -123,7 +124,7 @@ class SlicedKeyOrder(KeyOrder):
             .orderBy(_SLICE)
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        before = F.struct(*(fold(name).over(earlier_slices).alias(name) for name, fold in folds.items()))
+        before = F.struct(*(fold(n).over(earlier_slices).alias(n) for n, fold in folds.items()))
         carried = (
             rows.groupBy(self.key, _SLICE, *within)
             .agg(*(fold(name).alias(name) for name, fold in folds.items()))
@@ -131,7 +132,7 @@ class SlicedKeyOrder(KeyOrder):
         )
         addressed = [F.col(_SLICE) == F.col("_to")[_SLICE]]
         addressed += [F.col(name).eqNullSafe(F.col("_to")[name]) for name in within]
-        local = KeyOrder(_SLICE, self.order).running(_by_slice(rows), folds, within)
+        local = KeyOrder(_SLICE, self.order).running(spread(rows, _SLICE), folds, within)
         whole = {n: _COMBINE[fold](F.col(n), F.col("_before")[n]) for n, fold in folds.items()}
         return local.join(carried, addressed).withColumns(whole).drop("_to", "_before")
 
@@ -158,11 +159,6 @@ class SlicedKeyOrder(KeyOrder):
         return summed.where(F.col("_expiry").isNull()).drop("_expiry")
 
 
-def _by_slice(rows: DataFrame) -> DataFrame:
-    # A hot key compresses so well that adaptive execution would merge its slices again.
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _SLICE)
-
-
 def along_keys(
     rows: DataFrame,
     key: str,

@@ -34,7 +34,11 @@ _PIECES_PER_HOT_KEY = 4
 _PROBE_SEED = 17
 # Less than a stored key takes, so an input below this size per row needs no probe.
 _LEAST_BYTES_PER_ROW = 3
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
+_CUT_FORMAT = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "ignoreNullFields": "false",
+    "mode": "FAILFAST",
+}
 
 
 @dataclass(frozen=True)
@@ -84,6 +88,14 @@ class HotKeys:
 NO_HOT_KEYS = HotKeys({}, DEFAULT_HOT_KEY_ROWS)
 
 
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Shuffle into the session's full number of partitions.
+
+    A hot key's rows compress so well that adaptive execution would merge its pieces again.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -116,7 +128,8 @@ def join_pieces(
     conditions = [F.col(name) == F.col(other) for name, other in theirs.items()]
     if where is not None:
         conditions.append(where)
-    return rows.join(lookup.withColumnsRenamed(theirs), conditions, how).drop(PIECE, *theirs.values())
+    joined = rows.join(lookup.withColumnsRenamed(theirs), conditions, how)
+    return joined.drop(PIECE, *theirs.values())
 
 
 @dataclass(frozen=True, eq=False)
@@ -143,13 +156,13 @@ class Slices:
             .select(_position(key, order).alias("cut"))
         )
         # As JSON text, thousands of cuts enter a plan as a few constants.
-        texts = drawn.agg(F.collect_set(F.to_json("cut", _EXACT_TIMES))).first()[0]
+        texts = drawn.agg(F.collect_set(F.to_json("cut", _CUT_FORMAT))).first()[0]
         cuts = [*map(json.loads, texts), *({"part0": value} for value in hot.estimated_rows)]
         cuts.sort(key=lambda cut: [(part is not None, part) for part in cut.values()])
         level_type = ArrayType(drawn.schema["cut"].dataType)
         steps = (2**power for power in reversed(range(len(cuts).bit_length())))
         levels = (json.dumps(cuts[step - 1 :: 2 * step]) for step in steps)
-        return cls(key, hot, [F.from_json(F.lit(text), level_type, _EXACT_TIMES) for text in levels])
+        return cls(key, hot, [F.from_json(F.lit(text), level_type, _CUT_FORMAT) for text in levels])
 
     def numbered(self, rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
         """Add the number of the slice that holds each row; it is 0 unless the key is hot.

@@ -10,25 +10,25 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from nightledger.functions.times import DAY, TICK, Span, interval, slot_of, slot_start
-from nightledger.functions.versions import VERSION_ORDER, version_end
+from nightledger.functions.times import Span
+from nightledger.operators.periods import END, START, winning_periods
 from nightledger.operators.rows import union_all
 from nightledger.operators.sequences import KeyOrder, along_keys
-from nightledger.operators.skew import PIECE, HotKeys, Slices, join_pieces, salted_join
+from nightledger.operators.skew import (
+    NO_HOT_KEYS,
+    PIECE,
+    HotKeys,
+    Slices,
+    join_pieces,
+    salted_join,
+    spread,
+)
 from nightledger.runtime import materialize
 
-START = "period_start"
-END = "period_end"
-
-# No more versions than this are ever gathered in one array.
-MAX_VERSIONS_PER_CELL = 128
-_CELLS_PER_DIVISION = 16
-_WHOLE_SPAN = "whole"
 _CROWDED_KEY_ROWS = 4_000
 
 
@@ -47,14 +47,12 @@ class Timeline:
     @classmethod
     def of(cls, history: DataFrame, key: str, values: Mapping[str, Column], span: Span) -> Timeline:
         """Resolve a history within a span; ``values`` are computed from the winning version."""
-        cells = _bounded_cells(_versions_within(history, key, values, span), key, span)
-        periods = _winners(union_all(cells), key, span)
-        shown = [F.col("version.values")[name].alias(name) for name in values]
-        return cls(periods.select(key, START, END, *shown), key, crowded=len(cells) > 1)
+        periods, crowded = winning_periods(history, key, values, span)
+        return cls(periods, key, crowded)
 
     @classmethod
     def of_periods(cls, periods: DataFrame, key: str) -> Timeline:
-        """Take periods that were made in another way, only to look events up in them."""
+        """Take periods made in another way, for lookups only. They may be crowded."""
         return cls(periods, key, crowded=True)
 
     @property
@@ -66,21 +64,23 @@ class Timeline:
 
         ``hot`` holds the keys of ``other`` to which very many of these periods refer.
         """
-        periods = overlap_join(self.periods, other.periods, other.key, "left", hot)
+        periods = overlap_join(self.periods, other, "left", hot)
         return Timeline(periods, self.key, self.crowded or other.crowded)
 
     def merged(self) -> Timeline:
         """Join neighbouring periods that show the same values."""
         shown = F.struct(*self.values)
 
+        def same_as_before(window: WindowSpec) -> dict[str, Column]:
+            return {"_same": F.lag(shown).over(window).eqNullSafe(shown)}
+
+        def end_at_next(window: WindowSpec) -> dict[str, Column]:
+            return {END: F.coalesce(F.lead(START).over(window), "_last_end")}
+
         def merge(periods: DataFrame, order: KeyOrder) -> DataFrame:
-            marked = order.neighbours(
-                periods, lambda w: {"_same": F.lag(shown).over(w).eqNullSafe(shown)}, back=1
-            )
+            marked = order.neighbours(periods, same_as_before, back=1)
             firsts = order.overall(marked, {"_last_end": F.max(END)}).where(~F.col("_same"))
-            ended = order.neighbours(
-                firsts, lambda w: {END: F.coalesce(F.lead(START).over(w), "_last_end")}, ahead=1
-            )
+            ended = order.neighbours(firsts, end_at_next, ahead=1)
             return ended.drop("_same", "_last_end")
 
         if not self.crowded:
@@ -102,35 +102,34 @@ class PeriodLookup:
         timeline: Timeline,
         events: DataFrame,
         order: Sequence[str],
-        hot: HotKeys | None = None,
+        hot: HotKeys = NO_HOT_KEYS,
     ):
-        """``order`` names the events' time and their text id; ``hot`` their hot keys, if known."""
+        """``order`` names the events' time and their text id; ``hot`` holds their hot keys."""
         self.key, self.values = timeline.key, timeline.values
         self._periods = materialize(timeline.periods, "periods")
         self._order = order
+        self._hot = hot
         self._slices = None
         if timeline.crowded:
             starts = self._periods.select(self.key, F.col(START).alias(order[0]))
             both_sides = union_all([events.select(self.key, *order), starts])
-            if hot := HotKeys.find(both_sides, self.key, at_most=_CROWDED_KEY_ROWS):
-                self._slices = Slices.draw(both_sides, self.key, order, hot)
-        self._hot = HotKeys.find(events, self.key) if hot is None else hot
+            self._slices = _slice_busy_keys(both_sides, self.key, order)
 
     def attach(self, events: DataFrame, columns: Sequence[str], how: str = "left") -> DataFrame:
         """Give each event the columns of every period of its key that holds its time."""
         at = F.col(self._order[0])
         periods = self._periods.select(self.key, START, END, *columns)
         holds = (F.col(START) <= at) & (at < F.col(END))
-        if not self._slices:
-            return salted_join(
+        if self._slices:
+            sliced = self._slices.numbered(events, self._order, PIECE)
+            before_any_id = F.lit(None).cast("string")
+            copies = _in_slices(periods, self._slices, PIECE, "_first", before_any_id)
+            joined = join_pieces(sliced, copies.drop("_first"), [self.key, PIECE], how, holds)
+        else:
+            joined = salted_join(
                 events, periods, self.key, how, spread_by=self._order, where=holds, hot=self._hot
-            ).drop(START, END)
-        for bound, name in ((START, "_first"), (END, "_last")):
-            periods = self._slices.numbered(periods, [bound, F.lit(None).cast("string")], name)
-        touched = periods.withColumn(PIECE, F.explode_outer(F.sequence("_first", "_last")))
-        sliced = self._slices.numbered(events, self._order, PIECE)
-        joined = join_pieces(sliced, touched, [self.key, PIECE], how, holds)
-        return joined.drop(START, END, "_first", "_last")
+            )
+        return joined.drop(START, END)
 
 
 class LookupChain:
@@ -176,129 +175,38 @@ class LookupChain:
 
 
 def overlap_join(
-    periods: DataFrame, linked: DataFrame, key: str, how: str, hot: HotKeys | None = None
+    periods: DataFrame, linked: Timeline, how: str, hot: HotKeys | None = None
 ) -> DataFrame:
-    """Join two sets of periods on a key, keeping the time that each pair has in common."""
-    joined = salted_join(
-        periods,
-        linked.withColumnsRenamed({START: "_start", END: "_end"}),
-        key,
-        how,
-        spread_by=periods.columns,
-        where=(F.col("_start") < F.col(END)) & (F.col(START) < F.col("_end")),
-        hot=hot,
-    )
+    """Join periods to the timeline they refer to, keeping the time that each pair shares."""
+    key, columns = linked.key, periods.columns
+    hot = HotKeys.find(periods, key) if hot is None else hot
+    theirs = materialize(linked.periods, "periods") if linked.crowded else linked.periods
+    overlap = (F.col("_start") < F.col(END)) & (F.col(START) < F.col("_end"))
+    slices = _slice_busy_keys(theirs, key, [START]) if linked.crowded else None
+    if slices:
+        # A pair counts in the first slice that both touch, and an unmatched period in its own.
+        periods = spread(_in_slices(periods, slices, "_slice", "_first"), *columns, "_slice")
+        theirs = _in_slices(theirs, slices, "_their_slice", "_their_first")
+        overlap &= F.col("_slice") == F.col("_their_slice")
+        overlap &= F.col("_slice") == F.greatest("_first", "_their_first")
+    theirs = theirs.withColumnsRenamed({START: "_start", END: "_end"})
+    joined = salted_join(periods, theirs, key, how, spread_by=columns, where=overlap, hot=hot)
+    if slices:
+        joined = joined.where(F.col("_start").isNotNull() | (F.col("_slice") == F.col("_first")))
     common = {START: F.greatest(START, "_start"), END: F.least(END, "_end")}
-    return joined.withColumns(common).drop(key, "_start", "_end")
+    return joined.withColumns(common).select(*columns, *linked.values).drop(key)
 
 
-def stacked(periods: DataFrame, by: Sequence[str], weights: Sequence[str]) -> DataFrame:
-    """Add up the weights of overlapping periods, giving periods that don't overlap.
+def _slice_busy_keys(rows: DataFrame, key: str, order: Sequence[str]) -> Slices | None:
+    """Within a slice all rows of the two sides are compared, so these slices are small."""
+    busy = HotKeys.find(rows, key, at_most=_CROWDED_KEY_ROWS)
+    return Slices.draw(rows, key, order, busy) if busy else None
 
-    Only periods that agree in ``by`` are stacked. Times without any weight get no period.
-    """
 
-    def step(at: str, sign: int) -> Column:
-        return F.struct(F.col(at).alias(START), *((sign * F.col(w)).alias(w) for w in weights))
-
-    def accumulate(steps: DataFrame, order: KeyOrder) -> DataFrame:
-        levels = order.running(steps, dict.fromkeys(weights, F.sum))
-        return order.neighbours(levels, lambda w: {END: F.lead(START).over(w)}, ahead=1)
-
-    steps = periods.where(F.col(START) < F.col(END)).select(
-        F.to_json(F.struct(*by)).alias("_stack"),
-        *by,
-        F.inline(F.array(step(START, 1), step(END, -1))),
-    )
-    net_steps = steps.groupBy("_stack", *by, START).agg(*(F.sum(w).alias(w) for w in weights))
-    levels = along_keys(materialize(net_steps, "steps"), "_stack", [START], accumulate)
-    return levels.where(sum(F.col(w) for w in weights) > 0).drop("_stack")
-
-
-def _versions_within(history, key, values, span) -> DataFrame:
-    """Versions clipped to the span. Of two ``version`` structs, the greater one wins."""
-    shown = F.struct(*(value.alias(name) for name, value in values.items()))
-    return (
-        history.where(F.col(key).isNotNull())
-        .where(F.col("effective_from") < span.end)
-        .where(F.col("effective_to") > span.start - interval(DAY))
-        .select(
-            key,
-            F.lit(_WHOLE_SPAN).alias("cell"),
-            F.greatest("effective_from", span.start).alias(START),
-            F.least(version_end(), span.end).alias(END),
-            F.struct(*VERSION_ORDER, shown.alias("values")).alias("version"),
-        )
-        .where(F.col(START) < F.col(END))
-    )
-
-
-def _bounded_cells(versions: DataFrame, key: str, span: Span) -> list[DataFrame]:
-    """Divide time into ever finer cells until no cell of a key holds too many versions.
-
-    Normally the first count finds nothing to divide, and each key stays one whole cell.
-    """
-    settled = []
-    while True:
-        versions = versions.withColumn("group", F.concat_ws(":", "cell", key))
-        sizes = versions.groupBy("group").count()
-        crowded = sizes.where(F.col("count") > MAX_VERSIONS_PER_CELL)
-        if crowded.isEmpty():
-            return [*settled, versions]
-        crowded = materialize(crowded, "crowded-cells")
-        marked = salted_join(versions, crowded, "group", "left", spread_by=["version"])
-        settled.append(marked.where(F.col("count").isNull()))
-        versions = marked.where(F.col("count").isNotNull())
-        if len(settled) == 1:
-            # A blank version loses against all others and keeps the span covered.
-            blanks = versions.select(key, span.start.alias(START), span.end.alias(END))
-            versions = union_all([versions, blanks.distinct()])
-        width = _cell_width(span, divisions=len(settled))
-        versions = materialize(_divided(versions, key, width), "version-cells")
-
-
-def _cell_width(span: Span, divisions: int) -> timedelta:
-    """Widths are powers of the number of cells per division, so that cells nest."""
-    ticks = 1
-    while ticks * _CELLS_PER_DIVISION**divisions <= (span.last - span.first) // TICK:
-        ticks *= _CELLS_PER_DIVISION
-    return ticks * TICK
-
-
-def _divided(versions: DataFrame, key: str, width: timedelta) -> DataFrame:
-    """Clip versions to cells of a width. Of those that cover a whole cell, one remains."""
-    touched = F.sequence(slot_of(START, width), slot_of(F.col(END) - interval(TICK), width))
-    return (
-        versions.withColumn("slot", F.explode(touched))
-        .groupBy(
-            key,
-            F.concat_ws("/", F.lit(width // TICK), "slot").alias("cell"),
-            F.greatest(START, slot_start("slot", width)).alias(START),
-            F.least(END, slot_start(F.col("slot") + 1, width)).alias(END),
-        )
-        .agg(F.max("version").alias("version"))
-    )
-
-
-def _winners(versions: DataFrame, key: str, span: Span) -> DataFrame:
-    """Cut each cell wherever a version starts or ends, and pick the winner of each piece."""
-    gathered = versions.groupBy(key, "cell").agg(
-        F.collect_list(F.struct("version", START, END)).alias("versions")
-    )
-    undivided = F.col("cell") == _WHOLE_SPAN
-    outer_bounds = F.when(undivided, F.array(span.start, span.end)).otherwise(F.array())
-    bounds = F.concat(f"versions.{START}", f"versions.{END}", outer_bounds)
-
-    def period(start: Column, place: Column) -> Column:
-        in_force = F.filter("versions", lambda v: (v[START] <= start) & (start < v[END]))
-        return F.struct(
-            start.alias(START),
-            F.get("cuts", place + 1).alias(END),
-            F.array_max(in_force["version"]).alias("version"),
-        )
-
-    return (
-        gathered.withColumn("cuts", F.sort_array(F.array_distinct(bounds)))
-        .select(key, F.inline(F.transform("cuts", period)))
-        .where(F.col(END).isNotNull())
-    )
+def _in_slices(
+    periods: DataFrame, slices: Slices, each: str, first: str, *ties: Column
+) -> DataFrame:
+    """A period once for ``each`` slice that it touches, with the number of the ``first``."""
+    periods = slices.numbered(periods, [START, *ties], first)
+    periods = slices.numbered(periods, [END, *ties], each)
+    return periods.withColumn(each, F.explode_outer(F.sequence(first, each)))

@@ -9,7 +9,12 @@ from nightledger.dimensions import (
     TERMINALS,
     Dimension,
 )
-from nightledger.rules.sql import BLACKLIST_ROWS, FRAUD_REPORT, current_versions
+from nightledger.rules.sql import (
+    BLACKLIST_ROWS,
+    DISTINCT_TRANSACTIONS,
+    FRAUD_REPORT,
+    current_versions,
+)
 from nightledger.schemas import column_types
 
 _NIGHTS = ("2024-02-29", "2024-03-01", "2024-03-02")
@@ -68,11 +73,13 @@ def loaded_history(dimension: Dimension) -> str:
         SELECT {key}, night, live, effective_from, last_value(state IGNORE NULLS) OVER w AS shown
         FROM states WINDOW w AS (PARTITION BY {key} ORDER BY night NULLS FIRST)
         QUALIFY night IS NOT NULL AND (
-            live <> lag(live, 1, false) OVER w OR (live AND state IS DISTINCT FROM lag(state) OVER w))
+            live <> lag(live, 1, false) OVER w
+            OR (live AND state IS DISTINCT FROM lag(state) OVER w))
     )
     SELECT h.* REPLACE (coalesce(f.successor - INTERVAL 1 DAY, h.effective_to) AS effective_to)
     FROM {dimension.history} h
-    LEFT JOIN (SELECT {key}, arg_min(effective_from, night) AS successor FROM added GROUP BY {key}) f
+    LEFT JOIN (SELECT {key}, arg_min(effective_from, night) AS successor
+               FROM added GROUP BY {key}) f
       ON f.{key} = h.{key} AND h.effective_to = TIMESTAMP '2999-12-31'
     UNION ALL
     SELECT (SELECT coalesce(max(row_id), 0) FROM {dimension.history})
@@ -202,7 +209,9 @@ FROM (SELECT *, count(*) AS copies FROM card_transactions GROUP BY ALL) GROUP BY
 
 def _after_night(night: str, statement: str) -> str:
     """A statement over the tables as they stand once the nights up to this one are loaded."""
-    delivered = [f"{d.feed} AS (FROM main.{d.feed} WHERE {d.feed_date} <= '{night}')" for d in DIMENSIONS]
+    delivered = [
+        f"{d.feed} AS (FROM main.{d.feed} WHERE {d.feed_date} <= '{night}')" for d in DIMENSIONS
+    ]
     return f"""
     WITH {", ".join(delivered)},
     blacklist_sheets AS (FROM main.blacklist_sheets WHERE file_dt <= '{night}'),
@@ -236,9 +245,7 @@ _LOADED_DATASETS = union_of(
     [
         *(_dataset_row(d.dataset, f"FROM {d.history}", d.feed, d.feed_date) for d in DIMENSIONS),
         _dataset_row("blacklist", BLACKLIST_ENTRIES, "blacklist_sheets", "file_dt"),
-        _dataset_row(
-            "transactions", "SELECT DISTINCT * FROM card_transactions", "transaction_lines", _FILE_DATE
-        ),
+        _dataset_row("transactions", DISTINCT_TRANSACTIONS, "transaction_lines", _FILE_DATE),
     ]
 )
 

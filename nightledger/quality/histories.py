@@ -9,9 +9,10 @@ from nightledger.dimensions import CARDS, DIMENSIONS, TERMINALS, Dimension
 from nightledger.functions.payments import each_once, trans_day
 from nightledger.functions.times import TICK, interval
 from nightledger.functions.versions import VERSION_ORDER, is_open, version_end
+from nightledger.operators.periods import END, START, stacked
 from nightledger.operators.rows import union_all
 from nightledger.operators.sequences import along_keys
-from nightledger.operators.timeline import END, START, PeriodLookup, Timeline, stacked
+from nightledger.operators.timeline import PeriodLookup, Timeline
 from nightledger.rules.enrichment import TRANSACTION_ORDER
 from nightledger.runtime import for_each
 from nightledger.sources.tables import Tables, open_tables

@@ -46,11 +46,13 @@ WHERE change_kind IS NOT NULL
 BLACKLIST_CONTINUITY = f"""
 WITH usable AS MATERIALIZED ({BLACKLIST_ROWS}), files AS (
     SELECT file_dt, count(*) AS all_rows,
-           lag(file_dt) OVER (PARTITION BY date_trunc('month', file_dt) ORDER BY file_dt) AS previous
+           lag(file_dt) OVER (PARTITION BY date_trunc('month', file_dt) ORDER BY file_dt)
+               AS previous
     FROM blacklist_sheets GROUP BY file_dt
 )
 SELECT file_dt,
-       (SELECT count(DISTINCT (passport, entry_dt)) FROM usable WHERE file_dt = f.file_dt) AS entries,
+       (SELECT count(DISTINCT (passport, entry_dt)) FROM usable WHERE file_dt = f.file_dt)
+           AS entries,
        all_rows - (SELECT count(*) FROM usable WHERE file_dt = f.file_dt) AS unusable_rows,
        (SELECT count(*) FROM (
             SELECT passport, entry_dt FROM usable WHERE file_dt = f.file_dt
@@ -97,7 +99,8 @@ WHERE s.row_id IS NOT NULL OR deleted_flg = 'F'
 VANISHED_KEYS = union_of(
     f"""
     SELECT '{d.dataset}' AS dataset, {d.key} AS entity_key,
-           (SELECT max(night) FROM ({cleaned_feed(d)}) f WHERE f.{d.key} = h.{d.key}) AS last_seen_dt
+           (SELECT max(night) FROM ({cleaned_feed(d)}) f WHERE f.{d.key} = h.{d.key})
+               AS last_seen_dt
     FROM ({current_versions(d.history, d.key)}) h ANTI JOIN ({_latest_copy(d)}) USING ({d.key})
     WHERE deleted_flg = 'F' AND EXISTS (FROM {d.feed})"""
     for d in DIMENSIONS
@@ -125,12 +128,14 @@ HISTORY_PROBLEMS = union_of(
         FROM {d.history} WINDOW w AS (PARTITION BY {d.key} ORDER BY effective_from, row_id)
     )
     FROM (
-        SELECT '{d.dataset}' AS dataset, row_id, unnest(CASE WHEN {d.key} IS NULL THEN ['no_key'] ELSE [
+        SELECT '{d.dataset}' AS dataset, row_id,
+               unnest(CASE WHEN {d.key} IS NULL THEN ['no_key'] ELSE [
                    CASE WHEN effective_to IS NULL THEN 'no_end' END,
                    CASE WHEN ends <= effective_from THEN 'empty_span' END,
                    CASE WHEN ends > next_start THEN 'overlap' END,
                    CASE WHEN ends < next_start THEN 'gap' END,
-                   CASE WHEN next_start IS NULL AND effective_to <> '2999-12-31' THEN 'not_open' END,
+                   CASE WHEN next_start IS NULL AND effective_to <> '2999-12-31'
+                        THEN 'not_open' END,
                    CASE WHEN repeats THEN 'no_change' END] END) AS problem,
                {d.key} AS entity_key
         FROM versions
@@ -178,7 +183,8 @@ WITH found AS (
     SELECT t.trans_id, t.trans_date,
            unnest(['cards', 'accounts', 'clients', 'terminals']) AS dataset,
            unnest([c.card_num, a.account_num, p.client_id, m.terminal_id]) AS entity_key,
-           unnest([c.effective_from, a.effective_from, p.effective_from, m.effective_from]) AS since,
+           unnest([c.effective_from, a.effective_from, p.effective_from, m.effective_from])
+               AS since,
            unnest([c.deleted_flg, a.deleted_flg, p.deleted_flg, m.deleted_flg]) AS flag
     FROM {_ONCE} t
     {version_in_force("card_hist", "c", "card_num", "t.card_num")}
@@ -186,5 +192,6 @@ WITH found AS (
     {version_in_force("client_hist", "p", "client_id", "a.client")}
     {version_in_force("terminal_hist", "m", "terminal_id", "t.terminal")}
 )
-SELECT trans_id, dataset, trans_date, entity_key, since AS deleted_since FROM found WHERE flag <> 'F'
+SELECT trans_id, dataset, trans_date, entity_key, since AS deleted_since
+FROM found WHERE flag <> 'F'
 """

@@ -13,8 +13,9 @@ from nightledger.functions.payments import each_once
 from nightledger.functions.text import full_name
 from nightledger.functions.times import Span
 from nightledger.functions.versions import deleted_since
+from nightledger.operators.periods import START
 from nightledger.operators.skew import NO_HOT_KEYS, HotKeys, salted_join
-from nightledger.operators.timeline import START, LookupChain, Timeline
+from nightledger.operators.timeline import LookupChain, Timeline
 from nightledger.rules.screening import listed_clients
 from nightledger.runtime import together
 from nightledger.sources.tables import Tables, open_tables
@@ -130,7 +131,9 @@ class Enrichment:
             *(partial(self._hot_references, *pair) for pair in zip(links, links[1:])),
         )
         timelines, hot_keys = found[: len(links)], found[len(links) :]
-        return LookupChain(timelines, hot_keys, self.transactions, TRANSACTION_ORDER, self._of_interest)
+        return LookupChain(
+            timelines, hot_keys, self.transactions, TRANSACTION_ORDER, self._of_interest
+        )
 
     def _timeline(self, link: _Link, needed: set[str]) -> Timeline:
         history = self._tables[link.table].withColumn(link.reached_by, F.col(link.key))

@@ -105,7 +105,8 @@ def _falling_runs(attempts: DataFrame) -> DataFrame:
         }
 
     def label(rows: DataFrame, order: KeyOrder) -> DataFrame:
-        linked = order.neighbours(rows, links, back=1, ahead=1).where(F.col("_follows") | F.col("_followed"))
+        marked = order.neighbours(rows, links, back=1, ahead=1)
+        linked = marked.where(F.col("_follows") | F.col("_followed"))
         opener = F.when(~F.col("_follows"), F.struct(*TRANSACTION_ORDER))
         labelled = order.running(linked.withColumn("run", opener), {"run": F.max})
         return labelled.withColumn("run", F.col("run.trans_id")).drop("_follows", "_followed")

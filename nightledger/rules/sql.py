@@ -1,7 +1,9 @@
 """The red flags stated in plain DuckDB SQL. Tests compare the Spark jobs with these."""
 
 
-def version_in_force(history: str, alias: str, key: str, value: str, at: str = "t.trans_date") -> str:
+def version_in_force(
+    history: str, alias: str, key: str, value: str, at: str = "t.trans_date"
+) -> str:
     """A join to the one version of a key that is in force at a time."""
     return f"""
     LEFT JOIN LATERAL (
@@ -64,7 +66,8 @@ BLACKLISTED_CLIENTS = f"""
 SELECT client_id, min(entry_dt) AS listed_since, count(DISTINCT passport) AS listed_passports,
        coalesce(bool_or(deleted_flg = 'F' AND replace(passport_num, ' ', '') = passport), false)
            AS holds_listed
-FROM ({CLIENT_LISTINGS}) LEFT JOIN ({current_versions("client_hist", "client_id")}) USING (client_id)
+FROM ({CLIENT_LISTINGS})
+LEFT JOIN ({current_versions("client_hist", "client_id")}) USING (client_id)
 GROUP BY client_id
 """
 
@@ -146,7 +149,8 @@ WITH attempts AS (
     FROM ({TIMELY_CHAINS}) s JOIN attempts m
       ON m.client_id = s.client_id AND m.n <= s.n
      AND m.trans_date >= s.trans_date - INTERVAL 20 MINUTE
-    QUALIFY bool_and(m.n = s.n OR coalesce(m.oper_result = 'REJECT' AND m.amnt > m.next_amnt, false))
+    QUALIFY bool_and(m.n = s.n
+                     OR coalesce(m.oper_result = 'REJECT' AND m.amnt > m.next_amnt, false))
         OVER (PARTITION BY s.trans_id ORDER BY m.n DESC)
 )
 SELECT trans_id, client_id, count(*) AS attempts, arg_min(m.trans_id, m.n) AS first_trans_id,

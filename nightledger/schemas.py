@@ -51,7 +51,9 @@ _ALERT = (
 SCHEMAS = {
     # Feeds.
     "client_extracts": f"{_EXTRACT}, {_CLIENT}, {_CHANGE_TIMES}",
-    "account_extracts": f"{_EXTRACT}, account string, valid_to date, client string, {_CHANGE_TIMES}",
+    "account_extracts": (
+        f"{_EXTRACT}, account string, valid_to date, client string, {_CHANGE_TIMES}"
+    ),
     "card_extracts": f"{_EXTRACT}, card_num string, account string, {_CHANGE_TIMES}",
     "terminal_sheets": f"row_id bigint, file_dt date, {_TERMINAL}",
     "blacklist_sheets": "row_id bigint, file_dt date, entry_dt date, passport_num string",
@@ -78,7 +80,7 @@ SCHEMAS = {
         "row_id bigint, folder string, file_name string, file_dt date, problem string"
     ),
     "captured_files": (
-        "folder string, file_name string, file_dt date, size bigint, modified_ns bigint, "
+        "folder string, file_name string, size bigint, modified_ns bigint, file_dt date, "
         "block_offset bigint, content binary"
     ),
     # The data mart.

@@ -80,9 +80,7 @@ class DropFolder:
         if not unseen.isEmpty():
             last_byte = F.greatest(F.col("size") - 1, F.lit(0))
             offsets = F.explode(F.sequence(F.lit(0), last_byte, F.lit(CAPTURE_BLOCK_BYTES)))
-            blocks = unseen.select(
-                "folder", "file_name", "file_dt", "size", "modified_ns", offsets.alias("block_offset")
-            )
+            blocks = unseen.select(*_FILE_IDENTITY, "file_dt", offsets.alias("block_offset"))
             read = partial(file_tasks.read_blocks, block_bytes=CAPTURE_BLOCK_BYTES)
             load.append(CAPTURED, self._in_tasks(blocks, read, SCHEMAS[CAPTURED]))
             load.advance(CAPTURED, run_date)

@@ -32,13 +32,9 @@ def list_files(folders: Batches, root: str, subfolder: str) -> Batches:
             path = f"{base}/{folder}/{subfolder}".rstrip("/")
             if system.get_file_info(path).type != fs.FileType.Directory:
                 continue
-            files = [
-                {"folder": folder, "file_name": f.base_name, "size": f.size, "modified": f.mtime_ns}
-                for f in system.get_file_info(fs.FileSelector(path))
-                if f.is_file
-            ]
+            files = [info for info in system.get_file_info(fs.FileSelector(path)) if info.is_file]
             if files:
-                yield pa.RecordBatch.from_pylist(files)
+                yield pa.RecordBatch.from_pylist([{"folder": folder, **_facts(f)} for f in files])
 
 
 def read_blocks(blocks: Batches, root: str, block_bytes: int) -> Batches:
@@ -62,13 +58,17 @@ def archive_files(files: Batches, root: str) -> Batches:
         for file in batch.to_pylist():
             folder = f"{base}/{file['folder']}"
             found = system.get_file_info(f"{folder}/{file['file_name']}")
-            if found.is_file and (found.size, found.mtime_ns) == (file["size"], file["modified_ns"]):
+            if found.is_file and _facts(found).items() <= file.items():
                 system.create_dir(f"{folder}/{ARCHIVE}")
                 system.move(found.path, _free_name(system, f"{folder}/{ARCHIVE}/{found.base_name}"))
                 moved += 1
     yield pa.RecordBatch.from_pydict({"moved": [moved]})
 
 
+def _facts(file: fs.FileInfo) -> dict:
+    return {"file_name": file.base_name, "size": file.size, "modified_ns": file.mtime_ns}
+
+
 def _free_name(system: fs.FileSystem, path: str) -> str:
     """A file that is delivered again gets a number, so that no backup is overwritten."""
     target, copy = path + BACKUP_SUFFIX, 1

@@ -94,9 +94,10 @@ def terminal_windows_job() -> StreamJob:
             F.when(rejected(), 1).otherwise(0).alias("rejects"),
             F.zeroifnull(F.when(rejected(), F.col("amnt"))).alias("rejected_amount"),
         )
-        totals = (F.sum(name).alias(name) for name in ("transactions", "rejects", "rejected_amount"))
-        windows = load.read("terminal_windows", days).unionByName(arrived)
-        load.replace("terminal_windows", windows.groupBy("terminal", "window_start").agg(*totals), days)
+        both = load.read("terminal_windows", days).unionByName(arrived)
+        totals = (F.sum(n).alias(n) for n in ("transactions", "rejects", "rejected_amount"))
+        windows = both.groupBy("terminal", "window_start").agg(*totals)
+        load.replace("terminal_windows", windows, days)
 
     return StreamJob("terminal-windows", count)
 
@@ -109,7 +110,9 @@ class _Slots:
         self._key = key
         self._width = width
 
-    def filter(self, rows: DataFrame, at: str, shifts: Sequence[int], keep: bool = True) -> DataFrame:
+    def filter(
+        self, rows: DataFrame, at: str, shifts: Sequence[int], keep: bool = True
+    ) -> DataFrame:
         """Keep, or drop, the rows that lie one of ``shifts`` slots after such a slot."""
         shifted = (keyed_slot(self._key, "trans_date", self._width, shift) for shift in shifts)
         touched = self._arrived.select(F.explode(F.array(*shifted)).alias("slot")).distinct()

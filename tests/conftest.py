@@ -8,7 +8,7 @@ import pytest
 from nightledger.operators.skew import HOT_KEY_ROWS_SETTING
 from nightledger.runtime import session_builder
 from nightledger.warehouse.store import Warehouse
-from tests.support import write_tables
+from tests.support import SMALL_HOT_KEY_ROWS, write_tables
 from tests.tangled import tangled_tables
 
 
@@ -42,7 +42,7 @@ def tangled_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def small_hot_keys(spark):
     """Make keys count as hot from a few dozen rows on, so that small tables get split."""
-    spark.conf.set(HOT_KEY_ROWS_SETTING, "40")
+    spark.conf.set(HOT_KEY_ROWS_SETTING, SMALL_HOT_KEY_ROWS)
     yield
     spark.conf.unset(HOT_KEY_ROWS_SETTING)
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from nightledger.schemas import SCHEMAS, column_types
 
 OPEN = "2999-12-31"
+SMALL_HOT_KEY_ROWS = 40
 
 _TYPES = {
     "string": (pa.string(), str),
@@ -94,7 +95,7 @@ def small_bank(valid_to=None, **client) -> dict[str, list[dict]]:
 
     The person, the passport and the phone number are made up for the tests.
     """
-    person = {"first_name": "Ann", "last_name": "Roe", "passport_num": "0000 111111", "phone": "+0 1"}
+    person = dict(first_name="Ann", last_name="Roe", passport_num="0000 111111", phone="+0 1")
     return {
         "client_hist": [version(client_id="P1", **(person | client))],
         "account_hist": [version(account_num="A1", client="P1", valid_to=valid_to)],
@@ -131,22 +132,41 @@ def workbook(sheets: dict[str, dict[int, list] | str], shared: bool = False) ->
         for number, (name, rows) in zip(itertools.count(7), sheets.items()):
             body = rows if isinstance(rows, str) else "".join(row(*item) for item in rows.items())
             part = f"worksheets/sheet{number}.xml"
-            book.writestr(f"xl/{part}", f"<worksheet {main}><sheetData>{body}</sheetData></worksheet>")
+            sheet = f"<worksheet {main}><sheetData>{body}</sheetData></worksheet>"
+            book.writestr(f"xl/{part}", sheet)
             entries += f'<sheet name="{name}" r:id="link{number}"/>'
             targets += f'<Relationship Id="link{number}" Target="{part}"/>'
-        book.writestr("xl/workbook.xml", f"<workbook {main} {links}><sheets>{entries}</sheets></workbook>")
+        index = f"<workbook {main} {links}><sheets>{entries}</sheets></workbook>"
+        book.writestr("xl/workbook.xml", index)
         book.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{targets}</Relationships>")
         if shared:
             book.writestr("xl/sharedStrings.xml", f"<sst {main}>{''.join(strings)}</sst>")
     return content.getvalue()
 
 
+def transaction_file(*lines: str) -> bytes:
+    return "".join(f"{line}\n" for line in ("header", *lines)).encode()
+
+
+def drop_files(parent: Path, files: dict[str, bytes]) -> str:
+    """Put files into the drop folder under a parent folder, and return the drop folder."""
+    for name, content in files.items():
+        path = parent / "drop" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+    return str(parent / "drop")
+
+
+def files_under(folder: Path) -> dict[str, bytes]:
+    return {str(p.relative_to(folder)): p.read_bytes() for p in folder.rglob("*") if p.is_file()}
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over a folder of tables."""
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             database.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:

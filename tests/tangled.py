@@ -22,7 +22,8 @@ ACCOUNTS = [f"A{n}" for n in range(20)]
 CLIENTS = [f"P{n}" for n in range(16)]
 TERMINALS = [f"T{n}" for n in range(10)]
 CITIES = ["North", "North", "north", "Юг", "unknown", None]
-PASSPORTS = [f"00{n % 7}0 {n:03d}" for n in range(60)] + ["0000000", "00 10 001", "00𝒳0 001", " ", None]
+PASSPORTS = [f"00{n % 7}0 {n:03d}" for n in range(60)]
+PASSPORTS += ["0000000", "00 10 001", "00𝒳0 001", " ", None]
 DEADLINES = ["2024-02-21", "2024-02-22", "2024-02-29", "2024-03-30", "2024-03-31", None]
 BROKEN_LINES = [
     None,
@@ -41,7 +42,8 @@ BROKEN_LINES = [
 class _Tangle(random.Random):
     def key(self, keys: list[str]) -> str | None:
         """The first key a third of the time, and now and then a null or an unknown one."""
-        return self.choices([keys[0], self.choice(keys), None, "lost"], [33, 61, 3, 3])[0]
+        stray = f"lost{self.randrange(9)}"
+        return self.choices([keys[0], self.choice(keys), None, stray], [33, 61, 3, 3])[0]
 
     def moment(self, midnights: list[datetime]) -> datetime:
         on_grid = self.choice(midnights) + timedelta(minutes=5 * self.randint(-40, 40))
@@ -93,7 +95,8 @@ class _Tangle(random.Random):
                 row = {name: self.padded(states[key][name]) for name in entity(None)}
                 times = [None, datetime(2020, 1, 1), *[self.moment(WAITING_MIDNIGHTS)] * 4]
                 row |= {"create_dt": self.choice(times), "update_dt": self.choice(times)}
-                rows.append(row | {"account": row.get("account_num"), "extract_dt": night, "file_dt": night})
+                row |= {"account": row.get("account_num"), "extract_dt": night, "file_dt": night}
+                rows.append(row)
         return self.with_repeats(rows)
 
     def payments(self, prefix: str, bursts: int, midnights: list[datetime]) -> list[dict]:
@@ -142,7 +145,7 @@ class _Tangle(random.Random):
         days = [date(2024, 1, 31), date(2024, 2, 20), date(2024, 2, 23), date(2024, 2, 28), *NIGHTS]
         listed = [PASSPORTS[0], PASSPORTS[3], "0010001", "0050 905", " ", None]
         return [
-            {"file_dt": day, "entry_dt": self.choice(DEADLINES), "passport_num": self.choice(listed)}
+            dict(file_dt=day, entry_dt=self.choice(DEADLINES), passport_num=self.choice(listed))
             for day in days
             for _ in range(6)
         ]
