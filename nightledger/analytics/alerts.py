@@ -12,6 +12,7 @@ from nightledger.functions.times import DAY, day_of, interval
 from nightledger.operators.rows import union_all
 from nightledger.rules.enrichment import Enrichment
 from nightledger.rules.report import RULE_INPUTS, flag_all, flagged_transactions, rule_inputs
+from nightledger.runtime import frees_scratch
 from nightledger.schemas import EVENT_TYPES
 from nightledger.sources.tables import open_tables
 
@@ -147,32 +148,38 @@ def _type_bit() -> Column:
     return F.map_from_arrays(F.lit(list(EVENT_TYPES)), F.lit(bits))[F.col("event_type")]
 
 
+@frees_scratch
 def alerts_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of the fraud report per red flag."""
     return daily_totals(flagged_transactions(open_tables(spark, data_dir)))
 
 
+@frees_scratch
 def top_suspects(spark: SparkSession, data_dir: str, top: int = TOP_SUSPECTS) -> DataFrame:
     """The clients whom investigators should look at first."""
     return rank_suspects(flagged_transactions(open_tables(spark, data_dir)), top)
 
 
+@frees_scratch
 def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often two red flags catch the same transactions and the same clients."""
     return overlap_between_rules(flagged_transactions(open_tables(spark, data_dir)))
 
 
+@frees_scratch
 def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's alerts bundled into cases for investigators."""
     return bundle_cases(flagged_transactions(open_tables(spark, data_dir)))
 
 
+@frees_scratch
 def terminal_alert_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terminals, with how strongly flagged transactions concentrate at each."""
     inputs = rule_inputs(Enrichment(open_tables(spark, data_dir), RULE_INPUTS))
     return rates_by_terminal(inputs, flag_all(inputs))
 
 
+@frees_scratch
 def rule_review_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each red flag agrees with the investigators' verdicts."""
     inputs = rule_inputs(Enrichment(open_tables(spark, data_dir), RULE_INPUTS), ["is_fraud"])

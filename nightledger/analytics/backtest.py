@@ -13,7 +13,7 @@ from nightledger.operators.rows import union_all
 from nightledger.rules.cities import with_gap_to_other_city
 from nightledger.rules.enrichment import enriched
 from nightledger.rules.enumeration import flag_enumeration
-from nightledger.runtime import materialize, together
+from nightledger.runtime import frees_scratch, materialize, together
 from nightledger.schemas import AMOUNT_ENUMERATION, DIFFERENT_CITIES
 from nightledger.sources.tables import open_tables
 
@@ -52,6 +52,7 @@ def backtest_windows(transactions: DataFrame, minutes: Sequence[int]) -> DataFra
     )
 
 
+@frees_scratch
 def rule_window_backtest(
     spark: SparkSession, data_dir: str, minutes: Sequence[int] = WINDOW_MINUTES
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from nightledger.rules.enrichment import Enrichment
 from nightledger.rules.enumeration import DECLINES, flag_enumeration
 from nightledger.rules.report import RULE_INPUTS, rule_inputs
 from nightledger.rules.screening import holders_of
-from nightledger.runtime import materialize, together
+from nightledger.runtime import frees_scratch, materialize, together
 from nightledger.sources.tables import Tables, open_tables
 
 _ALERT = ("trans_id", "event_type", "trans_date", "file_dt")
@@ -113,6 +113,7 @@ def delivery_profile(transactions: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def late_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts that their own night could not raise, so that past reports can be restated."""
     return alerts_known_late(open_tables(spark, data_dir))

@@ -9,7 +9,7 @@ from nightledger.functions.text import unspaced
 from nightledger.operators.graph import connected_components, diffuse, nearest_sources
 from nightledger.operators.skew import salted_join
 from nightledger.rules.screening import listed_clients
-from nightledger.runtime import materialize
+from nightledger.runtime import frees_scratch, materialize
 from nightledger.sources.tables import open_tables
 
 RISK_STEPS = 10
@@ -22,14 +22,15 @@ def shared_identifiers(client_hist: DataFrame) -> DataFrame:
     ``first_holder`` is the smallest client that has had the ``identifier``.
     """
     tagged = [F.concat(F.lit(f"{kind}:"), unspaced(kind)) for kind in ("passport_num", "phone")]
-    held = client_hist.select("client_id", F.explode(F.array(*tagged)).alias("identifier")).dropna()
+    identifier = F.explode(F.array(*tagged)).alias("identifier")
+    held = client_hist.select("row_id", "client_id", identifier).dropna()
     shared = (
         held.groupBy("identifier")
         .agg(F.min("client_id").alias("first_holder"), F.max("client_id").alias("last_holder"))
         .where(F.col("first_holder") != F.col("last_holder"))
         .drop("last_holder")
     )
-    return salted_join(held, shared, "identifier", spread_by=["client_id"]).distinct()
+    return salted_join(held, shared, "identifier", spread_by=["row_id"]).drop("row_id").distinct()
 
 
 def identity_rings(client_hist: DataFrame, blacklist: DataFrame) -> DataFrame:
@@ -99,6 +100,7 @@ def blacklist_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return distance_to_listed(tables["client_hist"], tables["passport_blacklist"])
 
 
+@frees_scratch
 def card_terminal_risk_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """A risk from 0 to 1 for each card and terminal, to find compromised and exposed ones."""
     return spread_risk(open_tables(spark, data_dir)["card_transactions"])

@@ -25,7 +25,7 @@ def exposure_of_listed_clients(tables: Tables) -> DataFrame:
     client = ("client_id", "listed_since")
     successes = tables["card_transactions"].where(succeeded())
     listed = F.col("listed_since").isNotNull()
-    owned = Enrichment(tables, client, successes, of_interest=listed).attach(successes, *client)
+    owned = Enrichment(tables, client, successes, of_interest=listed).attach_to_all(*client)
     moved = each_once(owned.where(listed), *client, "trans_date", "amnt")
     everyone = listed_clients(tables["client_hist"], tables["passport_blacklist"])
     before = F.col("trans_date") < midnight("listed_since")

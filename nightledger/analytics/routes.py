@@ -11,7 +11,7 @@ from nightledger.functions.times import SECOND, TICK, slot_of, ticks
 from nightledger.operators.rows import union_all
 from nightledger.rules.cities import CITY_WINDOW, card_uses, flag_cities
 from nightledger.rules.enrichment import Enrichment
-from nightledger.runtime import for_each, materialize
+from nightledger.runtime import for_each, frees_scratch, materialize
 from nightledger.sources.tables import open_tables
 
 # A stay is all uses of one card in one city during one slot of the window's length.
@@ -94,6 +94,7 @@ def _answers(rows: DataFrame, width: int) -> DataFrame:
     return answered.select("card_num", F.inline("routes")).where(F.col("pairs") > 0)
 
 
+@frees_scratch
 def city_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs, cards and the shortest gap for each route between two cities."""
     uses = card_uses(Enrichment(open_tables(spark, data_dir), ["city"]))

@@ -75,7 +75,7 @@ def heavy_cards(transactions: DataFrame) -> DataFrame:
 def approx_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct cards per city for each day and its trailing week."""
     enrichment = Enrichment(open_tables(spark, data_dir), ["city"])
-    return active_cards(placed(enrichment.attach(enrichment.transactions, "city")))
+    return active_cards(placed(enrichment.attach_to_all("city")))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

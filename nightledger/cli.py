@@ -89,6 +89,12 @@ def status(warehouse: Warehouse, args: Arguments) -> None:
     dataset_summary(warehouse.committed()).show(truncate=False)
 
 
+def unused(warehouse: Warehouse, args: Arguments) -> None:
+    """Print the folders that only older commits and stopped loads refer to."""
+    for folder in warehouse.unused_folders(args.keep):
+        print(folder)
+
+
 def _nightly_job(warehouse: Warehouse, args: Arguments) -> NightlyJob:
     spark = warehouse.spark
     if args.bank_database:
@@ -141,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     publishing.add_argument("--database", required=True, metavar="TOML")
     publishing.add_argument("--create-tables", action="store_true")
     command(status)
+    command(unused).add_argument("--keep", type=int, default=7, metavar="COMMITS")
     return parser
 
 

@@ -8,21 +8,24 @@ as counts, which multiply along the joins.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
+from nightledger.dimensions import ACCOUNTS, CARDS
 from nightledger.functions.payments import each_once, succeeded
 from nightledger.functions.times import DAY, TICK, Span, day_of, interval, midnight, ticks
 from nightledger.operators.periods import END, START, stacked
 from nightledger.operators.rows import union_all
 from nightledger.operators.sequences import KeyOrder, along_keys
-from nightledger.operators.skew import HotKeys, salted_join
+from nightledger.operators.skew import HotKeys, salted_join, thinned
 from nightledger.operators.timeline import LookupChain, PeriodLookup, Timeline, overlap_join
 from nightledger.rules.cities import CITY_WINDOW
 from nightledger.rules.enrichment import TRANSACTION_ORDER
 from nightledger.rules.enumeration import DECLINES, ENUMERATION_WINDOW, ends_falling_declines
 from nightledger.rules.report import flagged_transactions
-from nightledger.runtime import for_each, materialize, together
+from nightledger.runtime import for_each, frees_scratch, materialize, together
 from nightledger.schemas import (
     AMOUNT_ENUMERATION,
     BLACKLISTED_CLIENT,
@@ -40,28 +43,27 @@ def legacy_passport_alerts(tables: Tables) -> DataFrame:
     The copies that one transaction would yield are summed up from clients to accounts to cards,
     so the transactions are joined once, to the few cards that yield any.
     """
+    successes = tables["card_transactions"].where(succeeded())
+    span = Span.covering(successes, "trans_date")
     kinds = {"listed": BLACKLISTED_CLIENT, "expired": EXPIRED_PASSPORT}
-    yields = stacked(_client_yields(tables), ["client"], list(kinds))
-    for table, key, link in (
-        ("account_hist", "account_num", "client"),
-        ("card_hist", "card_num", "account_num"),
-    ):
-        versions = _periods(tables[table], key, link)
+    yields = stacked(_client_yields(tables, span), ["client"], list(kinds))
+    for dimension, link in ((ACCOUNTS, "client"), (CARDS, "account_num")):
+        versions = _periods(tables[dimension.history], span, dimension.key, link)
         passed_on = overlap_join(versions, Timeline.of_periods(yields, link), "inner")
-        yields = stacked(passed_on, [key], list(kinds))
-    successes = tables["card_transactions"].where(succeeded())
-    lookup = PeriodLookup(Timeline.of_periods(yields, "card_num"), successes, TRANSACTION_ORDER)
+        yields = stacked(passed_on, [dimension.key], list(kinds))
+    rows = thinned(successes, "trans_id")
+    lookup = PeriodLookup(Timeline.of_periods(yields, "card_num"), rows, TRANSACTION_ORDER)
     by_type = F.map_from_arrays(F.lit(list(kinds.values())), F.array(*kinds))
     return (
-        lookup.attach(successes, list(kinds), "inner")
-        .select("trans_id", "trans_date", F.explode(by_type).alias("event_type", "copies"))
-        .where(F.col("copies") > 0)
+        lookup.attach(rows, list(kinds), "inner")
+        .select(*TRANSACTION_ORDER, "copies", F.explode(by_type).alias("event_type", "per_row"))
+        .where(F.col("per_row") > 0)
         .groupBy("trans_id", "event_type", F.col("trans_date").alias("event_dt"))
-        .agg(F.sum("copies").alias("copies"))
+        .agg(F.sum(F.col("copies") * F.col("per_row")).alias("copies"))
     )
 
 
-def _client_yields(tables: Tables) -> DataFrame:
+def _client_yields(tables: Tables, span: Span) -> DataFrame:
     """Periods in which a client's transaction yields ``listed`` and ``expired`` copies."""
     history = tables["client_hist"].withColumn("client", F.col("client_id"))
     # Without a space this repeats the series, so such a passport misses its listing.
@@ -74,7 +76,7 @@ def _client_yields(tables: Tables) -> DataFrame:
     hits = salted_join(passports, entries, "passport_num", spread_by=["row_id"])
     listings = hits.groupBy("client", "entry_dt").agg(F.count("*").alias("listed"))
 
-    versions = _periods(history, "client", "row_id", "passport_valid_to")
+    versions = _periods(history, span, "client", "row_id", "passport_valid_to")
     listed = salted_join(versions, listings, "client", spread_by=["row_id"]).withColumns(
         {START: F.greatest(START, midnight("entry_dt")), "expired": F.lit(0)}
     )
@@ -98,16 +100,17 @@ def legacy_city_alerts(tables: Tables) -> DataFrame:
     terminals = tables["terminal_hist"].withColumnsRenamed(
         {"terminal_id": "terminal", "terminal_city": "city"}
     )
-    places = _counted(terminals.where(F.col("city").isNotNull()), "versions", "terminal", "city")
-    rows = timely.groupBy("trans_id", "trans_date", "card_num", "terminal", "file_dt").count()
-    lookup = PeriodLookup(Timeline.of_periods(places, "terminal"), timely, TRANSACTION_ORDER)
+    span = Span.covering(timely, "trans_date")
+    places = _counted(terminals.dropna(subset=["city"]), span, "versions", "terminal", "city")
+    rows = thinned(timely, "trans_id")
+    lookup = PeriodLookup(Timeline.of_periods(places, "terminal"), rows, TRANSACTION_ORDER)
     earliest_night = F.greatest("file_dt", day_of(F.col("trans_date") - interval(CITY_WINDOW)))
     seen = lookup.attach(rows, ["city", "versions"], "inner").select(
         "trans_id",
         "trans_date",
         "card_num",
         "city",
-        (F.col("count") * F.col("versions")).alias("copies"),
+        (F.col("copies") * F.col("versions")).alias("copies"),
         (-ticks("trans_date")).alias("backwards"),
         F.explode(F.array_distinct(F.array(earliest_night, own_day))).alias("night"),
     )
@@ -148,10 +151,10 @@ def legacy_enumeration_alerts(tables: Tables) -> DataFrame:
     owners = LookupChain([cards, accounts, holders], hot_keys, transactions, TRANSACTION_ORDER)
     counts = ["cards", "accounts", "clients"]
     rows = (
-        owners.attach(transactions, ["client_id", *counts])
+        owners.attach(thinned(transactions, "trans_id"), ["client_id", *counts])
         .fillna(1, counts)
         .groupBy("client_id", *TRANSACTION_ORDER, "amnt", "oper_result")
-        .agg(F.sum(F.col("cards") * F.col("accounts") * F.col("clients")).alias("copies"))
+        .agg(F.sum(math.prod(map(F.col, counts), start=F.col("copies"))).alias("copies"))
     )
 
     def flag(window: WindowSpec) -> dict[str, Column]:
@@ -195,16 +198,18 @@ def compare_reports(tables: Tables) -> DataFrame:
     return union_all(sides).groupBy(*alert).agg(found_by.alias("found_by"))
 
 
-def _periods(history: DataFrame, key: str, *columns: str) -> DataFrame:
-    """Each version as the period from its start to its stored end, that instant included."""
-    end = F.col("effective_to") + interval(TICK)
-    versions = history.where(F.col(key).isNotNull() & (F.col("effective_from") < end))
-    return versions.select(key, *columns, F.col("effective_from").alias(START), end.alias(END))
+def _periods(history: DataFrame, span: Span, key: str, *columns: str) -> DataFrame:
+    """Each version from its start to its stored end, that instant included, within a span."""
+    start = F.greatest("effective_from", span.start).alias(START)
+    end = F.least(F.col("effective_to") + interval(TICK), span.end).alias(END)
+    versions = history.where(F.col(key).isNotNull() & (F.col("effective_to") >= span.start))
+    return versions.select(key, *columns, start, end).where(F.col(START) < F.col(END))
 
 
-def _counted(history: DataFrame, count: str, key: str, value: str) -> DataFrame:
+def _counted(history: DataFrame, span: Span, count: str, key: str, value: str) -> DataFrame:
     """Periods with the number of matching versions for each key and value."""
-    return stacked(_periods(history, key, value).withColumn(count, F.lit(1)), [key, value], [count])
+    versions = _periods(history, span, key, value).withColumn(count, F.lit(1))
+    return stacked(versions, [key, value], [count])
 
 
 def _all_matches(history: DataFrame, span: Span, count: str, key: str, value: str) -> Timeline:
@@ -212,9 +217,8 @@ def _all_matches(history: DataFrame, span: Span, count: str, key: str, value: st
     narrowed = history.withColumn("effective_to", F.col("effective_to") - interval(DAY - TICK))
     any_match = Timeline.of(narrowed, key, {"found": F.lit(True)}, span)
     gaps = any_match.periods.where(F.col("found").isNull()).drop("found")
-    matches = _counted(history, count, key, value)
-    in_span = matches.where((F.col(START) < span.end) & (span.start < F.col(END)))
-    return Timeline(union_all([in_span, gaps]), key, any_match.crowded)
+    matches = _counted(history, span, count, key, value)
+    return Timeline(union_all([matches, gaps]), key, any_match.crowded)
 
 
 def passport_script_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,16 +226,19 @@ def passport_script_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     return legacy_passport_alerts(open_tables(spark, data_dir))
 
 
+@frees_scratch
 def cities_script_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the legacy nightly two-city report finds, and how often, over all stored days."""
     return legacy_city_alerts(open_tables(spark, data_dir))
 
 
+@frees_scratch
 def amount_script_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy balance-guessing report over all stored days."""
     return legacy_enumeration_alerts(open_tables(spark, data_dir))
 
 
+@frees_scratch
 def report_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud report compared with the legacy one, alert by alert."""
     return compare_reports(open_tables(spark, data_dir))

@@ -11,8 +11,8 @@ from nightledger.defaults import FIRST_SCORED_DAY
 from nightledger.functions.payments import each_once, succeeded
 from nightledger.functions.times import instant
 from nightledger.operators.medians import lower_medians
-from nightledger.operators.skew import salted_join
-from nightledger.runtime import materialize
+from nightledger.operators.skew import salted_join, thinned
+from nightledger.runtime import frees_scratch, materialize
 from nightledger.schemas import AMOUNT
 from nightledger.sources.tables import open_tables
 
@@ -47,12 +47,12 @@ def amount_outliers(transactions: DataFrame, first_scored_day: date) -> DataFram
     earlier = F.col("trans_date") < instant(first_scored_day)
     usual = usual_amounts(payments.where(earlier & succeeded()))
     far_above = F.col("amnt") > F.col("usual_amount") + SPREADS_ABOVE_USUAL * F.col("usual_spread")
-    outliers = salted_join(
-        payments.where(~earlier), usual, "card_num", spread_by=["trans_id"], where=far_above
-    )
+    later = thinned(payments.where(~earlier), "trans_id")
+    outliers = salted_join(later, usual, "card_num", spread_by=["trans_id"], where=far_above)
     return each_once(outliers, "card_num", "amnt", "usual_amount", "usual_spread")
 
 
+@frees_scratch
 def card_amount_outliers(
     spark: SparkSession, data_dir: str, first_scored_day: date = FIRST_SCORED_DAY
 ) -> DataFrame:

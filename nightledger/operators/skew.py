@@ -88,6 +88,20 @@ class HotKeys:
 NO_HOT_KEYS = HotKeys({}, DEFAULT_HOT_KEY_ROWS)
 
 
+def thinned(rows: DataFrame, key: str) -> DataFrame:
+    """Collapse the rows of hot keys, which must be whole copies, and count them in ``copies``.
+
+    Salt can't tell copies apart, so this prepares rows for a join without shuffling them all.
+    Rows of other keys stay as they are, and each counts as one copy.
+    """
+    hot = HotKeys.find(rows, key)
+    singles = rows.withColumn("copies", F.lit(1).cast("bigint"))
+    if not hot:
+        return singles
+    counted = rows.where(hot.contains(key)).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return singles.where(~hot.contains(key)).unionByName(counted)
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Shuffle into the session's full number of partitions.
 

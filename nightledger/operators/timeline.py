@@ -161,10 +161,11 @@ class LookupChain:
         if of_interest is not None and not later:
             first = replace(first, periods=first.periods.where(of_interest))
         self._lookups = [PeriodLookup(first, events, order, hot_keys[0])]
+        reached = events.select(first.key, *order).distinct()
         for step in later:
-            reached = self._lookups[-1].attach(events, [step.key]).select(step.key, *order)
-            events = materialize(reached, "reached-keys")
-            self._lookups.append(PeriodLookup(step, events, order))
+            reached = self._lookups[-1].attach(reached, [step.key]).select(step.key, *order)
+            reached = materialize(reached, "reached-keys")
+            self._lookups.append(PeriodLookup(step, reached, order))
 
     def attach(self, events: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add the columns to each event; they are null where the chain breaks."""

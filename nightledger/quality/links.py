@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from nightledger.dimensions import ACCOUNTS, CARDS, CLIENTS, TERMINALS, Dimension
 from nightledger.operators.rows import union_all
-from nightledger.operators.skew import salted_join
+from nightledger.operators.skew import salted_join, thinned
 from nightledger.rules.enrichment import Enrichment
-from nightledger.runtime import for_each
+from nightledger.runtime import for_each, materialize
 from nightledger.sources.tables import Tables, open_tables
 
 # The declared links: their name, then the referring table and column, then the target.
@@ -35,10 +35,13 @@ def orphans(tables: Tables, link: str, table: str, column: str, target: Dimensio
         ("trans_id", "trans_date") if table == "card_transactions" else ("row_id", "effective_from")
     )
     referrers = tables[table].select(F.col(column).alias("missing_key"), identity, since)
+    referrers = referrers.where(F.col("missing_key").isNotNull())
     known = tables[target.history].select(F.col(target.key).alias("missing_key")).distinct()
-    named = referrers.where(F.col("missing_key").isNotNull())
+    # Distinct keys are compared first. The few that are missing then pick out their referrers.
+    missing = referrers.select("missing_key").distinct().join(known, "missing_key", "left_anti")
+    missing = materialize(missing, "missing-keys")
     return (
-        salted_join(named, known, "missing_key", "left_anti", spread_by=[identity])
+        salted_join(thinned(referrers, identity), missing, "missing_key", spread_by=[identity])
         .groupBy(F.lit(link).alias("link"), "missing_key")
         .agg(F.count_distinct(identity).alias("referrers"), F.min(since).alias("first_seen"))
     )
@@ -59,7 +62,7 @@ def uses_after_deletion(tables: Tables) -> DataFrame:
         for dataset, (key, since) in _TOMBSTONES.items()
     )
     return (
-        enrichment.attach(enrichment.transactions, *columns)
+        enrichment.attach_to_all(*columns)
         .select("trans_id", F.inline(F.array(*findings)))
         .where(F.col("deleted_since").isNotNull())
         .distinct()

@@ -14,7 +14,7 @@ from nightledger.functions.text import full_name
 from nightledger.functions.times import Span
 from nightledger.functions.versions import deleted_since
 from nightledger.operators.periods import START
-from nightledger.operators.skew import NO_HOT_KEYS, HotKeys, salted_join
+from nightledger.operators.skew import NO_HOT_KEYS, HotKeys, salted_join, thinned
 from nightledger.operators.timeline import LookupChain, Timeline
 from nightledger.rules.screening import listed_clients
 from nightledger.runtime import together
@@ -115,6 +115,13 @@ class Enrichment:
                 rows = chain.attach(rows, wanted)
         return rows
 
+    def attach_to_all(self, *columns: str) -> DataFrame:
+        """All transactions with prepared columns. Some may be repeated.
+
+        This saves a shuffle for callers that filter first or don't mind repeats.
+        """
+        return self.attach(thinned(self.transactions, "trans_id"), *columns)
+
     def _chain(self, links: list[_Link], wanted: set[str]) -> LookupChain:
         screened = "listed_since" in wanted
         needed = wanted | {"client_id"} if screened else set(wanted)

@@ -13,7 +13,7 @@ from nightledger.operators.sequences import KeyOrder, WindowColumns, along_keys
 from nightledger.operators.skew import salted_join
 from nightledger.rules.alerts import as_alerts
 from nightledger.rules.enrichment import SUSPECT, TRANSACTION_ORDER, Enrichment
-from nightledger.runtime import materialize
+from nightledger.runtime import frees_scratch, materialize
 from nightledger.schemas import AMOUNT_ENUMERATION, REJECT
 from nightledger.sources.tables import open_tables
 
@@ -114,6 +114,7 @@ def _falling_runs(attempts: DataFrame) -> DataFrame:
     return along_keys(attempts, "client_id", TRANSACTION_ORDER, label)
 
 
+@frees_scratch
 def rule_amount_enumeration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successes that follow three declines of the client with falling amounts in 20 minutes."""
     enrichment = Enrichment(open_tables(spark, data_dir), ("client_id", *SUSPECT))
@@ -121,6 +122,7 @@ def rule_amount_enumeration(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_alerts(enrichment.attach(flagged, *SUSPECT), "chain_start")
 
 
+@frees_scratch
 def amount_enumeration_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run of attempts, however long, behind each balance-guessing alert."""
     attempts = client_attempts(Enrichment(open_tables(spark, data_dir), ["client_id"]))

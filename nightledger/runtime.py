@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import partial
+from functools import partial, wraps
 from types import ModuleType
 from typing import Any, TypeVar
 
@@ -78,9 +78,24 @@ def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None
     prune columns on its own, and tells the optimizer how large the rows really are.
     """
     spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(spark, purpose), spark)
+
+
+def frees_scratch(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a query with large intermediate tables store its result and drop the rest at once."""
+
+    @wraps(query)
+    def run(spark: SparkSession, *args: Any, **kwargs: Any) -> DataFrame:
+        kept = scratch_folder(spark, query.__name__)
+        with scratch_scope(spark):
+            return _stored(query(spark, *args, **kwargs), kept, spark)
+
+    return run
+
+
+def _stored(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -176,7 +176,7 @@ class Load(Snapshot):
 
     def _write(self, table: str, rows: DataFrame) -> list[Segment]:
         declared = [F.col(name).cast(kind) for name, kind in column_types(table).items()]
-        folder = f"{table}/{self.number + 1:06d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{table}/{_numbered(self.number + 1)}-{uuid.uuid4().hex[:12]}"
         target = self.warehouse.root / folder
         partitioned = _with_partition(table, rows.select(*declared))
         partitioned.write.partitionBy(_PARTITION).parquet(str(target))
@@ -187,6 +187,10 @@ class Load(Snapshot):
         ]
 
 
+def _numbered(commit: int) -> str:
+    return f"{commit:09d}"
+
+
 def _with_partition(table: str, rows: DataFrame) -> DataFrame:
     if table in DAY_COLUMNS:
         # Rebalancing splits a large day over many tasks and keeps a small one in one file.
@@ -225,6 +229,22 @@ class Warehouse:
         """Start a load on top of the newest commit."""
         return Load(self.committed())
 
+    def unused_folders(self, commits_kept: int) -> list[str]:
+        """Folders that none of the newest commits refers to, for a retention job to delete.
+
+        Folders of a load that may still be running are never listed.
+        """
+        last = self._last_commit()
+        oldest = max(0, last - max(1, commits_kept)) + 1
+        states = [s for n in range(oldest, last + 1) for s in self.committed(n).tables.values()]
+        used = {segment.path.rpartition("/")[0] for state in states for segment in state.segments}
+        return [
+            f"{self.root}/{table}/{name}"
+            for table in sorted(SCHEMAS.keys() & self.root.names())
+            for name in (self.root / table).names()
+            if f"{table}/{name}" not in used and name < _numbered(last + 1)
+        ]
+
     def record(self, number: int, tables: dict[str, TableState]) -> Snapshot:
         """Store a run state under the next number. The rename is the point of commit."""
         rows = [{"table": name, **asdict(state)} for name, state in sorted(tables.items())]
@@ -237,7 +257,7 @@ class Warehouse:
         return Snapshot(self, number, tables)
 
     def _state_file(self, number: int) -> SharedPath:
-        return self._run_state / f"{number:06d}.json"
+        return self._run_state / f"{_numbered(number)}.json"
 
     def _last_commit(self) -> int:
         names = [name for name in self._run_state.names() if name.endswith(".json")]

@@ -51,6 +51,18 @@ def test_of_two_loads_on_the_same_commit_the_later_one_fails(warehouse):
     assert warehouse.committed().watermark(FACT) == date(2021, 3, 1)
 
 
+def test_only_folders_that_no_kept_commit_or_running_load_needs_are_unused(spark, warehouse):
+    folders = []
+    for commits in (True, False, True, True, False):
+        load = warehouse.begin()
+        load.replace(FACT, payments_on(spark, 1))
+        folders.append(load[FACT].inputFiles()[0].split("/")[-3])
+        if commits:
+            load.commit()
+    unused = {path.split("/")[-1] for path in warehouse.unused_folders(commits_kept=2)}
+    assert unused == set(folders[:2])
+
+
 def test_an_adopted_table_is_never_changed(spark, warehouse, tmp_path):
     folder = write_tables(tmp_path / "old", card_transactions=[payment("day 1", "2021-03-01")])
     original = Path(folder, f"{FACT}.parquet")
