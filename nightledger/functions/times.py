@@ -22,6 +22,11 @@ def instant(value: date | datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
+def calendar_day(day: date | None) -> Column:
+    """A date literal. Unlike ``lit``, it takes any year that may turn up in the data."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def interval(length: timedelta) -> Column:
     return F.expr(f"INTERVAL {length // TICK} MICROSECONDS")
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,13 +25,15 @@ def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return _pick_per_key(rows, keys, order, F.min)
 
 
-def _pick_per_key(rows, keys, order, pick) -> DataFrame:
+def _pick_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
+) -> DataFrame:
     # An aggregate, unlike a ranking window, thins out a hot key before the shuffle.
     others = [name for name in rows.columns if name not in (*keys, *order)]
     picked = rows.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("_row"))
     return picked.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
 
 
-def distinct_days(rows: DataFrame, day: Column | str) -> list:
+def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
     """The sorted dates in a column. The calendar bounds their number, not the data."""
     return rows.agg(F.sort_array(F.collect_set(day))).first()[0]

@@ -54,7 +54,8 @@ class KeyOrder:
     ) -> DataFrame:
         """Replace columns by their fold over the rows so far, those tied in order included.
 
-        With ``within``, only rows that agree in those columns are folded together.
+        A fold is ``sum`` or ``max``. With ``within``, only rows that agree in those columns are
+        folded together.
         """
         window = self._window(*within)
         return rows.withColumns({name: fold(name).over(window) for name, fold in folds.items()})
@@ -97,7 +98,16 @@ class SlicedKeyOrder(KeyOrder):
         super().__init__(slices.key, order)
         self._slices = slices
 
-    def neighbours(self, rows, columns, *, back=0, ahead=0, ties=()):
+    def neighbours(
+        self,
+        rows: DataFrame,
+        columns: WindowColumns,
+        *,
+        back: int = 0,
+        ahead: int = 0,
+        ties: Sequence[str] = (),
+    ) -> DataFrame:
+        """Each slice borrows the few rows just outside it, and drops them after the window."""
         rising = [F.asc(name) for name in (*self.order, *ties)]
         falling = [F.desc(name) for name in (*self.order, *ties)]
         directions = [(back, rising, falling), (ahead, falling, rising)]
@@ -118,7 +128,10 @@ class SlicedKeyOrder(KeyOrder):
         copied = tails.withColumn("_hosts", seen_from).withColumn(_SLICE, F.explode(hosts))
         return copied.drop("_hosts")
 
-    def running(self, rows, folds, within=()):
+    def running(
+        self, rows: DataFrame, folds: Mapping[str, Fold], within: Sequence[str] = ()
+    ) -> DataFrame:
+        """The fold within a slice is combined with the totals of the slices before it."""
         earlier_slices = (
             Window.partitionBy(self.key, *within)
             .orderBy(_SLICE)
@@ -136,7 +149,7 @@ class SlicedKeyOrder(KeyOrder):
         whole = {n: _COMBINE[fold](F.col(n), F.col("_before")[n]) for n, fold in folds.items()}
         return local.join(carried, addressed).withColumns(whole).drop("_to", "_before")
 
-    def overall(self, rows, aggregates):
+    def overall(self, rows: DataFrame, aggregates: Mapping[str, Column]) -> DataFrame:
         per_key = rows.groupBy(F.col(self.key).alias("_hot_key")).agg(
             *(value.alias(name) for name, value in aggregates.items())
         )
@@ -144,14 +157,16 @@ class SlicedKeyOrder(KeyOrder):
         same_key = F.col(self.key).eqNullSafe(F.col("_hot_key"))
         return rows.join(F.broadcast(per_key), same_key).drop("_hot_key")
 
-    def trailing_sums(self, rows, lengths, within=()):
+    def trailing_sums(
+        self, rows: DataFrame, lengths: Mapping[str, int], within: Sequence[str] = ()
+    ) -> DataFrame:
+        """Each value is taken back just after it leaves the frame; a running sum does the rest."""
         (position,) = self.order
 
         def taken_back(after: int) -> Column:
             values = (F.when(F.lit(own == after), -F.col(n)).alias(n) for n, own in lengths.items())
             return F.struct((F.col(position) + after + 1).alias(position), *values)
 
-        # Each value is taken back just after it leaves the frame; a running sum does the rest.
         expiries = F.inline(F.array(*map(taken_back, sorted(set(lengths.values())))))
         expired = rows.select(self.key, *within, expiries, F.lit(True).alias("_expiry"))
         changes = union_all([rows, self._slices.numbered(expired, self.order, _SLICE)])

@@ -189,7 +189,9 @@ class Slices:
         for level in self.levels:
             passed = F.when(F.get(level, number) <= F.col("_position"), 1).otherwise(0)
             rows = rows.withColumn(name, 2 * number + passed)
-        return rows.drop("_position")
+        # The optimizer doesn't look through a generator. Otherwise it would inline the levels
+        # into filters on the number, doubling the expression with each.
+        return rows.drop("_position").withColumn(name, F.explode(F.array(number)))
 
 
 def _position(key: str, order: Sequence[Column | str]) -> Column:

@@ -29,6 +29,7 @@ from nightledger.operators.skew import (
 )
 from nightledger.runtime import materialize
 
+# In a crowded timeline, a key is cut along time from this many rows on.
 _CROWDED_KEY_ROWS = 4_000
 
 

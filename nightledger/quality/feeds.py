@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightledger.dimensions import TERMINALS
+from nightledger.functions.times import calendar_day
 from nightledger.operators.rows import distinct_days, greatest_per_key, union_all
 from nightledger.sources.feeds import cleaned, is_blacklist_entry, usable_blacklist_rows
 from nightledger.sources.tables import Tables, open_tables
@@ -56,7 +55,7 @@ def oversized_values(tables: Tables) -> DataFrame:
 
 def terminal_list_changes(sheets: DataFrame) -> DataFrame:
     """The terminals added, removed, moved or altered from each daily list to the next."""
-    days = distinct_days(sheets, "file_dt")
+    days = _file_dates(sheets)
     rows = cleaned(sheets, TERMINALS).where(F.col("terminal_id").isNotNull())
     listed = greatest_per_key(rows, ["file_dt", "terminal_id"], ["row_id"])
     described = F.struct(*TERMINALS.attributes)
@@ -83,7 +82,7 @@ def terminal_list_changes(sheets: DataFrame) -> DataFrame:
 
 def blacklist_continuity(sheets: DataFrame) -> DataFrame:
     """For each black-list file, what it added to and dropped from the month's previous one."""
-    next_file = _next_file(distinct_days(sheets, "file_dt"))
+    next_file = _next_file(_file_dates(sheets))
     due_again = F.when(next_file <= F.last_day("file_dt"), next_file)
     # An entry has one row per file here, so the calendar bounds this window.
     showings = Window.partitionBy("passport_num", "entry_dt").orderBy("file_dt")
@@ -116,9 +115,13 @@ def blacklist_continuity(sheets: DataFrame) -> DataFrame:
     )
 
 
-def _next_file(days: list[date]) -> Column:
+def _file_dates(sheets: DataFrame) -> list[Column]:
+    return [calendar_day(day) for day in distinct_days(sheets, "file_dt")]
+
+
+def _next_file(days: list[Column]) -> Column:
     """The date that follows a row's ``file_dt`` among the sorted dates of all files."""
-    dates = F.lit(days).cast("array<date>")
+    dates = F.array(*days).cast("array<date>")
     return F.get(dates, F.array_position(dates, F.col("file_dt")).cast("int"))
 
 

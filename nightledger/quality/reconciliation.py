@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.defaults import LAST_LOADED
 from nightledger.dimensions import BANK_DIMENSIONS, CLIENTS, DIMENSIONS, Dimension
+from nightledger.functions.times import calendar_day
 from nightledger.functions.versions import is_live
 from nightledger.operators import scd2
 from nightledger.operators.rows import union_all
@@ -56,7 +57,7 @@ def disagreements(history: DataFrame, feed: DataFrame, dimension: Dimension) ->
 
 def vanished_keys(history: DataFrame, feed: DataFrame, dimension: Dimension) -> DataFrame:
     """Live keys that the latest copy lacks. Only keys and dates are read from the feed."""
-    key, latest = dimension.key, F.lit(_latest_date(feed, dimension))
+    key, latest = dimension.key, _latest_date(feed, dimension)
     sightings = cleaned_keys(feed, dimension, dimension.feed_date)
     last_seen = sightings.groupBy(key).agg(F.max(dimension.feed_date).alias("last_seen_dt"))
     dataset = F.lit(dimension.dataset).alias("dataset")
@@ -69,8 +70,8 @@ def vanished_keys(history: DataFrame, feed: DataFrame, dimension: Dimension) ->
     )
 
 
-def _latest_date(feed: DataFrame, dimension: Dimension) -> date | None:
-    return feed.agg(F.max(dimension.feed_date)).first()[0]
+def _latest_date(feed: DataFrame, dimension: Dimension) -> Column:
+    return calendar_day(feed.agg(F.max(dimension.feed_date)).first()[0])
 
 
 def client_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:

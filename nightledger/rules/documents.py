@@ -70,7 +70,7 @@ def document_alerts(
     transactions = tables["card_transactions"] if transactions is None else transactions
     span = Span.covering(transactions, "trans_date")
     # Only the few owners with a deadline before the last transaction can break a rule.
-    due = reduce(or_, (F.col(rule.deadline) <= span.last.date() for rule in rules))
+    due = reduce(or_, (midnight(rule.deadline) < span.end for rule in rules))
     candidates = Enrichment(tables, columns, transactions, span, due).attach_to_all(*columns)
     return as_alerts(flag_documents(candidates, rules), *details).distinct()
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from nightledger.functions.times import calendar_day
 from nightledger.operators.rows import distinct_days
 from nightledger.runtime import materialize, scratch_folder, scratch_scope
 from nightledger.warehouse.store import Load, Snapshot, Warehouse
@@ -74,7 +75,8 @@ class StreamJob:
             landing = scratch_folder(spark, "landing")
             for first in range(0, len(days), group_size):
                 group = days[first : first + group_size]
-                rows.where(day.between(group[0], group[-1])).write.mode("append").parquet(landing)
+                due = day.between(calendar_day(group[0]), calendar_day(group[-1]))
+                rows.where(due).write.mode("append").parquet(landing)
                 stream = spark.readStream.schema(rows.schema).parquet(landing)
                 self.start(stream, warehouse).awaitTermination()
         return warehouse.committed()
