@@ -15,7 +15,7 @@ from nightledger.functions.payments import (
     trans_day,
 )
 from nightledger.functions.times import SECOND, TICK, ticks
-from nightledger.operators.sequences import KeyOrder, along_keys
+from nightledger.operators.sequences import KeyOrder, along_instants
 from nightledger.rules.cities import CITY_WINDOW
 from nightledger.rules.enrichment import enriched
 from nightledger.rules.enumeration import ENUMERATION_WINDOW
@@ -37,20 +37,30 @@ def recent_card_activity(transactions: DataFrame) -> DataFrame:
         return {"pause": F.col("moment") - F.lag("moment").over(window)}
 
     def measure(rows: DataFrame, order: KeyOrder) -> DataFrame:
-        paused = order.neighbours(rows, pause, back=1, ties=["trans_id"])
-        return order.trailing_sums(paused.withColumns(own_share), lengths)
+        paused = order.neighbours(rows, pause, back=1, ties=["first_id"])
+        return order.trailing_sums(paused, lengths)
 
     on_cards = transactions.where(F.col("card_num").isNotNull())
-    timed = on_cards.withColumn("moment", ticks("trans_date"))
-    once = each_once(timed, "card_num", "moment", "amnt", "oper_result")
-    return along_keys(once, "card_num", ["moment"], measure, like=timed).select(
+    shares = on_cards.withColumns({"moment": ticks("trans_date"), **own_share})
+    once = each_once(shares, "card_num", "moment", *own_share)
+    measured = along_instants(
+        once.withColumn("first_id", F.col("trans_id")),
+        "card_num",
+        "moment",
+        measure,
+        pooled={"first_id": F.min, **dict.fromkeys(own_share, F.sum)},
+        like=on_cards,
+    )
+    # Of simultaneous transactions, only the first follows a pause.
+    own_pause = F.when(F.col("trans_id") == F.col("first_id"), F.col("pause")).otherwise(0)
+    return measured.select(
         "trans_id",
         "card_num",
         "count_20m",
         "count_60m",
         "rejects_20m",
         as_total(F.col("amount_60m")).alias("amount_60m"),
-        F.call_function("div", "pause", F.lit(SECOND // TICK)).alias("seconds_since_previous"),
+        F.call_function("div", own_pause, F.lit(SECOND // TICK)).alias("seconds_since_previous"),
     )
 
 

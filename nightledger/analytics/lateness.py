@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nightledger.functions.payments import each_once, trans_day
-from nightledger.functions.times import day_of, interval, keyed_slot
+from nightledger.functions.times import day_of, interval, slot_of
 from nightledger.operators.rows import union_all
 from nightledger.operators.skew import salted_join
 from nightledger.rules.cities import CITY_WINDOW, flag_cities, placed
@@ -75,7 +75,7 @@ def _with_partner_date(alerts: DataFrame, uses: DataFrame) -> DataFrame:
     """
 
     def hour(shift: int = 0) -> Column:
-        return keyed_slot("card_num", "trans_date", CITY_WINDOW, shift)
+        return F.concat_ws(":", slot_of("trans_date", CITY_WINDOW) + shift, "card_num")
 
     asking = materialize(
         alerts.select(*_ALERT, "city", F.explode(F.array(hour(), hour(1))).alias("hour")), "alerts"

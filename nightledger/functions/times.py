@@ -53,11 +53,6 @@ def slot_start(slot: Column | str, width: timedelta) -> Column:
     return instant(date.min) + interval(width) * as_column(slot)
 
 
-def keyed_slot(key: str, at: str, width: timedelta, shift: int = 0) -> Column:
-    """One text for a key and the slot of a time, or the slot ``shift`` places after it."""
-    return F.concat_ws(":", slot_of(at, width) + shift, key)
-
-
 def ticks(at: Column | str) -> Column:
     """A time as a number of microseconds, for range frames and exact differences."""
     return slot_of(at, TICK)

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from nightledger.dimensions import ACCOUNTS, CARDS
 from nightledger.functions.payments import each_once, succeeded
 from nightledger.functions.times import DAY, TICK, Span, day_of, interval, midnight, ticks
-from nightledger.operators.periods import END, START, stacked
+from nightledger.operators.periods import END, START
 from nightledger.operators.rows import union_all
-from nightledger.operators.sequences import KeyOrder, along_keys
+from nightledger.operators.sequences import KeyOrder, along_instants, along_keys
 from nightledger.operators.skew import HotKeys, salted_join, thinned
 from nightledger.operators.timeline import LookupChain, PeriodLookup, Timeline, overlap_join
 from nightledger.rules.cities import CITY_WINDOW
@@ -46,13 +46,13 @@ def legacy_passport_alerts(tables: Tables) -> DataFrame:
     successes = tables["card_transactions"].where(succeeded())
     span = Span.covering(successes, "trans_date")
     kinds = {"listed": BLACKLISTED_CLIENT, "expired": EXPIRED_PASSPORT}
-    yields = stacked(_client_yields(tables, span), ["client"], list(kinds))
+    yields = Timeline.stacking(_client_yields(tables, span), "client", list(kinds))
     for dimension, link in ((ACCOUNTS, "client"), (CARDS, "account_num")):
         versions = _periods(tables[dimension.history], span, dimension.key, link)
-        passed_on = overlap_join(versions, Timeline.of_periods(yields, link), "inner")
-        yields = stacked(passed_on, [dimension.key], list(kinds))
+        passed_on = overlap_join(versions, yields, "inner")
+        yields = Timeline.stacking(passed_on, dimension.key, list(kinds))
     rows = thinned(successes, "trans_id")
-    lookup = PeriodLookup(Timeline.of_periods(yields, "card_num"), rows, TRANSACTION_ORDER)
+    lookup = PeriodLookup(yields, rows, TRANSACTION_ORDER)
     by_type = F.map_from_arrays(F.lit(list(kinds.values())), F.array(*kinds))
     return (
         lookup.attach(rows, list(kinds), "inner")
@@ -103,7 +103,7 @@ def legacy_city_alerts(tables: Tables) -> DataFrame:
     span = Span.covering(timely, "trans_date")
     places = _counted(terminals.dropna(subset=["city"]), span, "versions", "terminal", "city")
     rows = thinned(timely, "trans_id")
-    lookup = PeriodLookup(Timeline.of_periods(places, "terminal"), rows, TRANSACTION_ORDER)
+    lookup = PeriodLookup(places, rows, TRANSACTION_ORDER)
     earliest_night = F.greatest("file_dt", day_of(F.col("trans_date") - interval(CITY_WINDOW)))
     seen = lookup.attach(rows, ["city", "versions"], "inner").select(
         "trans_id",
@@ -117,11 +117,18 @@ def legacy_city_alerts(tables: Tables) -> DataFrame:
     hour = CITY_WINDOW // TICK
 
     def count_following(uses: DataFrame, order: KeyOrder) -> DataFrame:
-        uses = uses.withColumns({"anywhere": F.col("copies"), "same_city": F.col("copies")})
         uses = order.trailing_sums(uses, {"anywhere": hour}, within=["night"])
         return order.trailing_sums(uses, {"same_city": hour}, within=["night", "city"])
 
-    counted = along_keys(materialize(seen, "placed"), "card_num", ["backwards"], count_following)
+    sums = ["anywhere", "same_city"]
+    counted = along_instants(
+        materialize(seen, "placed").withColumns(dict.fromkeys(sums, F.col("copies"))),
+        "card_num",
+        "backwards",
+        count_following,
+        by=["night", "city"],
+        pooled=dict.fromkeys(sums, F.sum),
+    )
     pairs = F.col("copies") * (F.col("anywhere") - F.col("same_city"))
     return (
         counted.where((F.col("night") == own_day) & (pairs > 0))
@@ -206,10 +213,10 @@ def _periods(history: DataFrame, span: Span, key: str, *columns: str) -> DataFra
     return versions.select(key, *columns, start, end).where(F.col(START) < F.col(END))
 
 
-def _counted(history: DataFrame, span: Span, count: str, key: str, value: str) -> DataFrame:
+def _counted(history: DataFrame, span: Span, count: str, key: str, value: str) -> Timeline:
     """Periods with the number of matching versions for each key and value."""
     versions = _periods(history, span, key, value).withColumn(count, F.lit(1))
-    return stacked(versions, [key, value], [count])
+    return Timeline.stacking(versions, key, [count], by=[value])
 
 
 def _all_matches(history: DataFrame, span: Span, count: str, key: str, value: str) -> Timeline:
@@ -218,7 +225,7 @@ def _all_matches(history: DataFrame, span: Span, count: str, key: str, value: st
     any_match = Timeline.of(narrowed, key, {"found": F.lit(True)}, span)
     gaps = any_match.periods.where(F.col("found").isNull()).drop("found")
     matches = _counted(history, span, count, key, value)
-    return Timeline(union_all([matches, gaps]), key, any_match.crowded)
+    return Timeline(union_all([matches.periods, gaps]), key, any_match.crowded)
 
 
 def passport_script_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:

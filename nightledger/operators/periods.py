@@ -39,11 +39,14 @@ def winning_periods(
     return _winners(union_all(cells), key, span).select(key, START, END, *shown), len(cells) > 1
 
 
-def stacked(periods: DataFrame, by: Sequence[str], weights: Sequence[str]) -> DataFrame:
-    """Add up the weights of overlapping periods, giving periods that don't overlap.
+def stacked_periods(
+    periods: DataFrame, key: str, weights: Sequence[str], by: Sequence[str]
+) -> tuple[DataFrame, bool]:
+    """Add up the weights of a key's overlapping periods that agree in ``by``.
 
-    Only periods that agree in ``by`` are stacked. Times without any weight get no period.
+    Times without any weight get no period. Also says whether any key has very many periods.
     """
+    stack = [key, *by]
 
     def step(at: str, sign: int) -> Column:
         return F.struct(F.col(at).alias(START), *((sign * F.col(w)).alias(w) for w in weights))
@@ -53,13 +56,13 @@ def stacked(periods: DataFrame, by: Sequence[str], weights: Sequence[str]) -> Da
         return order.neighbours(levels, lambda w: {END: F.lead(START).over(w)}, ahead=1)
 
     steps = periods.where(F.col(START) < F.col(END)).select(
-        F.to_json(F.struct(*by)).alias("_stack"),
-        *by,
-        F.inline(F.array(step(START, 1), step(END, -1))),
+        *stack, F.inline(F.array(step(START, 1), step(END, -1)))
     )
-    net_steps = steps.groupBy("_stack", *by, START).agg(*(F.sum(w).alias(w) for w in weights))
-    levels = along_keys(materialize(net_steps, "steps"), "_stack", [START], accumulate)
-    return levels.where(sum(F.col(w) for w in weights) > 0).drop("_stack")
+    net_steps = steps.groupBy(*stack, START).agg(*(F.sum(w).alias(w) for w in weights))
+    stored = materialize(net_steps.withColumn("_stack", F.to_json(F.struct(*stack))), "steps")
+    long_keys = stored.groupBy(key).count().where(F.col("count") > 2 * MAX_VERSIONS_PER_CELL)
+    levels = along_keys(stored, "_stack", [START], accumulate)
+    return levels.where(sum(map(F.col, weights)) > 0).drop("_stack"), not long_keys.isEmpty()
 
 
 def _versions_within(

@@ -174,11 +174,14 @@ class SlicedKeyOrder(KeyOrder):
         return summed.where(F.col("_expiry").isNull()).drop("_expiry")
 
 
+Calculation = Callable[[DataFrame, KeyOrder], DataFrame]
+
+
 def along_keys(
     rows: DataFrame,
     key: str,
     order: Sequence[str],
-    calculate: Callable[[DataFrame, KeyOrder], DataFrame],
+    calculate: Calculation,
     *,
     like: DataFrame | None = None,
 ) -> DataFrame:
@@ -197,3 +200,33 @@ def along_keys(
         sliced = materialize(sliced, "hot-rows")
     ordinary = calculate(rows.where(~hot.contains(key)), KeyOrder(key, order))
     return ordinary.unionByName(calculate(sliced, SlicedKeyOrder(slices, order)).drop(_SLICE))
+
+
+def along_instants(
+    rows: DataFrame,
+    key: str,
+    at: str,
+    calculate: Calculation,
+    *,
+    by: Sequence[str] = (),
+    pooled: Mapping[str, Fold] | None = None,
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Like :func:`along_keys`, where simultaneous rows that agree in ``by`` share one result.
+
+    A hot key's rows are first reduced to one per instant, aggregating the ``pooled`` columns.
+    The clock bounds what is left, however many rows there were. The results are then joined
+    back, so the key, ``at`` and ``by`` must hold no nulls.
+    """
+    hot, pooled = HotKeys.find(rows if like is None else like, key), pooled or {}
+    if not hot:
+        return calculate(rows, KeyOrder(key, [at]))
+    hot_rows = rows.where(hot.contains(key))
+    if like is not None:
+        hot_rows = materialize(hot_rows, "hot-rows")
+    instant = [key, at, *by]
+    totals = [fold(name).alias(name) for name, fold in pooled.items()]
+    instants = hot_rows.groupBy(instant).agg(*totals) if totals else hot_rows[instant].distinct()
+    results = along_keys(materialize(instants, "instants"), key, [at], calculate)
+    ordinary = calculate(rows.where(~hot.contains(key)), KeyOrder(key, [at]))
+    return ordinary.unionByName(hot_rows.drop(*pooled).join(results, instant))

@@ -15,18 +15,10 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from nightledger.functions.times import Span
-from nightledger.operators.periods import END, START, winning_periods
+from nightledger.operators.periods import END, START, stacked_periods, winning_periods
 from nightledger.operators.rows import union_all
 from nightledger.operators.sequences import KeyOrder, along_keys
-from nightledger.operators.skew import (
-    NO_HOT_KEYS,
-    PIECE,
-    HotKeys,
-    Slices,
-    join_pieces,
-    salted_join,
-    spread,
-)
+from nightledger.operators.skew import PIECE, HotKeys, Slices, join_pieces, salted_join, spread
 from nightledger.runtime import materialize
 
 # In a crowded timeline, a key is cut along time from this many rows on.
@@ -52,9 +44,16 @@ class Timeline:
         return cls(periods, key, crowded)
 
     @classmethod
-    def of_periods(cls, periods: DataFrame, key: str) -> Timeline:
-        """Take periods made in another way, for lookups only. They may be crowded."""
-        return cls(periods, key, crowded=True)
+    def stacking(
+        cls, periods: DataFrame, key: str, weights: Sequence[str], by: Sequence[str] = ()
+    ) -> Timeline:
+        """Sum the weights of overlapping periods instead of choosing one of them.
+
+        The result is for lookups and inner joins: it has gaps where there is no weight, and
+        periods that differ in ``by`` lie side by side.
+        """
+        stacked, crowded = stacked_periods(periods, key, weights, by)
+        return cls(stacked, key, crowded)
 
     @property
     def values(self) -> list[str]:
@@ -103,13 +102,13 @@ class PeriodLookup:
         timeline: Timeline,
         events: DataFrame,
         order: Sequence[str],
-        hot: HotKeys = NO_HOT_KEYS,
+        hot: HotKeys | None = None,
     ):
         """``order`` names the events' time and their text id; ``hot`` holds their hot keys."""
         self.key, self.values = timeline.key, timeline.values
         self._periods = materialize(timeline.periods, "periods")
         self._order = order
-        self._hot = hot
+        self._hot = HotKeys.find(events, self.key) if hot is None else hot
         self._slices = None
         if timeline.crowded:
             starts = self._periods.select(self.key, F.col(START).alias(order[0]))

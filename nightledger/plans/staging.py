@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.defaults import LAST_LOADED
-from nightledger.dimensions import BANK_DIMENSIONS, Dimension
+from nightledger.dimensions import BANK_DIMENSIONS, CARDS, Dimension
 from nightledger.operators.rows import distinct_days, union_all
 from nightledger.runtime import for_each, scratch_folder
+from nightledger.schemas import NEVER_LOADED
 from nightledger.sources.feeds import BankSource, CapturedFeeds, cleaned
-from nightledger.sources.tables import open_tables
-from nightledger.warehouse.store import Load, Warehouse
+from nightledger.sources.tables import Tables, open_tables
+from nightledger.warehouse.store import Load, Warehouse, empty_table
 
 
 def stage_changes(load: Load, dimension: Dimension, bank: BankSource, night: date) -> DataFrame:
@@ -23,10 +25,27 @@ def stage_changes(load: Load, dimension: Dimension, bank: BankSource, night: dat
     more the next. The overlap is harmless, and it catches changes that commit late.
     """
     watermark = load.watermark(dimension.feed)
-    staged = load.read(dimension.feed, partitions=[])
-    if night > watermark:
-        staged = load.append(dimension.feed, bank.extract(dimension, night, watermark).changed_rows)
-        load.advance(dimension.feed, night)
+    if night <= watermark:
+        return _listed(empty_table(load.spark, dimension.feed), dimension, watermark)
+    staged = load.append(dimension.feed, bank.extract(dimension, night, watermark).changed_rows)
+    load.advance(dimension.feed, night)
+    return _listed(staged, dimension, watermark)
+
+
+def stage_waiting_nights(warehouse: Warehouse, extracts: Tables) -> DataFrame:
+    """Stage and commit each night of the kept extracts in order, and list the rows staged."""
+    spark, bank = warehouse.spark, CapturedFeeds(extracts)
+    nights = {d: distinct_days(extracts[d.feed], "extract_dt") for d in BANK_DIMENSIONS}
+    staged = [_listed(empty_table(spark, CARDS.feed), CARDS, NEVER_LOADED)]
+    for night in sorted(set().union(*nights.values())):
+        load = warehouse.begin()
+        delivered = [dimension for dimension in BANK_DIMENSIONS if night in nights[dimension]]
+        staged += for_each(spark, delivered, partial(stage_changes, load, bank=bank, night=night))
+        load.commit()
+    return union_all(staged)
+
+
+def _listed(staged: DataFrame, dimension: Dimension, watermark: date) -> DataFrame:
     return cleaned(staged, dimension).select(
         F.lit(dimension.dataset).alias("dataset"),
         "row_id",
@@ -41,14 +60,9 @@ def incremental_extract(
     spark: SparkSession, data_dir: str, last_loaded: date = LAST_LOADED
 ) -> DataFrame:
     """Stage clients, accounts and cards night by night, and list what each night staged."""
-    tables = open_tables(spark, data_dir)
-    load = Warehouse(spark, scratch_folder(spark, "staging")).begin()
-
-    def stage_all_nights(dimension: Dimension) -> DataFrame:
-        load.advance(dimension.feed, last_loaded)
-        nights = distinct_days(tables[dimension.feed], "extract_dt") or [last_loaded]
-        return union_all(stage_changes(load, dimension, CapturedFeeds(tables), n) for n in nights)
-
-    staged = for_each(spark, BANK_DIMENSIONS, stage_all_nights)
-    load.commit()
-    return union_all(staged)
+    warehouse = Warehouse(spark, scratch_folder(spark, "staging"))
+    start = warehouse.begin()
+    for dimension in BANK_DIMENSIONS:
+        start.advance(dimension.feed, last_loaded)
+    start.commit()
+    return stage_waiting_nights(warehouse, open_tables(spark, data_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from nightledger.dimensions import CARDS, DIMENSIONS, TERMINALS, Dimension
 from nightledger.functions.payments import each_once, trans_day
 from nightledger.functions.times import TICK, interval
 from nightledger.functions.versions import VERSION_ORDER, is_open, version_end
-from nightledger.operators.periods import END, START, stacked
+from nightledger.operators.periods import END, START
 from nightledger.operators.rows import union_all
 from nightledger.operators.sequences import along_keys
 from nightledger.operators.timeline import PeriodLookup, Timeline
@@ -64,9 +66,10 @@ def inclusive_end_exposure(tables: Tables) -> DataFrame:
     def lookup(dimension: Dimension) -> PeriodLookup:
         key = _DIRECT_LINKS[dimension]
         history = tables[dimension.history].withColumn(key, F.col(dimension.key))
+        matches = _match_counts(history, key)
         counts = F.struct("wide", "narrow").alias(dimension.dataset)
-        periods = _match_counts(history, key).select(key, START, END, counts)
-        return PeriodLookup(Timeline.of_periods(periods, key), transactions, TRANSACTION_ORDER)
+        named = replace(matches, periods=matches.periods.select(key, START, END, counts))
+        return PeriodLookup(named, transactions, TRANSACTION_ORDER)
 
     rows = each_once(transactions, "trans_date", *_DIRECT_LINKS.values())
     datasets = [dimension.dataset for dimension in _DIRECT_LINKS]
@@ -84,7 +87,7 @@ def inclusive_end_exposure(tables: Tables) -> DataFrame:
     )
 
 
-def _match_counts(history: DataFrame, key: str) -> DataFrame:
+def _match_counts(history: DataFrame, key: str) -> Timeline:
     """Periods with the number of versions that match under each reading of their ends."""
 
     def reading(end: Column, wide: int) -> Column:
@@ -94,7 +97,7 @@ def _match_counts(history: DataFrame, key: str) -> DataFrame:
     readings = F.inline(F.array(reading(version_end(), wide=1), reading(inclusive_end, wide=0)))
     versions = history.where(F.col(key).isNotNull())
     periods = versions.select(key, F.col("effective_from").alias(START), readings)
-    return stacked(periods, [key], ["wide", "narrow"])
+    return Timeline.stacking(periods, key, ["wide", "narrow"])
 
 
 def history_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

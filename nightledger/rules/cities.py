@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.payments import each_once
 from nightledger.functions.times import TICK, ticks
-from nightledger.operators.sequences import KeyOrder, along_keys
+from nightledger.operators.sequences import KeyOrder, along_instants
 from nightledger.rules.alerts import as_alerts
 from nightledger.rules.enrichment import SUSPECT, Enrichment
 from nightledger.schemas import DIFFERENT_CITIES
@@ -39,7 +39,7 @@ def with_gap_to_other_city(
     """Add ``gap``, the microseconds to the card's next use in another city, if there is one.
 
     With ``look_back`` it is the time since the last such use. Simultaneous uses count in both
-    directions. Each transaction must occur once.
+    directions.
     """
     moment = ticks("trans_date") if look_back else -ticks("trans_date")
 
@@ -48,14 +48,15 @@ def with_gap_to_other_city(
             moved = F.lag("city").over(window) != F.col("city")
             return {"_elsewhere": F.when(moved, F.lag("_moment").over(window))}
 
-        changes = order.neighbours(rows, left_a_city_at, back=1, ties=["trans_id"])
+        changes = order.neighbours(rows, left_a_city_at, back=1, ties=["city"])
         return order.running(changes, {"_elsewhere": F.max})
 
-    tracked = along_keys(
+    tracked = along_instants(
         placed(uses).withColumn("_moment", moment),
         "card_num",
-        ["_moment"],
+        "_moment",
         track,
+        by=["city"],
         like=None if like is None else like.withColumn("_moment", moment),
     )
     gap = F.col("_moment") - F.col("_elsewhere")

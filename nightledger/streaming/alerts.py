@@ -6,14 +6,13 @@ however late or often a transaction arrives.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.functions.payments import each_once, rejected
-from nightledger.functions.times import DAY, day_of, keyed_slot, slot_of, slot_start
+from nightledger.functions.payments import each_once, rejected, trans_day
+from nightledger.functions.times import DAY, interval, slot_of, slot_start
 from nightledger.operators.rows import distinct_days
 from nightledger.operators.skew import salted_join
 from nightledger.rules.cities import CITY_WINDOW, card_uses, flag_cities
@@ -44,14 +43,14 @@ def city_alerts_job(tables: Tables) -> StreamJob:
 
     def raise_alerts(load: Load, batch: DataFrame) -> None:
         days = _days(batch)
-        around = _with_adjacent(days)
+        nearby_days = _with_adjacent(days)
         uses = card_uses(Enrichment(tables, ["city"], batch))
         arrived = load.append_unseen("card_uses", uses, ["trans_id"], days)
-        hours = _Slots(arrived, "card_num", CITY_WINDOW)
-        nearby = hours.filter(load.read("card_uses", around), "trans_date", (-1, 0, 1))
+        arrivals = _Arrivals(arrived, "card_num", CITY_WINDOW)
+        nearby = arrivals.around(load.read("card_uses", nearby_days))
         flagged = flag_cities(materialize(nearby, "nearby-uses"))
         alerts = flagged.withColumnRenamed("trans_date", "event_dt")
-        load.append_unseen("city_alerts", alerts, ["trans_id"], around)
+        load.append_unseen("city_alerts", alerts, ["trans_id"], nearby_days)
 
     return StreamJob("city-alerts", raise_alerts)
 
@@ -59,23 +58,23 @@ def city_alerts_job(tables: Tables) -> StreamJob:
 def enumeration_alerts_job(tables: Tables) -> StreamJob:
     """Keep ``enumeration_alerts`` current; a late attempt may complete a chain or break one.
 
-    An attempt can only affect successes in its own slot and the next. Their alerts are taken
-    out and worked out anew, which needs the slot before as well.
+    An attempt can only affect successes in the 20 minutes after it. Their alerts are taken out
+    and worked out anew, which needs the 20 minutes before it as well.
     """
 
     def revise_alerts(load: Load, batch: DataFrame) -> None:
         days = _days(batch)
-        around = _with_adjacent(days)
+        nearby_days = _with_adjacent(days)
         attempts = client_attempts(Enrichment(tables, ["client_id"], batch))
         arrived = load.append_unseen("client_attempts", attempts, ["trans_id"], days)
-        slots = _Slots(arrived, "client_id", ENUMERATION_WINDOW)
-        nearby = slots.filter(load.read("client_attempts", around), "trans_date", (-1, 0, 1))
+        arrivals = _Arrivals(arrived, "client_id", ENUMERATION_WINDOW)
+        nearby = arrivals.around(load.read("client_attempts", nearby_days))
         flagged = flag_enumeration(materialize(nearby, "nearby-attempts"))
-        stored = load.read("enumeration_alerts", around)
+        stored = load.read("enumeration_alerts", nearby_days)
         found = flagged.withColumnRenamed("trans_date", "event_dt").select(stored.columns)
-        revised = slots.filter(materialize(found, "chains"), "event_dt", (0, 1))
-        unaffected = slots.filter(stored, "event_dt", (0, 1), keep=False)
-        load.replace("enumeration_alerts", unaffected.unionByName(revised), around)
+        revised = arrivals.affected(materialize(found, "chains"))
+        unaffected = arrivals.unaffected(stored)
+        load.replace("enumeration_alerts", unaffected.unionByName(revised), nearby_days)
 
     return StreamJob("enumeration-alerts", revise_alerts)
 
@@ -102,27 +101,36 @@ def terminal_windows_job() -> StreamJob:
     return StreamJob("terminal-windows", count)
 
 
-class _Slots:
-    """The slots of time in which each key has newly arrived transactions."""
+class _Arrivals:
+    """For each key and day, the stretch of time in which new transactions were made."""
 
-    def __init__(self, arrived: DataFrame, key: str, width: timedelta):
-        self._arrived = arrived
+    def __init__(self, arrived: DataFrame, key: str, reach: timedelta):
         self._key = key
-        self._width = width
+        self._reach = interval(reach)
+        self._stretches = arrived.groupBy(key, trans_day()).agg(
+            F.min("trans_date").alias("first_new"), F.max("trans_date").alias("last_new")
+        )
+
+    def around(self, transactions: DataFrame) -> DataFrame:
+        """The transactions within reach of a stretch, before or after it."""
+        return self._join(transactions, "trans_date", F.col("first_new") - self._reach, "left_semi")
+
+    def affected(self, alerts: DataFrame) -> DataFrame:
+        """The alerts within a stretch or within reach after it."""
+        return self._join(alerts, "event_dt", F.col("first_new"), "left_semi")
 
-    def filter(
-        self, rows: DataFrame, at: str, shifts: Sequence[int], keep: bool = True
-    ) -> DataFrame:
-        """Keep, or drop, the rows that lie one of ``shifts`` slots after such a slot."""
-        shifted = (keyed_slot(self._key, "trans_date", self._width, shift) for shift in shifts)
-        touched = self._arrived.select(F.explode(F.array(*shifted)).alias("slot")).distinct()
-        slotted = rows.withColumn("slot", keyed_slot(self._key, at, self._width))
-        how = "left_semi" if keep else "left_anti"
-        return salted_join(slotted, touched, "slot", how, spread_by=["trans_id"]).drop("slot")
+    def unaffected(self, alerts: DataFrame) -> DataFrame:
+        return self._join(alerts, "event_dt", F.col("first_new"), "left_anti")
+
+    def _join(self, rows: DataFrame, at: str, since: Column, how: str) -> DataFrame:
+        near = F.col(at).between(since, F.col("last_new") + self._reach)
+        return salted_join(
+            rows, self._stretches, self._key, how, spread_by=["trans_id"], where=near
+        )
 
 
 def _days(transactions: DataFrame) -> list[date]:
-    return distinct_days(transactions, day_of("trans_date"))
+    return distinct_days(transactions, trans_day())
 
 
 def _with_adjacent(days: list[date]) -> set[date]:

@@ -1,9 +1,9 @@
 """Parquet tables that change together or not at all.
 
 A load never touches existing files. It writes new folders, and then commits by adding one
-file to ``run_state/``: a small table, in JSON lines, that holds each table's watermark and
-names the folders that make it up. Readers use the newest such file, so a load that stops
-halfway leaves nothing that anyone sees.
+file to ``run_state/``: a small table, in JSON lines, that holds each table's columns and
+watermark and names the folders that make it up. Readers use the newest such file, so a load
+that stops halfway leaves nothing that anyone sees.
 """
 
 from __future__ import annotations
@@ -115,7 +115,7 @@ class Snapshot:
         own = [f"{self.warehouse.root}/{s.path}" for s in segments if s.partition is not None]
         reader = self.spark.read.schema(SCHEMAS[table])
         scans = [reader.parquet(*paths) for paths in (*adopted, own) if paths]
-        return union_all(scans or [reader.parquet()]).select(*column_types(table))
+        return union_all(scans or [empty_table(self.spark, table)]).select(*column_types(table))
 
 
 class Load(Snapshot):
@@ -187,6 +187,11 @@ class Load(Snapshot):
         ]
 
 
+def empty_table(spark: SparkSession, table: str) -> DataFrame:
+    """A declared table without rows."""
+    return spark.read.schema(SCHEMAS[table]).parquet()
+
+
 def _numbered(commit: int) -> str:
     return f"{commit:09d}"
 
@@ -247,7 +252,10 @@ class Warehouse:
 
     def record(self, number: int, tables: dict[str, TableState]) -> Snapshot:
         """Store a run state under the next number. The rename is the point of commit."""
-        rows = [{"table": name, **asdict(state)} for name, state in sorted(tables.items())]
+        rows = [
+            {"table": name, "columns": SCHEMAS[name], **asdict(state)}
+            for name, state in sorted(tables.items())
+        ]
         draft = self._run_state / f"_draft-{uuid.uuid4().hex}"
         draft.write_text("".join(json.dumps(row, default=str) + "\n" for row in rows))
         try:
