@@ -20,7 +20,13 @@ from nightledger.operators.periods import END, START
 from nightledger.operators.rows import union_all
 from nightledger.operators.sequences import KeyOrder, along_instants, along_keys
 from nightledger.operators.skew import HotKeys, salted_join, thinned
-from nightledger.operators.timeline import LookupChain, PeriodLookup, Timeline, overlap_join
+from nightledger.operators.timeline import (
+    LookupChain,
+    PeriodLookup,
+    Timeline,
+    combined,
+    overlap_join,
+)
 from nightledger.rules.cities import CITY_WINDOW
 from nightledger.rules.enrichment import TRANSACTION_ORDER
 from nightledger.rules.enumeration import DECLINES, ENUMERATION_WINDOW, ends_falling_declines
@@ -52,7 +58,7 @@ def legacy_passport_alerts(tables: Tables) -> DataFrame:
         passed_on = overlap_join(versions, yields, "inner")
         yields = Timeline.stacking(passed_on, dimension.key, list(kinds))
     rows = thinned(successes, "trans_id")
-    lookup = PeriodLookup(yields, rows, TRANSACTION_ORDER)
+    lookup = PeriodLookup(yields.stored(), rows, TRANSACTION_ORDER)
     by_type = F.map_from_arrays(F.lit(list(kinds.values())), F.array(*kinds))
     return (
         lookup.attach(rows, list(kinds), "inner")
@@ -103,7 +109,7 @@ def legacy_city_alerts(tables: Tables) -> DataFrame:
     span = Span.covering(timely, "trans_date")
     places = _counted(terminals.dropna(subset=["city"]), span, "versions", "terminal", "city")
     rows = thinned(timely, "trans_id")
-    lookup = PeriodLookup(places, rows, TRANSACTION_ORDER)
+    lookup = PeriodLookup(places.stored(), rows, TRANSACTION_ORDER)
     earliest_night = F.greatest("file_dt", day_of(F.col("trans_date") - interval(CITY_WINDOW)))
     seen = lookup.attach(rows, ["city", "versions"], "inner").select(
         "trans_id",
@@ -146,16 +152,16 @@ def legacy_enumeration_alerts(tables: Tables) -> DataFrame:
     transactions = tables["card_transactions"]
     span = Span.covering(transactions, "trans_date")
     clients = tables["client_hist"].withColumn("client", F.col("client_id"))
-    cards, accounts, holders, *hot_keys = together(
+    cards, accounts, holders, *hot_links = together(
         transactions.sparkSession,
         lambda: _all_matches(tables["card_hist"], span, "cards", "card_num", "account_num"),
         lambda: _all_matches(tables["account_hist"], span, "accounts", "account_num", "client"),
         lambda: _all_matches(clients, span, "clients", "client", "client_id"),
-        lambda: HotKeys.find(transactions, "card_num"),
         lambda: HotKeys.find(tables["card_hist"], "account_num"),
         lambda: HotKeys.find(tables["account_hist"], "client"),
     )
-    owners = LookupChain([cards, accounts, holders], hot_keys, transactions, TRANSACTION_ORDER)
+    steps = combined([cards, accounts, holders], hot_links)
+    owners = LookupChain(steps, transactions, TRANSACTION_ORDER)
     counts = ["cards", "accounts", "clients"]
     rows = (
         owners.attach(thinned(transactions, "trans_id"), ["client_id", *counts])

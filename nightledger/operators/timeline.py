@@ -59,6 +59,10 @@ class Timeline:
     def values(self) -> list[str]:
         return [name for name in self.periods.columns if name not in (self.key, START, END)]
 
+    def stored(self) -> Timeline:
+        """This timeline, written out. Spark then broadcasts it only if its real size allows."""
+        return replace(self, periods=materialize(self.periods, "periods"))
+
     def followed_by(self, other: Timeline, hot: HotKeys) -> Timeline:
         """Add the values of a timeline whose key is one of this timeline's values.
 
@@ -85,16 +89,14 @@ class Timeline:
 
         if not self.crowded:
             return Timeline(merge(self.periods, KeyOrder(self.key, [START])), self.key, False)
-        stored = materialize(self.periods, "periods")
-        return Timeline(along_keys(stored, self.key, [START], merge), self.key, True)
+        return Timeline(along_keys(self.stored().periods, self.key, [START], merge), self.key, True)
 
 
 class PeriodLookup:
-    """A timeline prepared for being joined to events by key and time.
+    """A stored timeline, prepared for being joined to a set of events by key and time.
 
-    The periods are stored, so Spark broadcasts them only if their real size allows it.
-    Otherwise the join shuffles, with the events of hot keys salted. If the timeline is crowded,
-    busy keys are cut along time instead, so that an event meets only the periods near it.
+    The events of hot keys are salted. If the timeline is crowded, busy keys are cut along time
+    instead, so that an event meets only the periods near it.
     """
 
     def __init__(
@@ -106,7 +108,7 @@ class PeriodLookup:
     ):
         """``order`` names the events' time and their text id; ``hot`` holds their hot keys."""
         self.key, self.values = timeline.key, timeline.values
-        self._periods = materialize(timeline.periods, "periods")
+        self._periods = timeline.periods
         self._order = order
         self._hot = HotKeys.find(events, self.key) if hot is None else hot
         self._slices = None
@@ -132,37 +134,42 @@ class PeriodLookup:
         return joined.drop(START, END)
 
 
-class LookupChain:
-    """Follows events through timelines, each of which holds the key of the next.
+def combined(
+    timelines: Sequence[Timeline], hot_links: Sequence[HotKeys], of_interest: Column | None = None
+) -> list[Timeline]:
+    """Combine and store timelines, each of which holds the key of the next.
+
+    Normally one timeline results, so events are joined only once. A crowded timeline would
+    multiply the periods that refer to it, and stays a step of its own.
 
-    The timelines are combined first, so the events are joined only once. A crowded timeline
-    would multiply the periods that refer to it, and is looked up in a step of its own.
+    ``hot_links`` holds the keys that each timeline but the last refers to very often. With
+    ``of_interest``, periods that don't meet this condition may be left out.
     """
+    steps = [timelines[-1]]
+    for timeline, hot in reversed(list(zip(timelines, hot_links))):
+        if steps[0].crowded:
+            steps.insert(0, timeline)
+        else:
+            steps[0] = timeline.followed_by(steps[0], hot)
+    if of_interest is not None and len(steps) == 1:
+        steps[0] = replace(steps[0], periods=steps[0].periods.where(of_interest))
+    return [step.stored() for step in steps]
+
+
+class LookupChain:
+    """Follows a set of events through the steps that :func:`combined` returns."""
 
     def __init__(
         self,
-        timelines: Sequence[Timeline],
-        hot_keys: Sequence[HotKeys],
+        steps: Sequence[Timeline],
         events: DataFrame,
         order: Sequence[str],
-        of_interest: Column | None = None,
+        hot: HotKeys | None = None,
     ):
-        """``hot_keys`` holds each timeline's keys that are referred to very often.
-
-        With ``of_interest``, periods that don't meet this condition may be left out.
-        """
-        steps = [timelines[-1]]
-        for timeline, hot in reversed(list(zip(timelines, hot_keys[1:]))):
-            if steps[0].crowded:
-                steps.insert(0, timeline)
-            else:
-                steps[0] = timeline.followed_by(steps[0], hot)
-        first, *later = steps
-        if of_interest is not None and not later:
-            first = replace(first, periods=first.periods.where(of_interest))
-        self._lookups = [PeriodLookup(first, events, order, hot_keys[0])]
-        reached = events.select(first.key, *order).distinct()
-        for step in later:
+        self.steps = steps
+        self._lookups = [PeriodLookup(steps[0], events, order, hot)]
+        reached = events.select(steps[0].key, *order).distinct()
+        for step in steps[1:]:
             reached = self._lookups[-1].attach(reached, [step.key]).select(step.key, *order)
             reached = materialize(reached, "reached-keys")
             self._lookups.append(PeriodLookup(step, reached, order))
@@ -181,7 +188,7 @@ def overlap_join(
     """Join periods to the timeline they refer to, keeping the time that each pair shares."""
     key, columns = linked.key, periods.columns
     hot = HotKeys.find(periods, key) if hot is None else hot
-    theirs = materialize(linked.periods, "periods") if linked.crowded else linked.periods
+    theirs = linked.stored().periods if linked.crowded else linked.periods
     overlap = (F.col("_start") < F.col(END)) & (F.col(START) < F.col("_end"))
     slices = _slice_busy_keys(theirs, key, [START]) if linked.crowded else None
     if slices:

@@ -69,7 +69,7 @@ def inclusive_end_exposure(tables: Tables) -> DataFrame:
         matches = _match_counts(history, key)
         counts = F.struct("wide", "narrow").alias(dimension.dataset)
         named = replace(matches, periods=matches.periods.select(key, START, END, counts))
-        return PeriodLookup(named, transactions, TRANSACTION_ORDER)
+        return PeriodLookup(named.stored(), transactions, TRANSACTION_ORDER)
 
     rows = each_once(transactions, "trans_date", *_DIRECT_LINKS.values())
     datasets = [dimension.dataset for dimension in _DIRECT_LINKS]

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 from operator import or_
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.payments import succeeded
-from nightledger.functions.times import Span, day_of, midnight
+from nightledger.functions.times import Span, calendar_day, day_of, midnight
 from nightledger.rules.alerts import as_alerts
 from nightledger.rules.enrichment import SUSPECT, Enrichment
 from nightledger.schemas import BLACKLISTED_CLIENT, EXPIRED_PASSPORT, INEFFECTIVE_AGREEMENT
@@ -59,19 +60,22 @@ def flag_documents(rows: DataFrame, rules: Sequence[DocumentRule] = DOCUMENT_RUL
     )
 
 
+def due_by(day: date, rules: Sequence[DocumentRule] = DOCUMENT_RULES) -> Column:
+    """Whether an owner has a deadline on or before a day; no other can break a rule by then.
+
+    The condition mentions no transaction, so it shrinks the lookup before the join.
+    """
+    return reduce(or_, (F.col(rule.deadline) <= calendar_day(day) for rule in rules))
+
+
 def document_alerts(
-    tables: Tables,
-    rules: Sequence[DocumentRule],
-    *details: Column | str,
-    transactions: DataFrame | None = None,
+    tables: Tables, rules: Sequence[DocumentRule], *details: Column | str
 ) -> DataFrame:
-    """The alerts of some document rules, each once."""
+    """The alerts of some document rules over all stored transactions, each once."""
     columns = (*(rule.deadline for rule in rules), *SUSPECT)
-    transactions = tables["card_transactions"] if transactions is None else transactions
-    span = Span.covering(transactions, "trans_date")
-    # Only the few owners with a deadline before the last transaction can break a rule.
-    due = reduce(or_, (midnight(rule.deadline) < span.end for rule in rules))
-    candidates = Enrichment(tables, columns, transactions, span, due).attach_to_all(*columns)
+    span = Span.covering(tables["card_transactions"], "trans_date")
+    due = due_by(span.last.date(), rules)
+    candidates = Enrichment(tables, columns, span=span, of_interest=due).attach_to_all(*columns)
     return as_alerts(flag_documents(candidates, rules), *details).distinct()
 
 

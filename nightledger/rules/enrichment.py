@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from copy import copy
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.payments import each_once
 from nightledger.functions.text import full_name
-from nightledger.functions.times import Span
+from nightledger.functions.times import ALL_TIME, Span
 from nightledger.functions.versions import deleted_since
 from nightledger.operators.periods import START
 from nightledger.operators.skew import NO_HOT_KEYS, HotKeys, salted_join, thinned
-from nightledger.operators.timeline import LookupChain, Timeline
+from nightledger.operators.timeline import LookupChain, Timeline, combined
 from nightledger.rules.screening import listed_clients
 from nightledger.runtime import together
 from nightledger.sources.tables import Tables, open_tables
+from nightledger.warehouse.store import empty_table
 
 # How an alert identifies the suspect.
 SUSPECT = ("passport", "fio", "phone")
@@ -94,7 +97,6 @@ class Enrichment:
 
         Other owners may then be left out, which makes the lookup far smaller.
         """
-        self._of_interest = of_interest
         self.transactions = tables["card_transactions"] if transactions is None else transactions
         self.span = span or Span.covering(self.transactions, "trans_date")
         self._tables = tables
@@ -102,17 +104,33 @@ class Enrichment:
         terminal_links = _terminal_links()
         of_terminal = {name for name in columns if name in terminal_links[0].supplies}
         of_owner = set(columns) - of_terminal
-        routes = [(terminal_links, of_terminal), (_owner_links(), of_owner)]
-        routes = [(links, wanted) for links, wanted in routes if wanted]
-        chains = together(self._spark, *(partial(self._chain, *route) for route in routes))
-        self._chains = [(chain, wanted) for chain, (_, wanted) in zip(chains, routes)]
+        builds = []
+        if of_terminal:
+            builds.append(partial(self._chain, terminal_links, of_terminal))
+        if of_owner:
+            builds.append(partial(self._chain, _owner_links(), of_owner, of_interest))
+        self._chains: list[LookupChain] = together(self._spark, *builds)
+
+    @classmethod
+    def for_all_time(cls, tables: Tables, columns: Collection[str]) -> Enrichment:
+        """Lookups for transactions that are yet to come; see :meth:`applied_to`."""
+        none_yet = empty_table(tables["card_hist"].sparkSession, "card_transactions")
+        return cls(tables, columns, none_yet, ALL_TIME)
+
+    def applied_to(self, transactions: DataFrame) -> Enrichment:
+        """The same lookups for other transactions of the span. No history is read again."""
+        other = copy(self)
+        other.transactions = transactions
+        other._chains = [
+            LookupChain(chain.steps, transactions, TRANSACTION_ORDER) for chain in self._chains
+        ]
+        return other
 
     def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add prepared columns to rows that carry a transaction's id, time and key."""
-        for chain, prepared in self._chains:
-            wanted = [name for name in columns if name in prepared]
-            if wanted:
-                rows = chain.attach(rows, wanted)
+        for chain in self._chains:
+            if any(name in step.values for step in chain.steps for name in columns):
+                rows = chain.attach(rows, columns)
         return rows
 
     def attach_to_all(self, *columns: str) -> DataFrame:
@@ -122,7 +140,9 @@ class Enrichment:
         """
         return self.attach(thinned(self.transactions, "trans_id"), *columns)
 
-    def _chain(self, links: list[_Link], wanted: set[str]) -> LookupChain:
+    def _chain(
+        self, links: list[_Link], wanted: set[str], of_interest: Column | None = None
+    ) -> LookupChain:
         screened = "listed_since" in wanted
         needed = wanted | {"client_id"} if screened else set(wanted)
         unknown = needed.difference({"listed_since"}, *(link.supplies for link in links))
@@ -131,16 +151,14 @@ class Enrichment:
         while not needed.intersection(links[-1].supplies):
             links = links[:-1]
         needed.update(link.reached_by for link in links[1:])
-        found = together(
+        hot, *found = together(
             self._spark,
-            *(partial(self._timeline, link, needed) for link in links),
             partial(HotKeys.find, self.transactions, links[0].reached_by),
-            *(partial(self._hot_references, *pair) for pair in zip(links, links[1:])),
-        )
-        timelines, hot_keys = found[: len(links)], found[len(links) :]
-        return LookupChain(
-            timelines, hot_keys, self.transactions, TRANSACTION_ORDER, self._of_interest
+            *(partial(self._timeline, link, needed) for link in links),
+            *(partial(self._hot_references, *pair) for pair in pairwise(links)),
         )
+        steps = combined(found[: len(links)], found[len(links) :], of_interest)
+        return LookupChain(steps, self.transactions, TRANSACTION_ORDER, hot)
 
     def _timeline(self, link: _Link, needed: set[str]) -> Timeline:
         history = self._tables[link.table].withColumn(link.reached_by, F.col(link.key))

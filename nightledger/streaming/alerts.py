@@ -1,7 +1,8 @@
 """The red flags on a stream of transactions.
 
 Each job ends with the same rows as its batch rule, however the stream is cut into batches and
-however late or often a transaction arrives.
+however late or often a transaction arrives. The histories are resolved once, when a job is
+created, so create it anew after they have been loaded.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ from nightledger.functions.payments import each_once, rejected, trans_day
 from nightledger.functions.times import DAY, interval, slot_of, slot_start
 from nightledger.operators.rows import distinct_days
 from nightledger.operators.skew import salted_join
+from nightledger.rules.alerts import as_alerts
 from nightledger.rules.cities import CITY_WINDOW, card_uses, flag_cities
-from nightledger.rules.documents import DOCUMENT_RULES, document_alerts
-from nightledger.rules.enrichment import Enrichment
+from nightledger.rules.documents import DEADLINES, due_by, flag_documents
+from nightledger.rules.enrichment import SUSPECT, Enrichment
 from nightledger.rules.enumeration import ENUMERATION_WINDOW, client_attempts, flag_enumeration
 from nightledger.runtime import materialize
 from nightledger.sources.tables import Tables, open_tables
@@ -30,21 +32,26 @@ BURST_REJECTS = 3
 
 def document_alerts_job(tables: Tables) -> StreamJob:
     """Append black-list, passport and agreement alerts to ``document_alerts``."""
+    columns = (*DEADLINES, *SUSPECT)
+    owners = Enrichment.for_all_time(tables, columns)
 
     def raise_alerts(load: Load, batch: DataFrame) -> None:
-        alerts = document_alerts(tables, DOCUMENT_RULES, transactions=batch)
-        load.append_unseen("document_alerts", alerts, ["trans_id", "event_type"], _days(batch))
+        if days := _days(batch):
+            candidates = owners.applied_to(batch).attach_to_all(*columns).where(due_by(days[-1]))
+            alerts = as_alerts(flag_documents(candidates)).distinct()
+            load.append_unseen("document_alerts", alerts, ["trans_id", "event_type"], days)
 
     return StreamJob("document-alerts", raise_alerts)
 
 
 def city_alerts_job(tables: Tables) -> StreamJob:
     """Append two-city alerts to ``city_alerts``; either half of a pair may come first."""
+    places = Enrichment.for_all_time(tables, ["city"])
 
     def raise_alerts(load: Load, batch: DataFrame) -> None:
         days = _days(batch)
         nearby_days = _with_adjacent(days)
-        uses = card_uses(Enrichment(tables, ["city"], batch))
+        uses = card_uses(places.applied_to(batch))
         arrived = load.append_unseen("card_uses", uses, ["trans_id"], days)
         arrivals = _Arrivals(arrived, "card_num", CITY_WINDOW)
         nearby = arrivals.around(load.read("card_uses", nearby_days))
@@ -61,11 +68,12 @@ def enumeration_alerts_job(tables: Tables) -> StreamJob:
     An attempt can only affect successes in the 20 minutes after it. Their alerts are taken out
     and worked out anew, which needs the 20 minutes before it as well.
     """
+    owners = Enrichment.for_all_time(tables, ["client_id"])
 
     def revise_alerts(load: Load, batch: DataFrame) -> None:
         days = _days(batch)
         nearby_days = _with_adjacent(days)
-        attempts = client_attempts(Enrichment(tables, ["client_id"], batch))
+        attempts = client_attempts(owners.applied_to(batch))
         arrived = load.append_unseen("client_attempts", attempts, ["trans_id"], days)
         arrivals = _Arrivals(arrived, "client_id", ENUMERATION_WINDOW)
         nearby = arrivals.around(load.read("client_attempts", nearby_days))

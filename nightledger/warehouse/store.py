@@ -175,10 +175,10 @@ class Load(Snapshot):
         self.tables[table] = replace(self._state(table), segments=tuple(segments))
 
     def _write(self, table: str, rows: DataFrame) -> list[Segment]:
-        declared = [F.col(name).cast(kind) for name, kind in column_types(table).items()]
+        declared = [f"CAST({name} AS {kind})" for name, kind in column_types(table).items()]
         folder = f"{table}/{_numbered(self.number + 1)}-{uuid.uuid4().hex[:12]}"
         target = self.warehouse.root / folder
-        partitioned = _with_partition(table, rows.select(*declared))
+        partitioned = _with_partition(table, rows.selectExpr(*declared))
         partitioned.write.partitionBy(_PARTITION).parquet(str(target))
         return [
             Segment(f"{folder}/{name}", name.removeprefix(f"{_PARTITION}="))
@@ -189,7 +189,8 @@ class Load(Snapshot):
 
 def empty_table(spark: SparkSession, table: str) -> DataFrame:
     """A declared table without rows."""
-    return spark.read.schema(SCHEMAS[table]).parquet()
+    nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in column_types(table).items())
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 def _numbered(commit: int) -> str:

@@ -1,8 +1,13 @@
 """Reading, capturing and archiving daily files. All damaged content is made up for the tests."""
 
-from datetime import date
+import html
+import io
+import re
+import zipfile
+from datetime import date, timedelta
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from nightledger.sources import drop_folder
@@ -111,6 +116,54 @@ def test_unreadable_workbooks_say_what_is_wrong(spark, workbook_dir):
     assert found == [(3, "unreadable"), (4, "unreadable"), (7, "no_sheet"), (8, "unreadable")]
 
 
+def sheet_rows_by_pattern(content: bytes, sheet: str) -> list[tuple[int, dict[str, str]]]:
+    """A second, naive reader, good only for the plain workbooks of the sample tables."""
+    if not zipfile.is_zipfile(io.BytesIO(content)):
+        return []
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        parts = {name: book.read(name).decode() for name in book.namelist()}
+    number = re.search(rf'<sheet name="{sheet}" sheetId="(\d+)"', parts["xl/workbook.xml"])
+    shared = re.findall(r"<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""), re.S)
+
+    def text(attributes: str, body: str) -> str:
+        value = html.unescape(re.sub("<.*?>", "", body))
+        if 't="' not in attributes:
+            return str(date(1899, 12, 30) + timedelta(int(float(value))))
+        return text('t="text"', shared[int(value)]) if 't="s"' in attributes else value
+
+    xml = parts[f"xl/worksheets/sheet{number[1]}.xml"] if number else ""
+    cell = re.compile(r'<c r="([A-Z]+)\d+"(.*?)>(.*?)</c>', re.S)
+    return [
+        (int(row), {column: text(*rest) for column, *rest in cell.findall(cells)})
+        for row, cells in re.findall(r'<row r="(\d+)">(.*?)</row>', xml, re.S)
+        if row != "1"
+    ]
+
+
+@pytest.mark.parametrize(
+    ("query", "sheet", "columns"),
+    [(terminal_workbook_read, "terminals", "ABCD"), (blacklist_workbook_read, "blacklist", "AB")],
+)
+def test_sample_workbooks_read_the_same_with_a_naive_reader(
+    spark, sample_dir, query, sheet, columns
+):
+    def clean(column: str, text: str) -> str | None:
+        if sheet == "terminals":
+            return text.strip(" ") or None
+        if column == "A":
+            return text if re.fullmatch(r"\d{4}-\d\d-\d\d", text) else None
+        return text.replace(" ", "") or None
+
+    expected = [
+        (file["row_id"], number, *values)
+        for file in pq.read_table(f"{sample_dir}/workbook_files.parquet").to_pylist()
+        if re.fullmatch(rf"{sheet}_\d{{8}}\.xlsx", file["file_name"])
+        for number, cells in sheet_rows_by_pattern(file["file_bytes"], sheet)
+        if any(values := [clean(column, cells.get(column, "")) for column in columns])
+    ]
+    assert expected and rows_of(query(spark, sample_dir).drop("file_dt")) == sorted(expected)
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path):
     text = "".join(f"line {number}\r\n" for number in range(1, 501))
     root = drop_files(tmp_path, {"a+b 100%/transactions_01032024.txt": text.encode()})
