@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from nightledger.plans.facts import compact_transactions
 from nightledger.plans.nightly import NightlyJob, dataset_summary
-from nightledger.plans.setup import create_warehouse, take_over
+from nightledger.plans.setup import DATASETS, create_warehouse, take_over
 from nightledger.rules.report import rebuild_report
 from nightledger.runtime import session_builder
 from nightledger.sources.database import BankDatabase, Database
@@ -82,6 +82,7 @@ def publish(warehouse: Warehouse, args: Arguments) -> None:
     if args.create_tables:
         publisher.create_tables()
     publisher.publish(warehouse.committed())
+    publisher.status(DATASETS).show(truncate=False)
 
 
 def status(warehouse: Warehouse, args: Arguments) -> None:

@@ -79,7 +79,7 @@ class HotKeys:
 
     @property
     def largest(self) -> float:
-        return max(self.estimated_rows.values())
+        return max(self.estimated_rows.values(), default=0)
 
     def pieces_for(self, row_count: float) -> int:
         return min(MAX_PIECES, math.ceil(_PIECES_PER_HOT_KEY * row_count / self.threshold))
@@ -127,11 +127,18 @@ def salted_join(
     are known or can be found in a table that is cheaper to read than ``rows``.
     """
     hot = HotKeys.find(rows, key) if hot is None else hot
-    if hot:
-        salts = F.when(hot.contains(key), hot.pieces_for(hot.largest)).otherwise(1)
-        rows = rows.withColumn(PIECE, F.pmod(F.hash(*spread_by), salts))
-        lookup = lookup.withColumn(PIECE, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_pieces(rows, lookup, [key, PIECE] if hot else [key], how, where)
+    if not hot and how != "left":
+        return join_pieces(rows, lookup, [key], how, where)
+    # A left join must keep rows without a key. They match nothing, so they can go anywhere.
+    salts = (
+        F.when(F.col(key).isNull(), MAX_PIECES)
+        .when(hot.contains(key), hot.pieces_for(hot.largest))
+        .otherwise(1)
+    )
+    salted = rows.withColumn(PIECE, F.pmod(F.hash(*spread_by), salts))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    copied = lookup.where(F.col(key).isNotNull()).withColumn(PIECE, every_salt)
+    return join_pieces(salted, copied, [key, PIECE], how, where)
 
 
 def join_pieces(

@@ -78,7 +78,7 @@ class Enrichment:
     """Lookups prepared for one set of transactions, to be used on any of its rows.
 
     Only the histories that the wanted columns need are read, and only their versions within
-    the transactions' span. However many columns are attached, the rows go through at most one
+    the transactions' span. However many columns are attached, the rows normally need one
     join for the owner and one for the terminal, and none is lost or multiplied.
 
     Besides the histories' columns there is ``listed_since``, the day from which the client

@@ -14,6 +14,7 @@ from nightledger.dimensions import TERMINALS, Dimension
 from nightledger.functions.text import unpadded, unspaced
 from nightledger.functions.times import instant, midnight
 from nightledger.functions.versions import change_time, changed_after
+from nightledger.operators.rows import union_all
 from nightledger.schemas import column_types
 from nightledger.sources.file_names import TRANSACTION_FILES
 
@@ -31,6 +32,21 @@ class Extract:
     changed_rows: DataFrame
     keys: DataFrame
 
+    def per_key(self, dimension: Dimension) -> DataFrame:
+        """For each key, how often the source lists it, its changed rows and its latest change."""
+        listed = cleaned_keys(self.keys, dimension).withColumn("listed", F.lit(True))
+        changed = cleaned(self.changed_rows, dimension).dropna(subset=[dimension.key])
+        dataset = F.lit(dimension.dataset).alias("dataset")
+        return (
+            union_all([listed, changed])
+            .groupBy(dataset, F.col(dimension.key).alias("entity_key"))
+            .agg(
+                F.count("listed").alias("source_rows"),
+                F.count("change_dt").alias("changed_rows"),
+                F.max("change_dt").alias("change_dt"),
+            )
+        )
+
 
 @dataclass(frozen=True, eq=False)
 class Delivery:

@@ -15,6 +15,7 @@ from nightledger.rules.documents import rule_expired_passport
 from nightledger.rules.enrichment import enrich_transactions
 from nightledger.sources.feeds import CapturedFeeds
 from nightledger.sources.tables import TableFolder
+from nightledger.warehouse.store import Warehouse
 from tests.support import payment, small_bank, write_tables
 
 
@@ -56,6 +57,14 @@ def test_no_task_gets_a_hot_card_whole(cluster, corporate_dir, query):
     assert result.toPandas().task.value_counts().max() < 500
 
 
+def test_a_large_day_is_written_by_many_tasks(spark, corporate_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    one_day = TableFolder(session, corporate_dir)["card_transactions"].repartition(8, "trans_id")
+    stored = Warehouse(session, str(tmp_path)).begin().append("card_transactions", one_day)
+    assert len(stored.inputFiles()) > 4
+
+
 def test_a_document_rule_pushes_its_filter_and_reads_four_columns(spark, sample_dir, plan_of):
     plan = plan_of(rule_expired_passport(spark, sample_dir))
     (scan,) = [line for line in plan.splitlines() if "card_transactions" in line]

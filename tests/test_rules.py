@@ -2,6 +2,8 @@
 
 from datetime import date, datetime, timedelta
 
+import pytest
+
 from nightledger.rules import cities, documents, enrichment, enumeration, report
 from tests.support import ids_of, payment, rows_of, small_bank, version, write_tables
 
@@ -133,3 +135,21 @@ def test_rebuilding_days_replaces_their_rows_and_leaves_the_others(spark, tmp_pa
         ("2021-03-02", "Expired passports transactions"),
         ("2021-03-02", "Ineffective agreement"),
     ]
+
+
+@pytest.mark.parametrize("query", [documents.rule_expired_passport, report.fraud_report])
+def test_empty_tables_raise_no_alerts(spark, tmp_path, query):
+    assert ids_of(query(spark, write_tables(tmp_path))) == []
+
+
+def test_times_at_the_ends_of_the_calendar_are_reported_like_any_other(spark, tmp_path):
+    bank = small_bank()
+    for terminal in bank["terminal_hist"]:
+        terminal.update(effective_from="0001-01-01", effective_to="9999-12-31")
+    payments = [
+        payment(f"{day} {terminal}", f"{day} {time}", terminal=terminal)
+        for day in ("0001-01-01", "9999-12-31")
+        for terminal, time in (("T1", "00:05"), ("T2", "00:10"))
+    ]
+    found = report.fraud_report(spark, write_tables(tmp_path, **bank, card_transactions=payments))
+    assert ids_of(found) == ["0001-01-01 T1", "9999-12-31 T1"]
