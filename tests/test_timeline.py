@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.times import DAY, Span
 from nightledger.operators.periods import END, MAX_VERSIONS_PER_CELL, START
 from nightledger.operators.skew import NO_HOT_KEYS
-from nightledger.operators.timeline import LookupChain, Timeline
+from nightledger.operators.timeline import LookupChain, Timeline, combined
 from tests.support import frame, payment, rows_of, version
 
 pytestmark = pytest.mark.usefixtures("small_hot_keys")
@@ -56,7 +56,7 @@ def owner(versions, card: str, at: datetime) -> str | None:
 def test_lookup_finds_the_version_in_force(spark, versions, timelines):
     uses = {f"{card} {m}": (card, minute(m)) for card in ("A1", "B1") for m in range(-360, 361)}
     events = frame(spark, "card_transactions", [payment(n, at, c) for n, (c, at) in uses.items()])
-    chain = LookupChain(timelines, [NO_HOT_KEYS] * 2, events, ["trans_date", "trans_id"])
+    chain = LookupChain(combined(timelines, [NO_HOT_KEYS]), events, ["trans_date", "trans_id"])
     found = rows_of(chain.attach(events, ["client"]), "trans_id", "client")
     assert timelines[1].crowded
     assert found == sorted((n, owner(versions, *use)) for n, use in uses.items())
