@@ -6,7 +6,9 @@ one task. Each step's result is stored, so a lost executor costs one step at mos
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import itertools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.operators.rows import union_all
@@ -14,6 +16,7 @@ from nightledger.operators.skew import HotKeys, salted_join
 from nightledger.runtime import for_each, materialize
 
 _STEPS_PER_CHECKPOINT = 5
+_STEPS_BEFORE_SHORTCUTS = 10
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -51,25 +54,70 @@ def _relinked(edges: DataFrame, smallest: DataFrame, hot: HotKeys) -> DataFrame:
 
 
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
-    """Each reachable node's ``hops`` to the nearest ``source``, the smallest one of several.
+    """Each reachable node's nearest ``source``, the smallest of several, and its ``hops``.
 
-    ``memberships`` has the columns ``node`` and ``group``, and nodes of one group are one hop
-    apart. The search goes through the groups, so their members are never paired up.
+    ``memberships`` has distinct rows of ``node`` and ``group``, and nodes of one group are one
+    hop apart. The search goes through the groups, so their members are never paired up. If it
+    drags on, shortcuts let it cross long chains in a logarithmic number of steps.
     """
     memberships = materialize(memberships, "memberships")
     hot_nodes, hot_groups = for_each(
         memberships.sparkSession, ["node", "group"], lambda key: HotKeys.find(memberships, key)
     )
-    levels = [materialize(sources.select("node", F.col("node").alias("source")), "sources")]
-    while not levels[-1].isEmpty():
-        entered = salted_join(memberships, levels[-1], "node", spread_by=["group"], hot=hot_nodes)
-        groups = entered.groupBy("group").agg(F.min("source").alias("source"))
+    at_home = F.struct(F.lit(0).alias("hops"), F.col("node").alias("source")).alias("way")
+    best = materialize(sources.select("node", at_home, F.lit(True).alias("improved")), "ways")
+    shortest, shortcuts = F.min("way").alias("way"), None
+    for step in itertools.count():
+        frontier = best.where("improved").drop("improved")
+        if frontier.isEmpty():
+            break
+        entered = salted_join(memberships, frontier, "node", spread_by=["group"], hot=hot_nodes)
+        groups = entered.groupBy("group").agg(shortest)
         members = salted_join(memberships, groups, "group", spread_by=["node"], hot=hot_groups)
-        reached = members.groupBy("node").agg(F.min("source").alias("source"))
-        # Links run both ways, so a neighbour can only have been seen on the last two levels.
-        unseen = reached.join(union_all(levels[-2:]), "node", "left_anti")
-        levels.append(materialize(unseen, "frontier"))
-    return union_all(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
+        offers = [best.withColumn("known", F.col("way")), members.select("node", _longer(F.lit(1)))]
+        if step == _STEPS_BEFORE_SHORTCUTS:
+            shortcuts = _chain_shortcuts(memberships)
+        if shortcuts is not None:
+            jumped = shortcuts.join(frontier, "node")
+            offers.append(jumped.select(F.col("end").alias("node"), _longer(F.col("length"))))
+        improved = (~F.min("way").eqNullSafe(F.min("known"))).alias("improved")
+        best = materialize(union_all(offers).groupBy("node").agg(shortest, improved), "ways")
+    return best.select("node", "way.source", "way.hops")
+
+
+def _longer(hops: Column) -> Column:
+    return F.struct((F.col("way.hops") + hops).alias("hops"), "way.source").alias("way")
+
+
+def _chain_shortcuts(memberships: DataFrame) -> DataFrame:
+    """Walks of 1, 2, 4, ... hops from a ``node`` to an ``end``, along chains without forks.
+
+    A walk can go on in only one way there, so doubling the walks never adds to their number.
+    """
+    pairs = _both_ways(memberships, "group", "node").drop("group").distinct()
+    inside_chains = _both_ways(pairs.toDF("node", "other"), "node", "other")
+    first_hops = inside_chains.selectExpr(
+        "node", "one AS second", "node AS last_but_one", "one AS end", "1 AS length"
+    )
+    levels = [materialize(first_hops, "walks")]
+    # Around a ring, walks could double for ever; none needs more hops than there are walks.
+    while levels[-1].count() >= 2 ** len(levels):
+        onward = levels[-1].select(F.col("node").alias("end"), F.struct("*").alias("onward"))
+        no_turning_back = F.col("onward.second") != F.col("last_but_one")
+        joined = salted_join(levels[-1], onward, "end", spread_by=["node"], where=no_turning_back)
+        doubled = joined.selectExpr(
+            "node", "second", "onward.last_but_one", "onward.end", "2 * length AS length"
+        )
+        levels.append(materialize(doubled, "walks"))
+    return union_all(levels)
+
+
+def _both_ways(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """For each key with exactly two values, these as ``one`` and ``another``, in both orders."""
+    low, high = F.min(value), F.max(value)
+    orders = [F.struct(a.alias("one"), b.alias("another")) for a, b in ((low, high), (high, low))]
+    grouped = rows.groupBy(key).agg(F.when(F.count("*") == 2, F.array(*orders)).alias("orders"))
+    return grouped.select(key, F.inline("orders"))
 
 
 def diffuse(edges: DataFrame, steps: int, restart: float) -> DataFrame:

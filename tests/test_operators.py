@@ -3,6 +3,7 @@
 import random
 import statistics
 from collections import defaultdict
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -98,3 +99,25 @@ def test_nearest_source_is_the_smallest_of_those_at_the_least_distance(spark):
     found = nearest_sources(spark.createDataFrame(memberships, ["node", "group"]), sources)
     assert rows_of(found.where("hops > 0")) == [("x", "b", 2), ("y", "b", 1), ("z", "a", 1)]
     assert found.where("hops = 0").count() == 4
+
+
+def test_long_chains_forks_and_rings_equal_a_plain_search(spark):
+    names = random.Random(7).sample([f"n{n:04d}" for n in range(1500)], 1500)
+    chain, branch, ring = names[:1000], [names[300], *names[1000:1200]], names[1200:]
+    groups = [pair for nodes in (chain, branch, [*ring, ring[0]]) for pair in pairwise(nodes)]
+    groups += [groups[5], (chain[700], chain[950], *(f"member {n}" for n in range(60)))]
+    sources = [chain[0], chain[100], ring[0]]
+
+    expected, frontier, hops = {}, {source: source for source in sources}, 0
+    while frontier:
+        expected |= {node: (node, source, hops) for node, source in frontier.items()}
+        offers = [(frontier[a], b) for g in groups for a in g if a in frontier for b in g]
+        frontier = {b: source for source, b in sorted(offers, reverse=True) if b not in expected}
+        hops += 1
+
+    memberships = [(node, str(n)) for n, group in enumerate(groups) for node in group]
+    found = nearest_sources(
+        spark.createDataFrame(memberships, ["node", "group"]),
+        spark.createDataFrame([(source,) for source in sources], ["node"]),
+    )
+    assert rows_of(found) == sorted(expected.values())
