@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.defaults import FIRST_WAITING_NIGHT, SNAPSHOT_INSTANT
@@ -74,7 +74,9 @@ def documents_running_out(tables: Tables, today: date, notice_days: int) -> Data
     clients = current_versions(tables["client_hist"], "client_id", "passport_valid_to", "phone")
     accounts = current_versions(tables["account_hist"], "account_num", "valid_to", "client")
 
-    def due(versions: DataFrame, document: str, key: str, end: str, *more) -> DataFrame:
+    def due(
+        versions: DataFrame, document: str, key: str, end: str, *more: Column | str
+    ) -> DataFrame:
         days_left = F.datediff(end, F.lit(today))
         return versions.where(is_live() & days_left.between(0, notice_days)).select(
             F.lit(document).alias("document"),

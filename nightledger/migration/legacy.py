@@ -110,6 +110,7 @@ def legacy_city_alerts(tables: Tables) -> DataFrame:
     places = _counted(terminals.dropna(subset=["city"]), span, "versions", "terminal", "city")
     rows = thinned(timely, "trans_id")
     lookup = PeriodLookup(places.stored(), rows, TRANSACTION_ORDER)
+    # A row from just after midnight is also a partner the night before, if delivered by then.
     earliest_night = F.greatest("file_dt", day_of(F.col("trans_date") - interval(CITY_WINDOW)))
     seen = lookup.attach(rows, ["city", "versions"], "inner").select(
         "trans_id",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -151,7 +152,7 @@ class DropFolder:
         list_files = partial(file_tasks.list_files, subfolder=subfolder)
         return self._in_tasks(folders, list_files, _LISTING)
 
-    def _in_tasks(self, rows: DataFrame, work, schema: str) -> DataFrame:
+    def _in_tasks(self, rows: DataFrame, work: Callable, schema: str) -> DataFrame:
         spread = rows.repartition(self.spark.sparkContext.defaultParallelism, *rows.columns)
         return spread.mapInArrow(partial(work, root=str(self.root)), schema)
 
