@@ -49,13 +49,9 @@ class OrderMinHash:
 
     def likeness(self, one: Column | str, other: Column | str) -> Column:
         """The share of parts in which two fingerprints agree, from 0 to 1; null if one is null."""
-
-        def agreeing(so_far: Column, start: Column) -> Column:
-            parts = [F.substring(side, start, _PART_DIGITS) for side in (one, other)]
-            return so_far + (parts[0] == parts[1]).cast("int")
-
-        starts = F.sequence(F.lit(1), F.lit(self.parts * _PART_DIGITS), F.lit(_PART_DIGITS))
-        return F.aggregate(starts, F.lit(0), agreeing) / self.parts
+        part = F.lit(f".{{{_PART_DIGITS}}}")
+        sides = (F.regexp_extract_all(side, part, 0) for side in (one, other))
+        return F.size(F.array_remove(F.zip_with(*sides, lambda a, b: a == b), False)) / self.parts
 
     def signature(self, text: str) -> str:
         """The fingerprint of one text."""
