@@ -75,6 +75,7 @@ class Mixture:
             "source",
             "copies",
             "inclusion",
+            "draw",
         )
 
     def apply(self, docs: DataFrame) -> DataFrame:
