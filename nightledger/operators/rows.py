@@ -9,6 +9,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_FILTER_WORDS = 2**22
+_FILTER_BITS = 4
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames, matched by column name; missing columns are null."""
@@ -34,6 +37,24 @@ def _pick_per_key(
     return picked.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
 
 
+def possibly_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is among ``keys``, and a few others, found without shuffling the rows.
+
+    The keys are folded into a Bloom filter of at most ``_FILTER_WORDS`` 64-bit words, which is
+    broadcast. The more keys there are, the more other rows slip through; none is ever missed.
+    """
+    word = F.pmod(F.hash(key), F.lit(_FILTER_WORDS))
+    places = (F.shiftright(F.xxhash64(key), 6 * n).bitwiseAND(63) for n in range(_FILTER_BITS))
+    one = F.lit(1).cast("bigint")
+    bits = reduce(
+        lambda left, right: left.bitwiseOR(right),
+        (F.call_function("shiftleft", one, place.cast("int")) for place in places),
+    )
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
     """The sorted dates in a column. The calendar bounds their number, not the data."""
     return rows.agg(F.sort_array(F.collect_set(day))).first()[0]
