@@ -17,6 +17,7 @@ from nightledger.functions.payments import (
 from nightledger.functions.times import SECOND, TICK, ticks
 from nightledger.operators.sequences import KeyOrder, along_instants
 from nightledger.rules.cities import CITY_WINDOW
+from nightledger.operators.skew import HotKeys
 from nightledger.rules.enrichment import enriched
 from nightledger.rules.enumeration import ENUMERATION_WINDOW
 from nightledger.sources.tables import open_tables
@@ -49,7 +50,7 @@ def recent_card_activity(transactions: DataFrame) -> DataFrame:
         "moment",
         measure,
         pooled={"first_id": F.min, **dict.fromkeys(own_share, F.sum)},
-        like=on_cards,
+        hot=HotKeys.find(on_cards, "card_num"),
     )
     # Of simultaneous transactions, only the first follows a pause.
     own_pause = F.when(F.col("trans_id") == F.col("first_id"), F.col("pause")).otherwise(0)

@@ -39,6 +39,17 @@ class SharedPath:
         finally:
             stream.close()
 
+    def parquet_rows(self) -> int:
+        """The number of rows in this Parquet file, from its footer."""
+        jvm = self.spark._jvm
+        input_file = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        file_reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        reader = file_reader.open(input_file.fromPath(self._path, self._fs.getConf()))
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
+
     def write_text(self, text: str) -> None:
         """Create this file, which must be new."""
         stream = self._fs.create(self._path, False)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
@@ -27,6 +28,10 @@ def calendar_day(day: date | None) -> Column:
     return F.lit(day and day.isoformat()).cast("date")
 
 
+def is_among(day: Column | str, days: Iterable[date]) -> Column:
+    return as_column(day).isin(*map(calendar_day, days))
+
+
 def interval(length: timedelta) -> Column:
     return F.expr(f"INTERVAL {length // TICK} MICROSECONDS")
 
@@ -78,7 +83,7 @@ class Span:
     def covering(cls, rows: DataFrame, at: str) -> Span:
         """The shortest span that holds every time in a column."""
         first, last = rows.agg(F.min(at), F.max(at)).first()
-        return cls(first or datetime.min, last or datetime.min)
+        return cls(first, last) if first else NO_TIME
 
     @property
     def start(self) -> Column:
@@ -102,3 +107,5 @@ class Span:
 
 
 ALL_TIME = Span(datetime.min, datetime.max)
+# The span of a table without rows.
+NO_TIME = Span(datetime.min, datetime.min)

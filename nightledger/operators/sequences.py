@@ -24,6 +24,7 @@ _SLICE = "_slice"
 _COMBINE: dict[Fold, Callable[[Column, Column], Column]] = {
     F.sum: lambda first, second: F.coalesce(first + second, first, second),
     F.max: F.greatest,
+    F.min: F.least,
 }
 
 
@@ -54,8 +55,8 @@ class KeyOrder:
     ) -> DataFrame:
         """Replace columns by their fold over the rows so far, those tied in order included.
 
-        A fold is ``sum`` or ``max``. With ``within``, only rows that agree in those columns are
-        folded together.
+        A fold is ``sum``, ``max`` or ``min``. With ``within``, only rows that agree in those
+        columns are folded together.
         """
         window = self._window(*within)
         return rows.withColumns({name: fold(name).over(window) for name, fold in folds.items()})
@@ -153,7 +154,7 @@ class SlicedKeyOrder(KeyOrder):
         per_key = rows.groupBy(F.col(self.key).alias("_hot_key")).agg(
             *(value.alias(name) for name, value in aggregates.items())
         )
-        # One row per hot key, so at most MAX_HOT_KEYS rows are broadcast.
+        # One row per hot key, so no more than ``HotKeys.max_pieces`` rows are broadcast.
         same_key = F.col(self.key).eqNullSafe(F.col("_hot_key"))
         return rows.join(F.broadcast(per_key), same_key).drop("_hot_key")
 
@@ -210,20 +211,22 @@ def along_instants(
     *,
     by: Sequence[str] = (),
     pooled: Mapping[str, Fold] | None = None,
-    like: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Like :func:`along_keys`, where simultaneous rows that agree in ``by`` share one result.
 
     A hot key's rows are first reduced to one per instant, aggregating the ``pooled`` columns.
     The clock bounds what is left, however many rows there were. The results are then joined
     back, so the key, ``at`` and ``by`` must hold no nulls.
+
+    Pass ``hot`` for rows that are costly to compute: they are then computed only once.
     """
-    hot, pooled = HotKeys.find(rows if like is None else like, key), pooled or {}
+    if hot:
+        rows = materialize(rows, "rows-with-hot-keys")
+    hot, pooled = HotKeys.find(rows, key) if hot is None else hot, pooled or {}
     if not hot:
         return calculate(rows, KeyOrder(key, [at]))
     hot_rows = rows.where(hot.contains(key))
-    if like is not None:
-        hot_rows = materialize(hot_rows, "hot-rows")
     instant = [key, at, *by]
     totals = [fold(name).alias(name) for name, fold in pooled.items()]
     instants = hot_rows.groupBy(instant).agg(*totals) if totals else hot_rows[instant].distinct()

@@ -12,28 +12,26 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from nightledger.functions.times import as_column
-from nightledger.runtime import estimated_bytes
+from nightledger.functions.times import NO_TIME, Span, as_column
+from nightledger.runtime import reads_fewer_rows
 
 HOT_KEY_ROWS_SETTING = "spark.nightledger.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# Only the largest keys are spread, so any other key holds under 1/MAX_HOT_KEYS of the rows.
-MAX_HOT_KEYS = 1_000
+# Rows are divided into this many pieces at most, or into one per shuffle partition if that is more.
 MAX_PIECES = 16_384
 PIECE = "_piece"
 
 _PROBED_ROWS_PER_HOT_KEY = 50
 _PIECES_PER_HOT_KEY = 4
 _PROBE_SEED = 17
-# Less than a stored key takes, so an input below this size per row needs no probe.
-_LEAST_BYTES_PER_ROW = 3
 _CUT_FORMAT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "ignoreNullFields": "false",
@@ -43,29 +41,43 @@ _CUT_FORMAT = {
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of a column, null included, each with its estimated number of rows."""
+    """The hot values of a column, null included, each with its estimated number of rows.
+
+    There are no more of them than ``max_pieces``. Any key beyond these is smaller than the
+    average shuffle partition, so spreading it couldn't shorten a stage.
+    """
 
     estimated_rows: Mapping[str | None, float]
     threshold: int
+    max_pieces: int = MAX_PIECES
+
+    @classmethod
+    def none_in(cls, rows: DataFrame, at_most: float = math.inf) -> HotKeys:
+        """No keys, with the limits of a frame's session."""
+        settings = rows.sparkSession.conf
+        threshold = int(settings.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        return cls({}, min(threshold, at_most), max(MAX_PIECES, partitions))
 
     @classmethod
     def find(cls, rows: DataFrame, key: str, at_most: float = math.inf) -> HotKeys:
         """Probe a column. ``at_most`` lowers the session's limit for the rows of one key."""
-        setting = rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS))
-        threshold = min(int(setting), at_most)
-        keys = rows.select(key)
-        if estimated_bytes(keys) < threshold * _LEAST_BYTES_PER_ROW:
-            return cls({}, threshold)
-        fraction = min(1.0, _PROBED_ROWS_PER_HOT_KEY / threshold)
+        limits, keys = cls.none_in(rows, at_most), rows.select(key)
+        if reads_fewer_rows(keys, limits.threshold):
+            return limits
         largest = (
-            keys.sample(fraction, _PROBE_SEED)
+            keys.sample(limits.probed_share, _PROBE_SEED)
             .groupBy(key)
-            .agg((F.count("*") / fraction).alias("estimate"))
-            .where(F.col("estimate") >= threshold)
+            .agg((F.count("*") / limits.probed_share).alias("estimate"))
+            .where(F.col("estimate") >= limits.threshold)
             .orderBy(F.desc("estimate"))
-            .take(MAX_HOT_KEYS)
+            .take(limits.max_pieces)
         )
-        return cls(dict(largest), threshold)
+        return replace(limits, estimated_rows=dict(largest))
+
+    @property
+    def probed_share(self) -> float:
+        return min(1.0, _PROBED_ROWS_PER_HOT_KEY / self.threshold)
 
     def __bool__(self) -> bool:
         return bool(self.estimated_rows)
@@ -77,24 +89,63 @@ class HotKeys:
             return F.col(key).isNull() | F.col(key).isin(values)
         return F.col(key).isNotNull() & F.col(key).isin(values)
 
-    @property
-    def largest(self) -> float:
-        return max(self.estimated_rows.values(), default=0)
+    def salts(self, key: str) -> Column:
+        """The number of pieces for a row's key, as a power of four; 1 unless the key is hot."""
+
+        def tier(item: tuple[str | None, float]) -> int:
+            return 4 ** math.ceil(math.log(self.pieces_for(item[1]), 4))
+
+        tiers = groupby(sorted(self.estimated_rows.items(), key=tier), tier)
+        cases = (
+            F.when(replace(self, estimated_rows=dict(keys)).contains(key), pieces)
+            for pieces, keys in tiers
+        )
+        return F.coalesce(*cases, F.lit(1))
 
     def pieces_for(self, row_count: float) -> int:
-        return min(MAX_PIECES, math.ceil(_PIECES_PER_HOT_KEY * row_count / self.threshold))
+        return min(self.max_pieces, math.ceil(_PIECES_PER_HOT_KEY * row_count / self.threshold))
 
 
 NO_HOT_KEYS = HotKeys({}, DEFAULT_HOT_KEY_ROWS)
 
 
-def thinned(rows: DataFrame, key: str) -> DataFrame:
+@dataclass(frozen=True)
+class Profile:
+    """What one pass tells about a large table: its span of time, and hot keys by text column."""
+
+    span: Span
+    hot: Mapping[str, HotKeys]
+
+    @classmethod
+    def of(cls, rows: DataFrame, at: str, keys: Sequence[str]) -> Profile:
+        """Every row counts towards the span, and a probed row towards each of its keys as well."""
+        limits = HotKeys.none_in(rows)
+        whole = F.struct(F.lit(at).alias("column"), F.lit(None).cast("string").alias("value"))
+        own = (F.struct(F.lit(key).alias("column"), F.col(key).alias("value")) for key in keys)
+        probed = F.rand(_PROBE_SEED) < limits.probed_share
+        tallies = F.when(probed, F.array(whole, *own)).otherwise(F.array(whole))
+        estimate, is_whole = F.count("*") / limits.probed_share, F.col("column") == at
+        found = (
+            rows.select(at, tallies.alias("tallies"))
+            .select(at, F.inline_outer("tallies"))
+            .groupBy("column", "value")
+            .agg(estimate.alias("estimate"), F.min(at).alias("first"), F.max(at).alias("last"))
+            .where(is_whole | (F.col("estimate") >= limits.threshold))
+            .orderBy(is_whole.desc(), F.desc("estimate"))
+            .take(1 + len(keys) * limits.max_pieces)
+        )
+        hot = {key: {row.value: row.estimate for row in found if row.column == key} for key in keys}
+        span = Span(found[0].first, found[0].last) if found else NO_TIME
+        return cls(span, {key: replace(limits, estimated_rows=hot[key]) for key in keys})
+
+
+def thinned(rows: DataFrame, key: str, hot: HotKeys | None = None) -> DataFrame:
     """Collapse the rows of hot keys, which must be whole copies, and count them in ``copies``.
 
     Salt can't tell copies apart, so this prepares rows for a join without shuffling them all.
     Rows of other keys stay as they are, and each counts as one copy.
     """
-    hot = HotKeys.find(rows, key)
+    hot = HotKeys.find(rows, key) if hot is None else hot
     singles = rows.withColumn("copies", F.lit(1).cast("bigint"))
     if not hot:
         return singles
@@ -130,11 +181,7 @@ def salted_join(
     if not hot and how != "left":
         return join_pieces(rows, lookup, [key], how, where)
     # A left join must keep rows without a key. They match nothing, so they can go anywhere.
-    salts = (
-        F.when(F.col(key).isNull(), MAX_PIECES)
-        .when(hot.contains(key), hot.pieces_for(hot.largest))
-        .otherwise(1)
-    )
+    salts = F.when(F.col(key).isNull(), hot.max_pieces).otherwise(hot.salts(key))
     salted = rows.withColumn(PIECE, F.pmod(F.hash(*spread_by), salts))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     copied = lookup.where(F.col(key).isNotNull()).withColumn(PIECE, every_salt)

@@ -10,12 +10,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from nightledger.functions.times import Span
-from nightledger.operators.periods import END, START, stacked_periods, winning_periods
+from nightledger.operators.periods import (
+    END,
+    MAX_VERSIONS_PER_CELL,
+    START,
+    stacked_periods,
+    winning_periods,
+)
 from nightledger.operators.rows import union_all
 from nightledger.operators.sequences import KeyOrder, along_keys
 from nightledger.operators.skew import PIECE, HotKeys, Slices, join_pieces, salted_join, spread
@@ -71,6 +79,21 @@ class Timeline:
         periods = overlap_join(self.periods, other, "left", hot)
         return Timeline(periods, self.key, self.crowded or other.crowded)
 
+    def with_detour(self) -> tuple[Timeline, Timeline]:
+        """This timeline with its crowded keys taken out, and a *detour* that holds just those.
+
+        A crowded key keeps a single period, whose only value is its key in the detour.
+        """
+        periods, via = self.stored().periods, f"_via_{self.key}"
+        whole = F.min(START).alias(START), F.max(END).alias(END)
+        keys = periods.groupBy(self.key).agg(*whole, F.count("*").alias("periods"))
+        crowded = keys.where(F.col("periods") > MAX_VERSIONS_PER_CELL).drop("periods")
+        signposts = materialize(crowded.withColumn(via, F.col(self.key)), "crowded-keys")
+        marked = salted_join(periods, signposts[self.key, via], self.key, "left", spread_by=[START])
+        direct = union_all([marked.where(F.col(via).isNull()), signposts])
+        detour = marked.where(F.col(via).isNotNull()).drop(self.key)
+        return Timeline(direct, self.key, False), Timeline(detour, via, True)
+
     def merged(self) -> Timeline:
         """Join neighbouring periods that show the same values."""
         shown = F.struct(*self.values)
@@ -139,25 +162,34 @@ def combined(
 ) -> list[Timeline]:
     """Combine and store timelines, each of which holds the key of the next.
 
-    Normally one timeline results, so events are joined only once. A crowded timeline would
-    multiply the periods that refer to it, and stays a step of its own.
+    The first timeline returned answers events with one join. Crowded keys would multiply the
+    periods that refer to them, so they alone are left to detours, which follow it.
 
     ``hot_links`` holds the keys that each timeline but the last refers to very often. With
     ``of_interest``, periods that don't meet this condition may be left out.
     """
-    steps = [timelines[-1]]
+    detours = []
+
+    def without_crowds(timeline: Timeline) -> Timeline:
+        if timeline.crowded:
+            timeline, detour = timeline.with_detour()
+            detours.insert(0, detour)
+        return timeline
+
+    direct = without_crowds(timelines[-1])
     for timeline, hot in reversed(list(zip(timelines, hot_links))):
-        if steps[0].crowded:
-            steps.insert(0, timeline)
-        else:
-            steps[0] = timeline.followed_by(steps[0], hot)
-    if of_interest is not None and len(steps) == 1:
-        steps[0] = replace(steps[0], periods=steps[0].periods.where(of_interest))
-    return [step.stored() for step in steps]
+        direct = without_crowds(timeline.followed_by(direct, hot))
+    if of_interest is not None:
+        needed = reduce(or_, (F.col(detour.key).isNotNull() for detour in detours), of_interest)
+        direct = replace(direct, periods=direct.periods.where(needed))
+    return [step.stored() for step in (direct, *detours)]
 
 
 class LookupChain:
-    """Follows a set of events through the steps that :func:`combined` returns."""
+    """Follows a set of events through the steps that :func:`combined` returns.
+
+    Only the events that reach a crowded key take a second join.
+    """
 
     def __init__(
         self,
@@ -167,19 +199,26 @@ class LookupChain:
         hot: HotKeys | None = None,
     ):
         self.steps = steps
-        self._lookups = [PeriodLookup(steps[0], events, order, hot)]
-        reached = events.select(steps[0].key, *order).distinct()
-        for step in steps[1:]:
-            reached = self._lookups[-1].attach(reached, [step.key]).select(step.key, *order)
-            reached = materialize(reached, "reached-keys")
-            self._lookups.append(PeriodLookup(step, reached, order))
+        self._direct = PeriodLookup(steps[0], events, order, hot)
+        self._detours: list[PeriodLookup] = []
+        for detour in steps[1:]:
+            reached = self.attach(events.select(steps[0].key, *order), [detour.key])
+            diverted = reached.select(detour.key, *order).dropna(subset=detour.key).distinct()
+            self._detours.append(PeriodLookup(detour, materialize(diverted, "diverted"), order))
 
     def attach(self, events: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add the columns to each event; they are null where the chain breaks."""
-        links = [lookup.key for lookup in self._lookups[1:]]
-        for lookup in self._lookups:
-            events = lookup.attach(events, [n for n in lookup.values if n in (*columns, *links)])
-        return events.drop(*links)
+        signposts = [detour.key for detour in self._detours]
+
+        def wanted(lookup: PeriodLookup) -> list[str]:
+            return [name for name in lookup.values if name in (*columns, *signposts)]
+
+        events = self._direct.attach(events, wanted(self._direct))
+        for detour in self._detours:
+            diverted = events.where(F.col(detour.key).isNotNull()).drop(*wanted(detour))
+            others = events.where(F.col(detour.key).isNull())
+            events = others.unionByName(detour.attach(diverted, wanted(detour)))
+        return events.drop(*signposts)
 
 
 def overlap_join(

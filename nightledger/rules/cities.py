@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.payments import each_once
 from nightledger.functions.times import TICK, ticks
 from nightledger.operators.sequences import KeyOrder, along_instants
+from nightledger.operators.skew import HotKeys
 from nightledger.rules.alerts import as_alerts
 from nightledger.rules.enrichment import SUSPECT, Enrichment
 from nightledger.schemas import DIFFERENT_CITIES
@@ -34,12 +35,12 @@ def card_uses(enrichment: Enrichment, *columns: str) -> DataFrame:
 
 
 def with_gap_to_other_city(
-    uses: DataFrame, *, look_back: bool = False, like: DataFrame | None = None
+    uses: DataFrame, *, look_back: bool = False, hot: HotKeys | None = None
 ) -> DataFrame:
     """Add ``gap``, the microseconds to the card's next use in another city, if there is one.
 
     With ``look_back`` it is the time since the last such use. Simultaneous uses count in both
-    directions.
+    directions. ``hot`` holds the hot cards, if they are known.
     """
     moment = ticks("trans_date") if look_back else -ticks("trans_date")
 
@@ -57,7 +58,7 @@ def with_gap_to_other_city(
         "_moment",
         track,
         by=["city"],
-        like=None if like is None else like.withColumn("_moment", moment),
+        hot=hot,
     )
     gap = F.col("_moment") - F.col("_elsewhere")
     return tracked.withColumn("gap", gap).drop("_moment", "_elsewhere")
@@ -68,11 +69,11 @@ def flag_cities(
     within: timedelta = CITY_WINDOW,
     *,
     look_back: bool = False,
-    like: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """The earlier use of every two-city pair, or with ``look_back`` the later one."""
     return (
-        with_gap_to_other_city(uses, look_back=look_back, like=like)
+        with_gap_to_other_city(uses, look_back=look_back, hot=hot)
         .where(F.col("gap") <= within // TICK)
         .withColumn("event_type", F.lit(DIFFERENT_CITIES))
         .drop("gap")
@@ -82,12 +83,12 @@ def flag_cities(
 def rule_different_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions after which the same card was used in another city within an hour."""
     enrichment = Enrichment(open_tables(spark, data_dir), ("city", *SUSPECT))
-    flagged = flag_cities(card_uses(enrichment), like=enrichment.transactions)
+    flagged = flag_cities(card_uses(enrichment), hot=enrichment.hot["card_num"])
     return as_alerts(enrichment.attach(flagged, *SUSPECT), "city")
 
 
 def rule_different_cities_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions that complete a two-city pair. Later data never changes these alerts."""
     enrichment = Enrichment(open_tables(spark, data_dir), ["city"])
-    flagged = flag_cities(card_uses(enrichment), look_back=True, like=enrichment.transactions)
+    flagged = flag_cities(card_uses(enrichment), look_back=True, hot=enrichment.hot["card_num"])
     return flagged.select("trans_id", F.col("trans_date").alias("event_dt"), "card_num", "city")

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.payments import succeeded
-from nightledger.functions.times import Span, calendar_day, day_of, midnight
+from nightledger.functions.times import calendar_day, day_of, midnight
 from nightledger.rules.alerts import as_alerts
-from nightledger.rules.enrichment import SUSPECT, Enrichment
+from nightledger.rules.enrichment import SUSPECT, Enrichment, profile_of
 from nightledger.schemas import BLACKLISTED_CLIENT, EXPIRED_PASSPORT, INEFFECTIVE_AGREEMENT
 from nightledger.sources.tables import Tables, open_tables
 
@@ -73,10 +73,10 @@ def document_alerts(
 ) -> DataFrame:
     """The alerts of some document rules over all stored transactions, each once."""
     columns = (*(rule.deadline for rule in rules), *SUSPECT)
-    span = Span.covering(tables["card_transactions"], "trans_date")
-    due = due_by(span.last.date(), rules)
-    candidates = Enrichment(tables, columns, span=span, of_interest=due).attach_to_all(*columns)
-    return as_alerts(flag_documents(candidates, rules), *details).distinct()
+    profile = profile_of(tables["card_transactions"])
+    due = due_by(profile.span.last.date(), rules)
+    owners = Enrichment(tables, columns, profile=profile, of_interest=due)
+    return as_alerts(flag_documents(owners.attach_to_all(*columns), rules), *details).distinct()
 
 
 def _days_over(rule: DocumentRule) -> Column:

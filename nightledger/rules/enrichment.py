@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from copy import copy
 from dataclasses import dataclass, replace
 from functools import partial
@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.payments import each_once
 from nightledger.functions.text import full_name
-from nightledger.functions.times import ALL_TIME, Span
+from nightledger.functions.times import ALL_TIME
 from nightledger.functions.versions import deleted_since
 from nightledger.operators.periods import START
-from nightledger.operators.skew import NO_HOT_KEYS, HotKeys, salted_join, thinned
+from nightledger.operators.skew import NO_HOT_KEYS, HotKeys, Profile, salted_join, thinned
 from nightledger.operators.timeline import LookupChain, Timeline, combined
 from nightledger.rules.screening import listed_clients
 from nightledger.runtime import together
@@ -27,6 +27,13 @@ from nightledger.warehouse.store import empty_table
 SUSPECT = ("passport", "fio", "phone")
 TRANSACTION_ORDER = ("trans_date", "trans_id")
 
+_KEYS = ("trans_id", "card_num", "terminal")
+
+
+def profile_of(transactions: DataFrame) -> Profile:
+    """The span and all hot keys of some transactions, from a single pass over them."""
+    return Profile.of(transactions, "trans_date", _KEYS)
+
 
 @dataclass(frozen=True, eq=False)
 class _Link:
@@ -90,7 +97,7 @@ class Enrichment:
         tables: Tables,
         columns: Collection[str],
         transactions: DataFrame | None = None,
-        span: Span | None = None,
+        profile: Profile | None = None,
         of_interest: Column | None = None,
     ):
         """``of_interest`` is a condition on the owner's columns that the caller will filter by.
@@ -98,7 +105,8 @@ class Enrichment:
         Other owners may then be left out, which makes the lookup far smaller.
         """
         self.transactions = tables["card_transactions"] if transactions is None else transactions
-        self.span = span or Span.covering(self.transactions, "trans_date")
+        profile = profile or profile_of(self.transactions)
+        self.span, self.hot = profile.span, profile.hot
         self._tables = tables
         self._spark = self.transactions.sparkSession
         terminal_links = _terminal_links()
@@ -115,15 +123,13 @@ class Enrichment:
     def for_all_time(cls, tables: Tables, columns: Collection[str]) -> Enrichment:
         """Lookups for transactions that are yet to come; see :meth:`applied_to`."""
         none_yet = empty_table(tables["card_hist"].sparkSession, "card_transactions")
-        return cls(tables, columns, none_yet, ALL_TIME)
+        return cls(tables, columns, none_yet, Profile(ALL_TIME, dict.fromkeys(_KEYS, NO_HOT_KEYS)))
 
     def applied_to(self, transactions: DataFrame) -> Enrichment:
         """The same lookups for other transactions of the span. No history is read again."""
         other = copy(self)
-        other.transactions = transactions
-        other._chains = [
-            LookupChain(chain.steps, transactions, TRANSACTION_ORDER) for chain in self._chains
-        ]
+        other.transactions, other.hot = transactions, profile_of(transactions).hot
+        other._chains = [other._lookups(chain.steps) for chain in self._chains]
         return other
 
     def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
@@ -138,7 +144,7 @@ class Enrichment:
 
         This saves a shuffle for callers that filter first or don't mind repeats.
         """
-        return self.attach(thinned(self.transactions, "trans_id"), *columns)
+        return self.attach(thinned(self.transactions, "trans_id", self.hot["trans_id"]), *columns)
 
     def _chain(
         self, links: list[_Link], wanted: set[str], of_interest: Column | None = None
@@ -151,14 +157,15 @@ class Enrichment:
         while not needed.intersection(links[-1].supplies):
             links = links[:-1]
         needed.update(link.reached_by for link in links[1:])
-        hot, *found = together(
+        found = together(
             self._spark,
-            partial(HotKeys.find, self.transactions, links[0].reached_by),
             *(partial(self._timeline, link, needed) for link in links),
             *(partial(self._hot_references, *pair) for pair in pairwise(links)),
         )
-        steps = combined(found[: len(links)], found[len(links) :], of_interest)
-        return LookupChain(steps, self.transactions, TRANSACTION_ORDER, hot)
+        return self._lookups(combined(found[: len(links)], found[len(links) :], of_interest))
+
+    def _lookups(self, steps: Sequence[Timeline]) -> LookupChain:
+        return LookupChain(steps, self.transactions, TRANSACTION_ORDER, self.hot[steps[0].key])
 
     def _timeline(self, link: _Link, needed: set[str]) -> Timeline:
         history = self._tables[link.table].withColumn(link.reached_by, F.col(link.key))

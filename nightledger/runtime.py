@@ -8,14 +8,15 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import partial, wraps
+from functools import lru_cache, partial, wraps
 from types import ModuleType
 from typing import Any, TypeVar
+from urllib.parse import unquote
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.filesystem import TemporaryFolder
+from nightledger.filesystem import SharedPath, TemporaryFolder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -30,6 +31,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_SMALL_BYTES_PER_ROW = 8
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -98,9 +101,25 @@ def _stored(rows: DataFrame, folder: str, spark: SparkSession) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of a frame's size, from file sizes alone; no job is run."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def reads_fewer_rows(rows: DataFrame, limit: int) -> bool:
+    """Whether a frame is known, without a job, to come from fewer rows than a limit.
+
+    The rows are counted from Parquet footers, since bytes say little about repeated values. Only
+    the footers of small inputs are worth opening.
+    """
+    spark = rows.sparkSession
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size >= limit * _SMALL_BYTES_PER_ROW:
+        return False
+    files = rows.inputFiles()
+    if not all(file.endswith(".parquet") for file in files):
+        return False
+    return sum(_parquet_rows(spark, file) for file in files) < limit
+
+
+@lru_cache(maxsize=4096)
+def _parquet_rows(spark: SparkSession, file: str) -> int:
+    return SharedPath(spark, unquote(file)).parquet_rows()
 
 
 def ship_with_tasks(module: ModuleType) -> None:

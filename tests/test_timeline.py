@@ -71,3 +71,15 @@ def test_chained_and_merged_periods_tile_the_span(versions, timelines):
         changes = [now for now, last in zip(owners, [(0, "")] + owners) if now[1] != last[1]]
         assert [(start, client) for start, _, client in periods] == changes
         assert [p[1] for p in periods[:-1]] == [p[0] for p in periods[1:]]
+
+
+def test_only_the_crowded_key_takes_a_detour(spark, versions, timelines):
+    accounts = frame(spark, "account_hist", [*versions, version(account_num="B", client="calm")])
+    crowded = Timeline.of(accounts, "account_num", {"client": F.col("client")}, SPAN)
+    direct, detour = combined([timelines[0], crowded], [NO_HOT_KEYS])
+    assert rows_of(direct.periods, "card_num", "client", detour.key) == [
+        ("A1", None, "A"),
+        ("A2", None, "A"),
+        ("B1", "calm", None),
+    ]
+    assert set(rows_of(detour.periods, detour.key)) == {("A",)}
