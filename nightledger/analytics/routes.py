@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.times import SECOND, TICK, slot_of, ticks
 from nightledger.operators.rows import union_all
+from nightledger.operators.sequences import along_keys
+from nightledger.operators.skew import HotKeys, salted_join
 from nightledger.rules.cities import CITY_WINDOW, card_uses, flag_cities
 from nightledger.rules.enrichment import Enrichment
 from nightledger.runtime import for_each, frees_scratch, materialize
@@ -22,16 +25,26 @@ def count_routes(uses: DataFrame, within: timedelta = CITY_WINDOW) -> DataFrame:
     """For each two cities, count the pairs of uses of one card that lie within the window.
 
     Pairs are counted, never formed. Of two stays that are close enough in time, each instant
-    of the smaller asks the larger how many of its uses lie before and after.
+    of the smaller asks the larger how many of its uses lie before and after. A stay with very
+    many instants is salted in the joins and sliced in the windows.
     """
     instants = materialize(_paired_instants(uses, within), "instants")
-    meetings = _meetings(instants)
-    asked_stay = {"slot": F.col("slot") + F.col("shift"), "city": F.col("asked_city")}
-    questions = instants.join(meetings, _STAY).withColumns(
-        {"own_city": F.col("city"), "own_uses": F.col("uses"), **asked_stay}
+    meetings = materialize(_meetings(instants), "meetings")
+    instants = instants.withColumn("stay", _stay(F.col("slot"), "city"))
+    hot = HotKeys.find(instants, "stay")
+    join = partial(salted_join, instants, key="stay", spread_by=["offset"], hot=hot)
+    questions = join(meetings).selectExpr(
+        "card_num",
+        "offset",
+        "shift",
+        "asked_stay AS stay",
+        "asked_city AS city",
+        "city AS own_city",
+        "uses AS own_uses",
     )
-    asked = instants.join(meetings.withColumns(asked_stay), _STAY, "left_semi")
-    answers = _answers(union_all([asked, questions.drop("uses")]), within // TICK)
+    asked = join(meetings.selectExpr("asked_stay AS stay").distinct(), how="left_semi")
+    rows = materialize(union_all([asked, questions]), "questions")
+    answers = union_all(_answers(rows, within // TICK, look_back) for look_back in (True, False))
     whole_seconds = F.call_function("div", F.min("gap"), F.lit(SECOND // TICK))
     return answers.groupBy("from_city", "to_city").agg(
         F.sum("pairs").alias("pairs"),
@@ -64,34 +77,48 @@ def _meetings(instants: DataFrame) -> DataFrame:
     return (
         stays.join(reachable, ["card_num", "slot"])
         .where((F.col("city") != F.col("asked_city")) & (F.col("size") < F.col("asked_size")))
-        .select(*_STAY, "shift", "asked_city")
+        .select(
+            _stay(F.col("slot"), "city").alias("stay"),
+            _stay(F.col("slot") + F.col("shift"), "asked_city").alias("asked_stay"),
+            "shift",
+            "asked_city",
+        )
     )
 
 
-def _answers(rows: DataFrame, width: int) -> DataFrame:
-    """The pairs between each question and the stay it asks, in both directions.
+def _stay(slot: Column, city: str) -> Column:
+    return F.to_json(F.array("card_num", slot.cast("string"), city))
+
 
-    A slot is as long as the window. So a use in the previous slot is in reach if its offset is
-    no smaller than the question's, and one in the next slot if its offset is no greater.
+def _answers(rows: DataFrame, width: int, look_back: bool) -> DataFrame:
+    """The pairs of each question with the asked stay's uses at no greater, or no smaller, offset.
+
+    A slot is as long as the window. So a use at no greater offset is in reach before the question
+    if it lies in the same slot, and after it if it lies in the next; and the other way round.
     """
-    up_to = Window.partitionBy(*_STAY).orderBy("offset")
-    down_to = Window.partitionBy(*_STAY).orderBy(F.desc("offset"))
-    offset, shift = F.col("offset"), F.col("shift")
-    used_at = F.when(F.col("uses").isNotNull(), offset)
+    sign = 1 if look_back else -1
+    position, cities = F.col("position"), ["city", "own_city"][::sign]
+    used_at = F.when(F.col("uses").isNotNull(), position)
+    folds = {"uses": F.sum, "nearest": F.max, "farthest": F.min}
+    placed = rows.withColumn("position", sign * F.col("offset"))
+    folded = along_keys(
+        placed.withColumns({"nearest": used_at, "farthest": used_at}),
+        "stay",
+        ["position"],
+        lambda of_stays, order: order.running(of_stays, folds),
+    )
 
-    def route(at_shift: int, origin: str, goal: str, frame, gap: Column) -> Column:
-        pairs = F.when(shift == at_shift, F.col("own_uses") * F.sum("uses").over(frame))
+    def route(origin: str, goal: str, gap: Column) -> Column:
         ends = F.col(origin).alias("from_city"), F.col(goal).alias("to_city")
-        return F.struct(*ends, pairs.alias("pairs"), gap.alias("gap"))
+        return F.struct(*ends, gap.alias("gap"))
 
-    routes = F.array(
-        route(-1, "city", "own_city", down_to, offset + width - F.max(used_at).over(down_to)),
-        route(0, "city", "own_city", up_to, offset - F.max(used_at).over(up_to)),
-        route(0, "own_city", "city", down_to, F.min(used_at).over(down_to) - offset),
-        route(1, "own_city", "city", up_to, F.min(used_at).over(up_to) + width - offset),
+    same_slot = route(*cities, position - F.col("nearest"))
+    other_slot = route(*reversed(cities), F.col("farthest") + width - position)
+    return (
+        folded.where(F.col("shift").isin(0, sign) & (F.col("uses") > 0))
+        .withColumn("route", F.when(F.col("shift") == 0, same_slot).otherwise(other_slot))
+        .select("card_num", "route.*", (F.col("own_uses") * F.col("uses")).alias("pairs"))
     )
-    answered = rows.select("card_num", routes.alias("routes"))
-    return answered.select("card_num", F.inline("routes")).where(F.col("pairs") > 0)
 
 
 @frees_scratch

@@ -6,8 +6,6 @@ one task. Each step's result is stored, so a lost executor costs one step at mos
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +15,7 @@ from nightledger.runtime import for_each, materialize
 
 _STEPS_PER_CHECKPOINT = 5
 _STEPS_BEFORE_SHORTCUTS = 10
+_PEELED_HOPS = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -57,34 +56,47 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Each reachable node's nearest ``source``, the smallest of several, and its ``hops``.
 
     ``memberships`` has distinct rows of ``node`` and ``group``, and nodes of one group are one
-    hop apart. The search goes through the groups, so their members are never paired up. If it
-    drags on, shortcuts let it cross long chains in a logarithmic number of steps.
+    hop apart. The search goes through the groups, so their members are never paired up. A step
+    writes only the nodes that it improves, and while those are few, it shuffles nothing else. If
+    the search drags on, shortcuts let it cross long chains in a logarithmic number of steps.
     """
     memberships = materialize(memberships, "memberships")
     hot_nodes, hot_groups = for_each(
         memberships.sparkSession, ["node", "group"], lambda key: HotKeys.find(memberships, key)
     )
     at_home = F.struct(F.lit(0).alias("hops"), F.col("node").alias("source")).alias("way")
-    best = materialize(sources.select("node", at_home, F.lit(True).alias("improved")), "ways")
+    frontiers = [materialize(sources.select("node", at_home), "frontier")]
     shortest, shortcuts = F.min("way").alias("way"), None
-    for step in itertools.count():
-        frontier = best.where("improved").drop("improved")
-        if frontier.isEmpty():
-            break
+    while not (frontier := frontiers[-1]).isEmpty():
         entered = salted_join(memberships, frontier, "node", spread_by=["group"], hot=hot_nodes)
-        groups = entered.groupBy("group").agg(shortest)
+        groups = materialize(entered.groupBy("group").agg(shortest), "entered-groups")
         members = salted_join(memberships, groups, "group", spread_by=["node"], hot=hot_groups)
-        offers = [best.withColumn("known", F.col("way")), members.select("node", _longer(F.lit(1)))]
-        if step == _STEPS_BEFORE_SHORTCUTS:
-            shortcuts = _chain_shortcuts(memberships)
+        offers = members.select("node", _longer(F.lit(1)))
+        if len(frontiers) == _STEPS_BEFORE_SHORTCUTS:
+            shortcuts = _chain_shortcuts(_without_leaves(memberships))
         if shortcuts is not None:
             jumped = shortcuts.join(frontier, "node")
-            offers.append(jumped.select(F.col("end").alias("node"), _longer(F.col("length"))))
-        improved = (~F.min("way").eqNullSafe(F.min("known"))).alias("improved")
-        best = materialize(union_all(offers).groupBy("node").agg(shortest, improved), "ways")
+            offers = offers.union(jumped.select("end", _longer(F.col("length"))))
+        offers = materialize(offers.groupBy("node").agg(shortest), "offers")
+        frontiers.append(materialize(_improvements(offers, union_all(frontiers)), "frontier"))
+    best = union_all(frontiers).groupBy("node").agg(shortest)
     return best.select("node", "way.source", "way.hops")
 
 
+def _improvements(offers: DataFrame, known: DataFrame) -> DataFrame:
+    as_good = known.join(offers.withColumnRenamed("way", "offer"), "node").where("way <= offer")
+    return offers.join(as_good, "node", "left_anti")
+
+
+def _without_leaves(memberships: DataFrame) -> DataFrame:
+    """Peel off short dead ends, so that a chain with side branches shows as a chain."""
+    for key, other in [("node", "group"), ("group", "node")] * _PEELED_HOPS:
+        linking = memberships.groupBy(key).count().where(F.col("count") > 1).select(key)
+        kept = salted_join(memberships, linking, key, "left_semi", spread_by=[other])
+        memberships = materialize(kept, "inner-memberships")
+    return memberships
+
+
 def _longer(hops: Column) -> Column:
     return F.struct((F.col("way.hops") + hops).alias("hops"), "way.source").alias("way")
 

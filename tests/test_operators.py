@@ -8,6 +8,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from nightledger.operators import graph
 from nightledger.operators.graph import connected_components, nearest_sources
 from nightledger.operators.medians import lower_medians
 from nightledger.operators.sequences import along_keys
@@ -121,3 +122,17 @@ def test_long_chains_forks_and_rings_equal_a_plain_search(spark):
         spark.createDataFrame([(source,) for source in sources], ["node"]),
     )
     assert rows_of(found) == sorted(expected.values())
+
+
+def test_a_chain_with_a_fork_at_every_link_takes_few_steps(spark, monkeypatch):
+    steps, improve = [], graph._improvements
+    monkeypatch.setattr(graph, "_improvements", lambda *given: steps.append(1) or improve(*given))
+    links = {str(n): (f"c{n - 1}", f"c{n}", f"leaf{n}") for n in range(1, 201)}
+    holders = [(node, link) for link, nodes in links.items() for node in nodes]
+    found = nearest_sources(
+        spark.createDataFrame(holders, ["node", "group"]),
+        spark.createDataFrame([("c0",)], ["node"]),
+    )
+    expected = [(f"{kind}{n}", "c0", n) for kind in ("c", "leaf") for n in range(1, 201)]
+    assert rows_of(found) == sorted([("c0", "c0", 0), *expected])
+    assert len(steps) < 25
