@@ -10,15 +10,17 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from nightledger.plans.branches import run_branch_lists
 from nightledger.plans.facts import compact_transactions
+from nightledger.plans.intake import catch_up, take_in
 from nightledger.plans.nightly import NightlyJob, dataset_summary
+from nightledger.plans.restatement import restate_reports
 from nightledger.plans.setup import DATASETS, create_warehouse, take_over
-from nightledger.rules.report import rebuild_report
 from nightledger.runtime import session_builder
 from nightledger.sources.database import BankDatabase, Database
 from nightledger.sources.drop_folder import DropFolder
 from nightledger.sources.feeds import CapturedFeeds
-from nightledger.sources.file_names import parse_run_date
+from nightledger.sources.file_names import STANDARD_NAMES, DailyFiles, FileNames, parse_run_date
 from nightledger.sources.tables import TableFolder
 from nightledger.streaming.loads import watch_drop_folder
 from nightledger.warehouse.publish import Publisher
@@ -33,7 +35,7 @@ def init(warehouse: Warehouse, args: Arguments) -> None:
 
 
 def adopt(warehouse: Warehouse, args: Arguments) -> None:
-    """Create a warehouse on top of existing Parquet tables, without copying them."""
+    """Create a warehouse from existing Parquet tables, which are never changed."""
     take_over(warehouse, TableFolder(warehouse.spark, args.tables), args.last_loaded)
 
 
@@ -52,22 +54,35 @@ def resume(warehouse: Warehouse, args: Arguments) -> None:
     _nightly_job(warehouse, args).resume(args.last)
 
 
+def overdue(warehouse: Warehouse, args: Arguments) -> None:
+    """Load the files that missed their night, and show the report days to restate."""
+    days = catch_up(warehouse, _drop_folder(warehouse, args))
+    days.orderBy("report_dt").show(days.count(), truncate=False)
+
+
 def restate(warehouse: Warehouse, args: Arguments) -> None:
-    """Rebuild one day's report with everything that has been delivered since."""
-    load = warehouse.begin()
-    rebuild_report(load, args.date)
-    load.commit()
+    """Bring the reports of some days, by default all, up to date, and count what changed."""
+    restate_reports(warehouse, args.dates or None).groupBy("change_kind").count().show()
+
+
+def terminals(warehouse: Warehouse, args: Arguments) -> None:
+    """Apply the branches' terminal workbooks of one date, outside the nightly run."""
+    run_branch_lists(warehouse, _drop_folder(warehouse, args), args.date)
 
 
 def collect(warehouse: Warehouse, args: Arguments) -> None:
-    """Store the bytes of the daily files due by a date, and archive the files."""
-    DropFolder(warehouse.spark, args.drop_folder).collect_due_files(warehouse, args.date)
+    """Store the bytes of the daily files due by a date for later loads, and archive the files."""
+    _drop_folder(warehouse, args).collect_due_files(warehouse, args.date)
+
+
+def intake(warehouse: Warehouse, args: Arguments) -> None:
+    """Load all collected files without waiting for their nights."""
+    take_in(warehouse)
 
 
 def watch(warehouse: Warehouse, args: Arguments) -> None:
     """Load transaction files as they arrive."""
-    drop = DropFolder(warehouse.spark, args.drop_folder)
-    watch_drop_folder(drop, warehouse, args.every).awaitTermination()
+    watch_drop_folder(_drop_folder(warehouse, args), warehouse, args.every).awaitTermination()
 
 
 def compact(warehouse: Warehouse, args: Arguments) -> None:
@@ -104,12 +119,29 @@ def _nightly_job(warehouse: Warehouse, args: Arguments) -> NightlyJob:
     else:
         bank = CapturedFeeds(TableFolder(spark, args.bank_tables))
     if args.drop_folder:
-        files = DropFolder(spark, args.drop_folder)
+        files = _drop_folder(warehouse, args)
     else:
         files = CapturedFeeds(TableFolder(spark, args.file_tables))
     return NightlyJob(warehouse, bank, files)
 
 
+def _drop_folder(warehouse: Warehouse, args: Arguments) -> DropFolder:
+    names = FileNames(*(DailyFiles(*getattr(args, dataset)) for dataset in vars(STANDARD_NAMES)))
+    return DropFolder(warehouse.spark, args.drop_folder, names, args.archive_folder)
+
+
+def _add_file_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--archive-folder", metavar="FOLDER", help="one archive for all files")
+    for dataset, kind in vars(STANDARD_NAMES).items():
+        command.add_argument(
+            f"--{dataset}",
+            nargs=2,
+            metavar=("PREFIX", "EXTENSION"),
+            default=(kind.prefix, kind.suffix),
+            help=f"how these files are named, by default {kind.prefix} {kind.suffix}",
+        )
+
+
 def _database(settings_file: str) -> tuple[Database, dict]:
     """A database and its further options from a TOML file, which keeps logins off the screen."""
     settings = tomllib.loads(Path(settings_file).read_text())
@@ -138,11 +170,14 @@ def _parser() -> argparse.ArgumentParser:
         files = night.add_mutually_exclusive_group(required=True)
         files.add_argument("--drop-folder", metavar="FOLDER", help="where daily files arrive")
         files.add_argument("--file-tables", metavar="FOLDER", help="daily files kept as tables")
-    command(restate, "date")
-    command(collect, "date").add_argument("--drop-folder", required=True, metavar="FOLDER")
+        _add_file_options(night)
+    command(restate).add_argument("dates", nargs="*", type=parse_run_date, help="DDMMYYYY")
     watching = command(watch)
-    watching.add_argument("--drop-folder", required=True, metavar="FOLDER")
     watching.add_argument("--every", metavar="INTERVAL", help="keep polling, like '1 minute'")
+    for own in (watching, command(overdue), command(terminals, "date"), command(collect, "date")):
+        own.add_argument("--drop-folder", required=True, metavar="FOLDER")
+        _add_file_options(own)
+    command(intake)
     command(compact)
     publishing = command(publish)
     publishing.add_argument("--database", required=True, metavar="TOML")

@@ -5,5 +5,6 @@ from datetime import date, datetime
 LAST_LOADED = date(2024, 2, 28)
 FIRST_WAITING_NIGHT = date(2024, 2, 29)
 LAST_WAITING_NIGHT = date(2024, 3, 2)
+LAST_CHECKED_NIGHT = date(2024, 3, 5)
 SNAPSHOT_INSTANT = datetime(2024, 2, 15, 12)
 FIRST_SCORED_DAY = date(2024, 2, 22)

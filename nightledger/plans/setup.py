@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import functions as F
 
 from nightledger.dimensions import DIMENSIONS
-from nightledger.runtime import scratch_folder
+from nightledger.runtime import for_each, scratch_folder
 from nightledger.sources.feeds import blacklist_entries
 from nightledger.sources.tables import TableFolder
 from nightledger.warehouse.store import Warehouse
@@ -36,28 +36,35 @@ def take_over(
     warehouse: Warehouse,
     stored: TableFolder,
     last_loaded: date,
-    tables: Iterable[str] = tuple(DATASETS.values()),
+    tables: Collection[str] = tuple(DATASETS.values()),
 ) -> None:
     """Start from tables that were loaded up to a day. An existing warehouse is left alone.
 
-    Histories and transactions are used where they lie, so this takes no time however large
-    they are. The black list is built from its files up to that day, and the report starts empty.
+    The tables are never changed. Histories are used where they lie. So are the transactions,
+    unless the warehouse has a report: then they are copied once, organised by day, so that no
+    night has to search them all. The black list is built from its files up to that day, and the
+    report starts empty.
     """
     if warehouse.exists():
         return
     load = warehouse.begin()
-    for table in tables:
+
+    def take(table: str) -> None:
         if table == "passport_blacklist":
             sheets = stored["blacklist_sheets"].where(F.col("file_dt") <= last_loaded)
             load.append(table, blacklist_entries(sheets))
+        elif table == "card_transactions" and "fraud_report" in tables:
+            load.append(table, stored[table])
         elif table != "fraud_report":
             load.adopt(table, stored.path(table))
         load.advance(table, last_loaded)
+
+    for_each(warehouse.spark, tables, take)
     load.commit()
 
 
 def trial_warehouse(
-    stored: TableFolder, last_loaded: date, tables: Iterable[str] = tuple(DATASETS.values())
+    stored: TableFolder, last_loaded: date, tables: Collection[str] = tuple(DATASETS.values())
 ) -> Warehouse:
     """A warehouse in scratch space on top of stored tables, which loads into it never change."""
     warehouse = Warehouse(stored.spark, scratch_folder(stored.spark, "warehouse"))

@@ -178,14 +178,19 @@ SELECT row_id, folder, file_name, line_no, line_text, reason FROM ({_PARSED_LINE
 WHERE line_no <> 1 AND reason IS NOT NULL
 """
 
-_LOADED_LINES = f"""
-SELECT row_id, f[1] AS trans_id, try_cast(f[2] AS TIMESTAMP) AS trans_date,
-       try_cast(replace(f[3], ',', '.') AS DECIMAL(15, 2)) AS amnt,
-       f[4] AS card_num, f[5] AS oper_type, f[6] AS oper_result, f[7] AS terminal, file_dt
-FROM ({_PARSED_LINES})
-WHERE line_no <> 1 AND reason IS NULL AND f[1] NOT IN (SELECT trans_id FROM card_transactions)
-QUALIFY row_number() OVER (PARTITION BY f[1] ORDER BY file_dt, row_id) = 1
-"""
+
+def loaded_lines(order: str) -> str:
+    """The first valid line, in some order, of each id that the stored fact lacks."""
+    return f"""
+    SELECT row_id, f[1] AS trans_id, try_cast(f[2] AS TIMESTAMP) AS trans_date,
+           try_cast(replace(f[3], ',', '.') AS DECIMAL(15, 2)) AS amnt,
+           f[4] AS card_num, f[5] AS oper_type, f[6] AS oper_result, f[7] AS terminal, file_dt
+    FROM ({_PARSED_LINES})
+    WHERE line_no <> 1 AND reason IS NULL AND f[1] NOT IN (SELECT trans_id FROM card_transactions)
+    QUALIFY row_number() OVER (PARTITION BY f[1] ORDER BY {order}) = 1"""
+
+
+_LOADED_LINES = loaded_lines("file_dt, row_id")
 
 APPENDED_TRANSACTIONS = f"SELECT * EXCLUDE (row_id) FROM ({_LOADED_LINES})"
 
@@ -234,6 +239,22 @@ def night_report(night: str) -> str:
 
 BACKFILLED_REPORT = union_of(map(night_report, _NIGHTS))
 
+REPORT_CHANGES = f"""
+WITH published AS MATERIALIZED (
+    (WITH blacklist_sheets AS (FROM main.blacklist_sheets WHERE file_dt < '{_NIGHTS[0]}')
+     FROM ({FRAUD_REPORT}) WHERE report_dt < '{_NIGHTS[0]}')
+    UNION ALL {BACKFILLED_REPORT}
+), restated AS MATERIALIZED (
+    {_after_night(_NIGHTS[-1], f"FROM ({FRAUD_REPORT}) WHERE report_dt <= '{_NIGHTS[-1]}'")}
+), changes AS (
+    SELECT 'added' AS change_kind, * FROM restated ANTI JOIN published USING (trans_id, event_type)
+    UNION ALL SELECT 'withdrawn', * FROM published ANTI JOIN restated USING (trans_id, event_type)
+    UNION ALL SELECT 'corrected', * FROM (FROM restated EXCEPT FROM published)
+              SEMI JOIN published USING (trans_id, event_type)
+)
+SELECT trans_id, event_type, change_kind, event_dt, passport, fio, phone, report_dt FROM changes
+"""
+
 
 def _dataset_row(dataset: str, rows: str, feed: str, feed_date: str) -> str:
     return f"""

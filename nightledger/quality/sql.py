@@ -195,3 +195,32 @@ WITH found AS (
 SELECT trans_id, dataset, trans_date, entity_key, since AS deleted_since
 FROM found WHERE flag <> 'F'
 """
+
+MISSED_DELIVERIES = r"""
+WITH sent (dataset, sender, night) AS (
+    SELECT dataset, folder, try_strptime(regexp_extract(
+               file_name, '^' || dataset || '_([0-9]{8})\.' || extension || '$', 1), '%d%m%Y')::DATE
+    FROM (SELECT 'transactions' AS dataset, 'txt' AS extension, folder, file_name
+          FROM transaction_lines
+          UNION SELECT unnest(['terminals', 'blacklist']), 'xlsx', folder, file_name
+          FROM workbook_files)
+    UNION SELECT 'clients', 'client_extracts', extract_dt FROM client_extracts
+          GROUP BY ROLLUP (extract_dt)
+    UNION SELECT 'accounts', 'account_extracts', extract_dt FROM account_extracts
+          GROUP BY ROLLUP (extract_dt)
+    UNION SELECT 'cards', 'card_extracts', extract_dt FROM card_extracts
+          GROUP BY ROLLUP (extract_dt)
+    UNION SELECT 'terminals', 'terminal_sheets', file_dt FROM terminal_sheets
+          GROUP BY ROLLUP (file_dt)
+    UNION SELECT 'blacklist', 'blacklist_sheets', file_dt FROM blacklist_sheets
+          GROUP BY ROLLUP (file_dt)
+), due AS (
+    SELECT dataset, sender, list(night) AS delivered,
+           unnest(generate_series(coalesce(min(night), DATE '2024-02-29'), DATE '2024-03-05',
+                                  INTERVAL 1 DAY))::DATE AS night
+    FROM sent GROUP BY dataset, sender
+)
+SELECT dataset, sender, night, list_max([d FOR d IN delivered IF d < night]) AS last_delivered,
+       (night - coalesce(last_delivered, DATE '2024-02-28'))::INT AS nights_missed
+FROM due WHERE NOT list_contains(delivered, night)
+"""

@@ -43,6 +43,12 @@ _VERSION = "effective_from timestamp_ntz, effective_to timestamp_ntz, deleted_fl
 _EXTRACT = "row_id bigint, extract_dt date"
 _CHANGE_TIMES = "create_dt timestamp_ntz, update_dt timestamp_ntz"
 _LINE = "row_id bigint, folder string, file_name string, line_no bigint, line_text string"
+_FILE = (
+    "folder string, file_name string, size bigint, modified_ns bigint, "
+    "dataset string, file_dt date"
+)
+_SHEET_ROW = "file_dt date, sheet_row int"
+_DELIVERY = "dataset string, sender string, night date"
 _ALERT = (
     "trans_id string, event_type string, event_dt timestamp_ntz, "
     "passport string, fio string, phone string"
@@ -79,12 +85,20 @@ SCHEMAS = {
     "unreadable_workbooks": (
         "row_id bigint, folder string, file_name string, file_dt date, problem string"
     ),
-    "captured_files": (
-        "folder string, file_name string, size bigint, modified_ns bigint, file_dt date, "
-        "block_offset bigint, content binary"
+    "captured_files": f"{_FILE}, block_offset bigint, content binary",
+    "loaded_files": f"{_FILE}, rows_loaded bigint",
+    "staged_terminal_rows": f"folder string, file_name string, {_SHEET_ROW}, {_TERMINAL}",
+    "terminal_lists": f"folder string, {_SHEET_ROW}, {_TERMINAL}",
+    "terminal_branches": "terminal_id string, folder string",
+    "silent_branches": "folder string, file_dt date",
+    "deliveries": _DELIVERY,
+    "missed_deliveries": f"{_DELIVERY}, last_delivered date, nights_missed int",
+    "days_to_restate": (
+        f"report_dt date, touching bigint, loaded bigint, loaded_amount {AMOUNT_TOTAL}"
     ),
     # The data mart.
     "fraud_report": f"{_ALERT}, report_dt date",
+    "report_changes": f"{_ALERT}, report_dt date, change_kind string, commit_no bigint",
     # Tables kept by the streaming jobs.
     "document_alerts": _ALERT,
     "listed_clients": "client_id string, listed_since date, first_file_dt date, last_file_dt date",

@@ -1,198 +1,222 @@
-"""The drop folder, in which each feeding system has a subfolder for its daily files."""
+"""The drop folder, where daily files arrive: directly, or in one subfolder per sender."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+import re
+from collections.abc import Callable, Collection
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.filesystem import SharedPath
+from nightledger.functions.text import empty_as_null
+from nightledger.functions.times import calendar_day
 from nightledger.operators.rows import union_all
-from nightledger.runtime import materialize, ship_with_tasks, together
+from nightledger.runtime import materialize, ship_with_tasks
 from nightledger.schemas import SCHEMAS
 from nightledger.sources import file_tasks
 from nightledger.sources.feeds import Delivery
-from nightledger.sources.file_names import (
-    BLACKLIST_FILES,
-    TERMINAL_FILES,
-    TRANSACTION_FILES,
-    DailyFiles,
-    daily_file_date,
+from nightledger.sources.file_contents import (
+    CAPTURED,
+    FILE_IDENTITY,
+    ORIGIN,
+    FileContents,
+    line_text,
+    numbered_lines,
 )
-from nightledger.sources.file_tasks import ARCHIVE, BACKUP_SUFFIX
-from nightledger.sources.workbooks import read_blacklist_workbooks, read_terminal_workbooks
-from nightledger.warehouse.store import Warehouse
+from nightledger.sources.file_names import STANDARD_NAMES, TRANSACTION_FEED, FileNames, of_dataset
+from nightledger.sources.file_tasks import BACKUP_SUFFIX
+from nightledger.warehouse.store import Snapshot, Warehouse
 
 ship_with_tasks(file_tasks)
 
-CAPTURED = "captured_files"
+log = logging.getLogger(__name__)
+
 CAPTURE_BLOCK_BYTES = 4 * 1024 * 1024
 
+# The subfolder for each folder's consumed files, unless there is one archive for all.
+ARCHIVE = "archive"
+
 _LISTING = "folder string, file_name string, size bigint, modified_ns bigint"
-_FILE_IDENTITY = ["folder", "file_name", "size", "modified_ns"]
+_NEWER_THAN_ANY_CAPTURE = 2**63 - 1
 
 
 class DropFolder:
-    """Daily files under ``root/<system>/``; consumed ones go to ``root/<system>/archive/``."""
+    """Daily files in ``root/`` or ``root/<sender>/``; the root's own ``folder`` is the empty name.
+
+    Consumed files go to ``archive/`` beside them or, with an ``archive_folder``, to the same
+    place below that. It is relative to the root, or an absolute path on the same file system.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        names: FileNames = STANDARD_NAMES,
+        archive_folder: str | None = None,
+    ):
         self.spark = spark
         self.root = SharedPath(spark, root)
+        self.names = names
+        self._archive_folder = archive_folder
+
+    def senders(self) -> DataFrame:
+        """Each ``folder`` that holds a file, waiting or archived."""
+        both = self._listing(F.explode(F.array("folder", self._archive_path())))
+        return both.select("folder").distinct()
 
     def files(self) -> DataFrame:
-        """The files not yet archived. Daily files have a ``file_dt``; others have none."""
-        return self._listing().withColumn("file_dt", daily_file_date())
+        """The files not yet archived. Daily files have a ``dataset`` and ``file_dt``."""
+        return self.names.classify(self._listing(F.col("folder")))
 
     def status(self) -> DataFrame:
         """Where each delivered file lies now, and whether it is archived, waiting or ignored."""
         name, suffix = F.col("file_name"), len(BACKUP_SUFFIX)
         archived = (
-            self._listing(ARCHIVE)
+            self._listing(self._archive_path())
             .where(name.endswith(BACKUP_SUFFIX))
             .select(
                 "folder",
                 F.left(name, F.length(name) - suffix).alias("file_name"),
                 F.lit("archived").alias("status"),
-                F.concat_ws("/", "folder", F.lit(ARCHIVE), name).alias("final_path"),
+                _path(self._archive_path(), name).alias("final_path"),
             )
         )
         remaining = self.files().select(
             "folder",
             "file_name",
             F.when(F.col("file_dt").isNull(), "ignored").otherwise("waiting").alias("status"),
-            F.concat_ws("/", "folder", name).alias("final_path"),
-        )
-        return union_all([archived, remaining]).select(
-            "folder", "file_name", daily_file_date().alias("file_dt"), "status", "final_path"
+            _path(F.col("folder"), name).alias("final_path"),
         )
+        both = self.names.classify(union_all([archived, remaining]))
+        return both.select("folder", "file_name", "file_dt", "status", "final_path")
 
-    def capture(self, warehouse: Warehouse, run_date: date) -> DataFrame:
+    def capture(self, warehouse: Warehouse, run_date: date = date.max) -> DataFrame:
         """Commit the bytes of all daily files due by a date, each once, and return the files.
 
         Files are read in blocks, so a large one is shared among many tasks.
         """
-        due = materialize(self.files().where(F.col("file_dt") <= run_date), "due-files")
+        due = self.files().where(F.col("file_dt") <= calendar_day(run_date))
+        due = materialize(due, "due-files")
         load = warehouse.begin()
         captured = load[CAPTURED].where(F.col("block_offset") == 0)
-        unseen = due.join(captured, _FILE_IDENTITY, "left_anti")
+        unseen = due.join(captured, FILE_IDENTITY, "left_anti")
         if not unseen.isEmpty():
             last_byte = F.greatest(F.col("size") - 1, F.lit(0))
             offsets = F.explode(F.sequence(F.lit(0), last_byte, F.lit(CAPTURE_BLOCK_BYTES)))
-            blocks = unseen.select(*_FILE_IDENTITY, "file_dt", offsets.alias("block_offset"))
+            blocks = unseen.select(*due.columns, offsets.alias("block_offset"))
             read = partial(file_tasks.read_blocks, block_bytes=CAPTURE_BLOCK_BYTES)
             load.append(CAPTURED, self._in_tasks(blocks, read, SCHEMAS[CAPTURED]))
-            load.advance(CAPTURED, run_date)
             load.commit()
         return due
 
     def archive(self, files: DataFrame) -> int:
         """Move listed files to the archive, and return how many were moved."""
-        moves = self._in_tasks(files, file_tasks.archive_files, "moved bigint")
+        addressed = files.withColumn("archive", self._archive_path())
+        moves = self._in_tasks(addressed, file_tasks.archive_files, "moved bigint")
         return moves.agg(F.sum("moved")).first()[0] or 0
 
-    def collect_due_files(self, warehouse: Warehouse, run_date: date) -> int:
+    def collect_due_files(self, warehouse: Warehouse, run_date: date = date.max) -> int:
         """Capture the due files, then archive them. A stop in between loses and doubles nothing."""
         return self.archive(self.capture(warehouse, run_date))
 
-    def delivery(self, night: date) -> Delivery:
-        """Read the files of one night.
+    def delivery(self, night: date, tables: Snapshot | None = None) -> Delivery:
+        """Read the files of one night, with those that were collected into ``tables``."""
+        listed = materialize(self.files().where(F.col("file_dt") <= night), "due-files")
+        if overdue := listed.where(F.col("file_dt") < night).count():
+            log.warning("%d files of nights before %s still wait in %s", overdue, night, self.root)
+        collected = None
+        if tables is not None and tables.holds(CAPTURED, [night]):
+            collected = FileContents.captured(tables.read(CAPTURED, [night]))
+        return self.read(listed.where(F.col("file_dt") == night), collected)
 
-        They are listed before they are read, and only listed files are archived. A file that
-        arrives in between is therefore never put away unread.
+    def read(self, listed: DataFrame, collected: FileContents | None = None) -> Delivery:
+        """Read the files of a stored listing.
+
+        Only listed files are archived, so one that arrives meanwhile is never put away unread.
         """
-        listed = materialize(self.files().where(F.col("file_dt") == night), "due-files")
-        names = _daily_names(listed)
-
-        def workbooks(kind: DailyFiles) -> DataFrame:
-            content = self.spark.read.format("binaryFile").load(self._patterns(names, kind))
-            read = content.select(*_origin(), F.col("content").alias("file_bytes"))
-            # The file source skips empty files, but they must be reported as unreadable.
-            empty = listed.where(F.col("size") == 0).withColumn("file_bytes", F.lit(b""))
-            return union_all([read, empty.select("folder", "file_name", "file_bytes")])
-
-        terminals, blacklist, lines = together(
-            self.spark,
-            lambda: read_terminal_workbooks(workbooks(TERMINAL_FILES)),
-            lambda: read_blacklist_workbooks(workbooks(BLACKLIST_FILES)),
-            lambda: self._lines(names),
-        )
-        return Delivery(
-            terminal_sheets=terminals.rows.withColumn("row_id", F.struct("folder", "sheet_row")),
-            blacklist_sheets=blacklist.rows,
-            transaction_lines=lines,
-            unreadable_workbooks=terminals.unreadable.unionByName(blacklist.unreadable),
-            archive=partial(self.archive, listed),
-        )
+        contents = self._contents(listed)
+        delivery = (contents.plus(collected) if collected else contents).unpacked()
+
+        def archive(datasets: Collection[str]) -> int:
+            loaded = listed.where(F.col("dataset").isin(*datasets))
+            unread = delivery.unreadable_workbooks
+            return self.archive(loaded.join(unread, ["folder", "file_name"], "left_anti"))
+
+        return replace(delivery, archive=archive)
 
     def transaction_lines(self) -> DataFrame:
         """The numbered lines of all waiting transaction files, whatever their dates."""
-        return self._lines(_daily_names(self.files()))
+        return numbered_lines(self._contents(of_dataset(self.files(), TRANSACTION_FEED)).raw_lines)
 
     def watch_transactions(self) -> DataFrame:
         """A stream of the lines of arriving transaction files, for :func:`numbered_lines`."""
-        pattern = f"{self.root}/*/{TRANSACTION_FILES.prefix}*{TRANSACTION_FILES.suffix}"
+        kind = self.names.transactions
         # By default the source forgets files, and skips late ones, after seven days.
         reader = self.spark.readStream.option("maxFileAge", "36500d")
-        return _raw_lines(reader.text(pattern, lineSep="\n"))
-
-    def _patterns(self, names: list[str], kind: DailyFiles) -> list[str]:
-        return [f"{self.root}/*/{name}" for name in names if name.startswith(kind.prefix)]
+        pattern = self._anywhere(f"{_literally(kind.prefix)}*{_literally(kind.suffix)}")
+        return self._raw_lines(reader.text(pattern, lineSep="\n"))
+
+    def _contents(self, listed: DataFrame) -> FileContents:
+        # There are at most three distinct names for each date.
+        is_text = F.col("dataset") == TRANSACTION_FEED
+        names = (F.collect_set(F.when(which, F.col("file_name"))) for which in (is_text, ~is_text))
+        texts, books = (
+            [self._anywhere(_literally(name)) for name in own] for own in listed.agg(*names).first()
+        )
+        content = F.col("content").alias("file_bytes")
+        workbooks = self._with_origin(self.spark.read.format("binaryFile").load(books), content)
+        # The file source skips empty files, but they must be reported as unreadable.
+        empty = listed.where(~is_text & (F.col("size") == 0)).select(*ORIGIN, F.lit(b""))
+        lines = self._raw_lines(self.spark.read.text(texts, lineSep="\n"))
+        return FileContents(listed, lines, workbooks.union(empty))
+
+    def _anywhere(self, name_pattern: str) -> str:
+        return f"{self.root}/{{*/,}}{name_pattern}"
+
+    def _raw_lines(self, text: DataFrame) -> DataFrame:
+        split_start = F.col("_metadata.file_block_start").alias("split_start")
+        return self._with_origin(text, split_start, line_text("value"))
+
+    def _with_origin(self, scan: DataFrame, *columns: Column) -> DataFrame:
+        """Some columns of a file source, after those that say where each row comes from."""
+        parts = F.array_remove(F.split("_metadata.file_path", "/"), "")
+        depth = len([part for part in str(self.root).split("/") if part])
+        encoded = F.when(F.size(parts) > depth + 1, F.get(parts, depth)).otherwise("")
+        placed = scan.select(
+            F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("folder"),
+            F.col("_metadata.file_name").alias("file_name"),
+            F.lit(_NEWER_THAN_ANY_CAPTURE).alias("modified_ns"),
+            F.struct(*columns).alias("rest"),
+        )
+        return self.names.classify(placed).select(*ORIGIN, "rest.*")
 
-    def _lines(self, names: list[str]) -> DataFrame:
-        text = self.spark.read.text(self._patterns(names, TRANSACTION_FILES), lineSep="\n")
-        return numbered_lines(_raw_lines(text))
+    def _archive_path(self) -> Column:
+        """Where the consumed files of a ``folder`` go."""
+        if self._archive_folder is None:
+            return _path(F.col("folder"), F.lit(ARCHIVE))
+        return _path(F.lit(self._archive_folder), F.col("folder"))
 
-    def _listing(self, subfolder: str = "") -> DataFrame:
-        # Only the names of the feeding systems are listed here; tasks list their files.
-        names = F.split(F.lit("/".join(self.root.names())), "/")
-        folders = self.spark.range(1).select(F.explode(F.array_remove(names, "")).alias("folder"))
-        list_files = partial(file_tasks.list_files, subfolder=subfolder)
-        return self._in_tasks(folders, list_files, _LISTING)
+    def _listing(self, path: Column) -> DataFrame:
+        """The files at a path for each folder. Only the root is listed here; tasks do the rest."""
+        archive = (self._archive_folder or ARCHIVE).split("/")[0]
+        names = "/".join(["", *(name for name in self.root.names() if name != archive)])
+        folders = self.spark.range(1).select(F.explode(F.split(F.lit(names), "/")).alias("folder"))
+        return self._in_tasks(folders.withColumn("path", path), file_tasks.list_files, _LISTING)
 
     def _in_tasks(self, rows: DataFrame, work: Callable, schema: str) -> DataFrame:
         spread = rows.repartition(self.spark.sparkContext.defaultParallelism, *rows.columns)
         return spread.mapInArrow(partial(work, root=str(self.root)), schema)
 
 
-def numbered_lines(raw: DataFrame) -> DataFrame:
-    """Give raw lines their ``line_no`` without bringing a file's lines together.
+def _path(*parts: Column) -> Column:
+    return F.concat_ws("/", *map(empty_as_null, parts))
 
-    A task reads its split of a file in order, so a line's number is its place in the split
-    plus the number of lines in the splits before.
-    """
-    placed = materialize(raw.withColumn("place", F.monotonically_increasing_id()), "lines")
-    split = ["folder", "file_name", "split_start"]
-    so_far = Window.partitionBy("folder", "file_name").orderBy("split_start")
-    offsets = (
-        placed.groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
-        .select(*split, (F.sum("lines").over(so_far) - F.col("last_place")).alias("offset"))
-    )
-    line_no = (F.col("place") + F.col("offset")).alias("line_no")
-    return placed.join(offsets, split).select("row_id", "folder", "file_name", line_no, "line_text")
-
-
-def _daily_names(files: DataFrame) -> list[str]:
-    """The distinct names of daily files: at most three for each date."""
-    return files.dropna(subset=["file_dt"]).agg(F.collect_set("file_name")).first()[0]
-
-
-def _raw_lines(text: DataFrame) -> DataFrame:
-    return text.select(
-        *_origin(),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
-    )
-
-
-def _origin() -> list[Column]:
-    """Where a row of a file source comes from. Rows read from files have no ``row_id``."""
-    encoded = F.split_part(F.col("_metadata.file_path"), F.lit("/"), F.lit(-2))
-    return [
-        F.lit(None).cast("bigint").alias("row_id"),
-        F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("folder"),
-        F.col("_metadata.file_name").alias("file_name"),
-    ]
+
+def _literally(name: str) -> str:
+    """A glob pattern that matches just this name."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)

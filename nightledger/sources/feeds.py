@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 from typing import TYPE_CHECKING, Protocol
@@ -20,6 +20,7 @@ from nightledger.sources.file_names import TRANSACTION_FILES
 
 if TYPE_CHECKING:
     from nightledger.sources.tables import Tables
+    from nightledger.warehouse.store import Snapshot
 
 
 @dataclass(frozen=True, eq=False)
@@ -50,13 +51,17 @@ class Extract:
 
 @dataclass(frozen=True, eq=False)
 class Delivery:
-    """The contents of one night's daily files. ``archive`` puts the files away."""
+    """The contents of some daily files, and a list of the ``files`` if they are real ones.
+
+    ``archive`` puts away the files of the datasets named, except for unreadable workbooks.
+    """
 
     terminal_sheets: DataFrame
     blacklist_sheets: DataFrame
     transaction_lines: DataFrame
     unreadable_workbooks: DataFrame | None = None
-    archive: Callable[[], object] = lambda: None
+    files: DataFrame | None = None
+    archive: Callable[[Collection[str]], object] = lambda datasets: None
 
 
 class BankSource(Protocol):
@@ -64,7 +69,8 @@ class BankSource(Protocol):
 
 
 class FileSource(Protocol):
-    def delivery(self, night: date) -> Delivery: ...
+    def delivery(self, night: date, tables: Snapshot | None = None) -> Delivery:
+        """A night's files, with those that have been collected into a warehouse's ``tables``."""
 
 
 class CapturedFeeds:
@@ -77,7 +83,7 @@ class CapturedFeeds:
         copy = self._tables[dimension.feed].where(F.col("extract_dt") == night)
         return extract_from(copy, dimension, watermark)
 
-    def delivery(self, night: date) -> Delivery:
+    def delivery(self, night: date, tables: Snapshot | None = None) -> Delivery:
         of_night = F.col("file_dt") == night
         named_for_night = F.col("file_name") == TRANSACTION_FILES.name(night)
         return Delivery(

@@ -36,12 +36,34 @@ class DailyFiles:
 TRANSACTION_FILES = DailyFiles("transactions_", ".txt")
 TERMINAL_FILES = DailyFiles("terminals_", ".xlsx")
 BLACKLIST_FILES = DailyFiles("blacklist_", ".xlsx")
-DAILY_FILES = (TRANSACTION_FILES, TERMINAL_FILES, BLACKLIST_FILES)
 
+# The datasets that come as daily files.
+TRANSACTION_FEED, TERMINAL_FEED, BLACKLIST_FEED = "transactions", "terminals", "blacklist"
 
-def daily_file_date() -> Column:
-    """The date in ``file_name`` if it names a daily file of any kind."""
-    return F.coalesce(*(kind.file_date() for kind in DAILY_FILES))
+
+@dataclass(frozen=True)
+class FileNames:
+    """How the daily files of each dataset are named."""
+
+    transactions: DailyFiles = TRANSACTION_FILES
+    terminals: DailyFiles = TERMINAL_FILES
+    blacklist: DailyFiles = BLACKLIST_FILES
+
+    def classify(self, files: DataFrame) -> DataFrame:
+        """Add each file's ``dataset`` and ``file_dt``; both are null unless it is a daily file."""
+        dates = {dataset: kind.file_date() for dataset, kind in vars(self).items()}
+        dataset = F.coalesce(*(F.when(day.isNotNull(), name) for name, day in dates.items()))
+        return files.withColumns({"dataset": dataset, "file_dt": F.coalesce(*dates.values())})
+
+
+STANDARD_NAMES = FileNames()
+
+
+def of_dataset(files: DataFrame, dataset: str) -> DataFrame:
+    """The rows of one dataset's daily files. Unless classified, files go by the standard names."""
+    if "dataset" in files.columns:
+        return files.where(F.col("dataset") == dataset)
+    return getattr(STANDARD_NAMES, dataset).select(files)
 
 
 def parse_run_date(text: str) -> date:

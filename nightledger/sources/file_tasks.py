@@ -5,15 +5,17 @@ Spark's file sources can't do this part: they skip empty and hidden files and mo
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
 
-# Where a consumed file goes: this subfolder, with this suffix.
-ARCHIVE = "archive"
+# What a consumed file's name ends in.
 BACKUP_SUFFIX = ".backup"
 
+_SEARCH_BYTES = 64 * 1024
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -24,31 +26,36 @@ def locate(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(root.replace("s3a://", "s3://", 1))
 
 
-def list_files(folders: Batches, root: str, subfolder: str) -> Batches:
-    """The files that lie directly in each folder, or in a subfolder of it."""
+def list_files(folders: Batches, root: str) -> Batches:
+    """The files that lie directly in each ``folder``'s ``path``, which is relative to the root."""
     system, base = locate(root)
     for batch in folders:
-        for folder in batch["folder"].to_pylist():
-            path = f"{base}/{folder}/{subfolder}".rstrip("/")
+        for row in batch.to_pylist():
+            path = _joined(base, row.pop("path"))
             if system.get_file_info(path).type != fs.FileType.Directory:
                 continue
             files = [info for info in system.get_file_info(fs.FileSelector(path)) if info.is_file]
             if files:
-                yield pa.RecordBatch.from_pylist([{"folder": folder, **_facts(f)} for f in files])
+                yield pa.RecordBatch.from_pylist([row | _facts(file) for file in files])
 
 
 def read_blocks(blocks: Batches, root: str, block_bytes: int) -> Batches:
-    """Add the ``content`` of each block, given by folder, file name and offset."""
+    """Add the ``content`` of each block, given by folder, file name and offset.
+
+    A block holds the whole of each line that starts in it, so it can be parsed on its own.
+    """
     system, base = locate(root)
     for batch in blocks:
         for place, block in enumerate(batch.to_pylist()):
-            with system.open_input_file(f"{base}/{block['folder']}/{block['file_name']}") as file:
-                content = file.read_at(block_bytes, block["block_offset"])
+            offset = block["block_offset"]
+            with system.open_input_file(_joined(base, block["folder"], block["file_name"])) as file:
+                start, end = _line_start(file, offset), _line_start(file, offset + block_bytes)
+                content = file.read_at(end - start, start)
             yield batch.slice(place, 1).append_column("content", pa.array([content], pa.binary()))
 
 
 def archive_files(files: Batches, root: str) -> Batches:
-    """Move files to their archive and say how many moved. Safe to run again after a failure.
+    """Move files to their ``archive`` and say how many moved. Safe to run again after a failure.
 
     A file that is gone, or has changed since it was listed, is left alone.
     """
@@ -56,15 +63,29 @@ def archive_files(files: Batches, root: str) -> Batches:
     moved = 0
     for batch in files:
         for file in batch.to_pylist():
-            folder = f"{base}/{file['folder']}"
-            found = system.get_file_info(f"{folder}/{file['file_name']}")
+            found = system.get_file_info(_joined(base, file["folder"], file["file_name"]))
             if found.is_file and _facts(found).items() <= file.items():
-                system.create_dir(f"{folder}/{ARCHIVE}")
-                system.move(found.path, _free_name(system, f"{folder}/{ARCHIVE}/{found.base_name}"))
+                archive = _joined(base, file["archive"])
+                system.create_dir(archive)
+                system.move(found.path, _free_name(system, f"{archive}/{found.base_name}"))
                 moved += 1
     yield pa.RecordBatch.from_pydict({"moved": [moved]})
 
 
+def _joined(*parts: str) -> str:
+    return posixpath.normpath(posixpath.join(*parts))
+
+
+def _line_start(file: pa.NativeFile, offset: int) -> int:
+    """Where the first line starts at or after an offset, or else where the file ends."""
+    while 0 < offset < file.size():
+        found = file.read_at(_SEARCH_BYTES, offset - 1).find(b"\n")
+        if found >= 0:
+            return offset + found
+        offset += _SEARCH_BYTES
+    return min(offset, file.size())
+
+
 def _facts(file: fs.FileInfo) -> dict:
     return {"file_name": file.base_name, "size": file.size, "modified_ns": file.mtime_ns}
 

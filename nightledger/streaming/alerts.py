@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.payments import each_once, rejected, trans_day
-from nightledger.functions.times import DAY, interval, slot_of, slot_start
+from nightledger.functions.times import DAY, Span, interval, slot_of, slot_start
 from nightledger.operators.rows import distinct_days
 from nightledger.operators.skew import salted_join
 from nightledger.rules.alerts import as_alerts
@@ -23,8 +23,8 @@ from nightledger.rules.enrichment import SUSPECT, Enrichment
 from nightledger.rules.enumeration import ENUMERATION_WINDOW, client_attempts, flag_enumeration
 from nightledger.runtime import materialize
 from nightledger.sources.tables import Tables, open_tables
-from nightledger.streaming.runner import StreamJob
-from nightledger.warehouse.store import Load
+from nightledger.streaming.runner import REPLAY_DELIVERIES, StreamJob
+from nightledger.warehouse.store import Load, Snapshot
 
 BURST_WINDOW = timedelta(minutes=20)
 BURST_REJECTS = 3
@@ -142,31 +142,40 @@ def _days(transactions: DataFrame) -> list[date]:
 
 
 def _with_adjacent(days: list[date]) -> set[date]:
-    return {day + DAY * shift for day in days for shift in (-1, 0, 1)}
+    return {near for day in days for near in Span.of_days(day, day).widened(DAY, DAY).days()}
 
 
-def stream_document_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def _replayed(job: StreamJob, tables: Tables, deliveries: int | None) -> Snapshot:
+    return job.replay(tables["card_transactions"], "file_dt", deliveries)
+
+
+def stream_document_alerts(
+    spark: SparkSession, data_dir: str, deliveries: int | None = REPLAY_DELIVERIES
+) -> DataFrame:
     """Raise the three document alerts as transactions arrive, and return the alert table."""
     tables = open_tables(spark, data_dir)
-    replayed = document_alerts_job(tables).replay(tables["card_transactions"], "file_dt")
-    return replayed["document_alerts"]
+    return _replayed(document_alerts_job(tables), tables, deliveries)["document_alerts"]
 
 
-def stream_different_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_different_cities(
+    spark: SparkSession, data_dir: str, deliveries: int | None = REPLAY_DELIVERIES
+) -> DataFrame:
     """Detect two-city use across batches and midnight, and return the alert table."""
     tables = open_tables(spark, data_dir)
-    return city_alerts_job(tables).replay(tables["card_transactions"], "file_dt")["city_alerts"]
+    return _replayed(city_alerts_job(tables), tables, deliveries)["city_alerts"]
 
 
-def stream_amount_enumeration(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_amount_enumeration(
+    spark: SparkSession, data_dir: str, deliveries: int | None = REPLAY_DELIVERIES
+) -> DataFrame:
     """Detect balance guessing on a stream, and return the alerts that hold in the end."""
     tables = open_tables(spark, data_dir)
-    replayed = enumeration_alerts_job(tables).replay(tables["card_transactions"], "file_dt")
-    return replayed["enumeration_alerts"]
+    return _replayed(enumeration_alerts_job(tables), tables, deliveries)["enumeration_alerts"]
 
 
-def stream_terminal_reject_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_terminal_reject_bursts(
+    spark: SparkSession, data_dir: str, deliveries: int | None = REPLAY_DELIVERIES
+) -> DataFrame:
     """Watch terminals on a stream, and return the windows with a burst of declines."""
-    transactions = open_tables(spark, data_dir)["card_transactions"]
-    windows = terminal_windows_job().replay(transactions, "file_dt")["terminal_windows"]
-    return windows.where(F.col("rejects") >= BURST_REJECTS)
+    replayed = _replayed(terminal_windows_job(), open_tables(spark, data_dir), deliveries)
+    return replayed["terminal_windows"].where(F.col("rejects") >= BURST_REJECTS)

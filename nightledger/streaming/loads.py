@@ -15,12 +15,13 @@ from nightledger.plans.facts import TRANSACTIONS, load_transactions
 from nightledger.plans.histories import load_captured_night
 from nightledger.plans.setup import trial_warehouse
 from nightledger.rules.screening import holders_of
-from nightledger.sources.drop_folder import DropFolder, numbered_lines
+from nightledger.sources.drop_folder import DropFolder
 from nightledger.sources.feeds import usable_blacklist_rows
+from nightledger.sources.file_contents import numbered_lines
 from nightledger.sources.file_names import TRANSACTION_FILES
 from nightledger.sources.tables import TableFolder, Tables, open_tables
 from nightledger.sources.transaction_files import FIELDS
-from nightledger.streaming.runner import StreamJob
+from nightledger.streaming.runner import REPLAY_DELIVERIES, StreamJob
 from nightledger.warehouse.store import Load, Warehouse
 
 LISTED_CLIENTS = "listed_clients"
@@ -74,28 +75,37 @@ def screening_job(tables: Tables) -> StreamJob:
 
 
 def stream_transaction_ingest(
-    spark: SparkSession, data_dir: str, last_loaded: date = LAST_LOADED
+    spark: SparkSession,
+    data_dir: str,
+    last_loaded: date = LAST_LOADED,
+    deliveries: int | None = None,
 ) -> DataFrame:
     """Ingest the waiting transaction files as they arrive, and return the rows appended."""
     stored = TableFolder(spark, data_dir)
     warehouse = trial_warehouse(stored, last_loaded, [TRANSACTIONS])
     before = warehouse.committed()
-    lines = stored["transaction_lines"]
-    after = transaction_ingest_job().replay(lines, TRANSACTION_FILES.file_date(), warehouse)
+    lines, file_date = stored["transaction_lines"], TRANSACTION_FILES.file_date()
+    after = transaction_ingest_job().replay(lines, file_date, deliveries, warehouse)
     return after.rows_not_shared_with(before, TRANSACTIONS).select(*FIELDS, "file_dt")
 
 
 def stream_card_history(
-    spark: SparkSession, data_dir: str, last_loaded: date = LAST_LOADED
+    spark: SparkSession,
+    data_dir: str,
+    last_loaded: date = LAST_LOADED,
+    deliveries: int | None = None,
 ) -> DataFrame:
     """Merge card extracts into the history as they arrive, and return the whole history."""
     stored = TableFolder(spark, data_dir)
     warehouse = trial_warehouse(stored, last_loaded, [CARDS.history])
-    tables = history_job(CARDS).replay(stored[CARDS.feed], CARDS.feed_date, warehouse)
+    tables = history_job(CARDS).replay(stored[CARDS.feed], CARDS.feed_date, deliveries, warehouse)
     return tables[CARDS.history].drop("row_id")
 
 
-def stream_blacklist_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_blacklist_screening(
+    spark: SparkSession, data_dir: str, deliveries: int | None = REPLAY_DELIVERIES
+) -> DataFrame:
     """Screen black-list files as they arrive, and return the table of listed clients."""
     tables = open_tables(spark, data_dir)
-    return screening_job(tables).replay(tables["blacklist_sheets"], "file_dt")[LISTED_CLIENTS]
+    replayed = screening_job(tables).replay(tables["blacklist_sheets"], "file_dt", deliveries)
+    return replayed[LISTED_CLIENTS]

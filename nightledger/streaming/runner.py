@@ -16,7 +16,8 @@ from nightledger.operators.rows import distinct_days
 from nightledger.runtime import materialize, scratch_folder, scratch_scope
 from nightledger.warehouse.store import Load, Snapshot, Warehouse
 
-REPLAY_DELIVERIES = 2
+# In how many deliveries the ready-made queries replay a table, unless their caller says.
+REPLAY_DELIVERIES = 3
 
 
 @dataclass(frozen=True)
@@ -59,18 +60,19 @@ class StreamJob:
         self,
         rows: DataFrame,
         delivered_on: Column | str,
+        deliveries: int | None = None,
         warehouse: Warehouse | None = None,
-        deliveries: int = REPLAY_DELIVERIES,
     ) -> Snapshot:
         """Feed stored rows to the job in order of delivery, and return the resulting tables.
 
-        The dates arrive in a few groups. The job stops after each and resumes for the next.
+        The dates arrive in that many ``deliveries``, or with ``None`` each on its own. The job
+        stops after each delivery and resumes for the next.
         """
         spark = rows.sparkSession
         warehouse = warehouse or Warehouse(spark, scratch_folder(spark, "warehouse"))
         day = F.coalesce(delivered_on, F.lit(date.max))
         days = distinct_days(rows, day)
-        group_size = math.ceil(len(days) / deliveries) or 1
+        group_size = math.ceil(len(days) / deliveries) if days and deliveries else 1
         with scratch_scope(spark):
             landing = scratch_folder(spark, "landing")
             for first in range(0, len(days), group_size):

@@ -39,6 +39,9 @@ DAY_COLUMNS = {
     "unusable_blacklist_rows": "file_dt",
     "unreadable_workbooks": "file_dt",
     "captured_files": "file_dt",
+    "staged_terminal_rows": "file_dt",
+    "terminal_lists": "file_dt",
+    "silent_branches": "file_dt",
     "document_alerts": "event_dt",
     "card_uses": "trans_date",
     "city_alerts": "event_dt",
@@ -73,10 +76,17 @@ class Segment:
 
 @dataclass(frozen=True)
 class TableState:
-    """One row of the run state."""
+    """One row of the run state. ``before_update`` is kept if the last day may be loaded anew."""
 
     last_update: date = NEVER_LOADED
     segments: tuple[Segment, ...] = ()
+    before_update: tuple[Segment, ...] | None = None
+
+    @classmethod
+    def parse(cls, row: dict) -> TableState:
+        lists = (row["segments"], row.get("before_update"))
+        segments = (None if own is None else tuple(Segment(**s) for s in own) for own in lists)
+        return cls(date.fromisoformat(row["last_update"]), *segments)
 
 
 class Snapshot:
@@ -95,6 +105,16 @@ class Snapshot:
         """A table, or only the files that may hold the given partitions."""
         return self._scan(table, self._segments(table, partitions))
 
+    def holds(self, table: str, partitions: Partitions | None = None) -> bool:
+        """Whether a table has any files for the given partitions. No job is run."""
+        return bool(self._segments(table, partitions))
+
+    def can_open(self, table: str, day: date) -> bool:
+        """Whether a day is still to come for a table, or is its last and can be loaded anew."""
+        state = self._state(table)
+        is_revisable = day == state.last_update and state.before_update is not None
+        return day > state.last_update or is_revisable
+
     def watermark(self, table: str) -> date:
         """The last day for which the table was loaded."""
         return self._state(table).last_update
@@ -150,7 +170,7 @@ class Load(Snapshot):
         self, table: str, rows: DataFrame, key: Sequence[str], partitions: Partitions | None = None
     ) -> DataFrame:
         """Add and return those rows whose key the given partitions don't hold yet."""
-        if self._segments(table, partitions):
+        if self.holds(table, partitions):
             seen = self.read(table, partitions).select(F.struct(*key).alias("_seen"))
             rows = rows.join(seen, F.struct(*key) == F.col("_seen"), "left_anti")
         return self.append(table, rows)
@@ -160,10 +180,31 @@ class Load(Snapshot):
         kept = [s for s in self._segments(table) if not s.may_hold(partitions)]
         self._set_segments(table, [*kept, *self._write(table, rows)])
 
+    def revise(self, table: str, rows: DataFrame, partitions: Partitions | None = None) -> bool:
+        """Like :meth:`replace`, but only if that makes a difference; says whether it did."""
+        if self.holds(table, partitions):
+            stored = self.read(table, partitions)
+            rows = rows.select(stored.columns)
+            differences = rows.exceptAll(stored).union(stored.exceptAll(rows))
+        else:
+            differences = rows
+        if differences.isEmpty():
+            return False
+        self.replace(table, rows, partitions)
+        return True
+
+    def open_day(self, table: str, day: date) -> None:
+        """Put a table as it stood before a day, so that the day can be loaded, or loaded anew."""
+        if not self.can_open(table, day):
+            raise ValueError(f"{day} is closed in {table}")
+        state = self._state(table)
+        before = state.segments if day > state.last_update else state.before_update
+        self.tables[table] = TableState(day, before, before)
+
     def advance(self, table: str, day: date) -> None:
         """Move a table's watermark forward to a day; it never moves back."""
-        state = self._state(table)
-        self.tables[table] = replace(state, last_update=max(day, state.last_update))
+        if day > self.watermark(table):
+            self.tables[table] = TableState(day, self._state(table).segments)
 
     def commit(self) -> Snapshot:
         """Make all changes visible in one step. A load without any leaves no commit."""
@@ -222,13 +263,7 @@ class Warehouse:
         """The warehouse as of a commit, by default the newest. Commit 0 is the empty state."""
         number = self._last_commit() if number is None else number
         text = self._state_file(number).read_text() if number else ""
-        tables = {
-            row["table"]: TableState(
-                date.fromisoformat(row["last_update"]),
-                tuple(Segment(**segment) for segment in row["segments"]),
-            )
-            for row in map(json.loads, text.splitlines())
-        }
+        tables = {row["table"]: TableState.parse(row) for row in map(json.loads, text.splitlines())}
         return Snapshot(self, number, tables)
 
     def begin(self) -> Load:

@@ -21,6 +21,13 @@ from nightledger.schemas import SCHEMAS, column_types
 OPEN = "2999-12-31"
 SMALL_HOT_KEY_ROWS = 40
 
+# The event types, in the order in which they sort.
+GUESSING = "Amount Enumeration"
+LISTED = "Black list client"
+CITIES = "Diff cities within 1 hour"
+EXPIRED = "Expired passports transactions"
+ENDED = "Ineffective agreement"
+
 _TYPES = {
     "string": (pa.string(), str),
     "bigint": (pa.int64(), int),
@@ -107,6 +114,69 @@ def small_bank(valid_to=None, **client) -> dict[str, list[dict]]:
     }
 
 
+def alerting_bank() -> dict[str, list[dict]]:
+    """The small bank, whose client's passport expires on 1 March, agreement ends on the 2nd and
+    listing starts on the 3rd. An unknown card is used in both cities and at an unknown terminal."""
+    repeated = payment("a", "2021-03-01 10:00", is_fraud=True)
+    payments = [
+        repeated,
+        repeated,
+        payment("b", "2021-03-01 11:00", "C1", "T2", 50, "REJECT", is_fraud=True)
+        | {"file_dt": "2021-03-02"},
+        payment("c", "2021-03-02 10:00", "C2", amount=None, is_fraud=False),
+        payment("d", "2021-03-03 10:00:01", "C2", amount=7),
+        payment("e", "2021-03-01 12:00", "X", "T2", 5, "REJECT"),
+        payment("f", "2021-03-01 12:10", "X", "T1", 5),
+        payment("g", "2021-03-01 12:10", "X", "T9", 1),
+    ]
+    listed = [dict(file_dt="2021-03-05", entry_dt="2021-03-03", passport_num="0000111111")]
+    bank = small_bank(valid_to="2021-03-02", passport_valid_to="2021-03-01")
+    return bank | {"card_transactions": payments, "blacklist_sheets": listed}
+
+
+def linked_people() -> dict[str, list[dict]]:
+    """Made-up clients: P1 once shared a passport with P2, who shares a phone with the listed P3."""
+
+    def client(key, passport, phone, expiry=None, *span, **flag) -> dict:
+        person = dict(client_id=key, passport_num=passport, phone=phone, passport_valid_to=expiry)
+        return version(*span, **flag, **person)
+
+    def entry(file_day: int, entry_dt: str | None, passport: str) -> dict:
+        return dict(file_dt=f"2024-01-0{file_day}", entry_dt=entry_dt, passport_num=passport)
+
+    noon, noon_before = "2024-02-15 12:00", "2024-02-14 12:00"
+    return {
+        "client_hist": [
+            client("P1", "00 11", "1", "2024-02-29"),
+            client("P2", "0011", None, None, "2020-01-01", "2020-12-31"),
+            client("P2", "0022", "2 2", "2024-03-31", "2021-01-01"),
+            client("P3", "0033", "22", "2024-03-01", flag="Y"),
+            client("P4", "1", " "),
+        ],
+        "account_hist": [
+            version(account_num="A1", client="P1", valid_to="2024-03-30"),
+            version(account_num="A3", client="P3", valid_to="2024-03-01"),
+        ],
+        "card_hist": [
+            version("2020-01-01", noon_before, card_num="C1", account_num="A1"),
+            version(noon, card_num="C1", account_num="A3"),
+            version("2019-06-01", "2020-05-31", card_num="C2", account_num="A1"),
+            version("2020-06-01", noon_before, card_num="C2", account_num="A1"),
+            version(card_num="C3", account_num="none"),
+        ],
+        "blacklist_sheets": [
+            entry(2, "2024-01-02", "0033"),
+            entry(3, "2024-01-03", "0021"),
+            entry(3, None, "0011"),
+            entry(5, "2024-01-01", " 00 33"),
+        ],
+        "card_transactions": [
+            payment("before noon", "2024-02-15 11:59:59"),
+            payment("at noon", noon, is_fraud=True),
+        ],
+    }
+
+
 def workbook(sheets: dict[str, dict[int, list] | str], shared: bool = False) -> bytes:
     """An .xlsx file. A sheet maps row numbers to cells, or is the XML of its rows."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'

@@ -7,16 +7,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightledger.analytics.activity import card_velocity
+from nightledger.analytics.routes import city_pair_counts
 from nightledger.dimensions import CARDS
+from nightledger.operators.rows import possibly_among
 from nightledger.operators.sequences import along_keys
-from nightledger.operators.skew import HOT_KEY_ROWS_SETTING, MAX_PIECES
-from nightledger.rules.cities import rule_different_cities_lookback
+from nightledger.operators.skew import HOT_KEY_ROWS_SETTING, MAX_PIECES, HotKeys, Slices
+from nightledger.plans import facts
+from nightledger.plans.nightly import nightly_backfill
+from nightledger.plans.setup import take_over
+from nightledger.rules.cities import rule_different_cities, rule_different_cities_lookback
 from nightledger.rules.documents import rule_expired_passport
 from nightledger.rules.enrichment import enrich_transactions
+from nightledger.rules.enumeration import rule_amount_enumeration
+from nightledger.rules.report import fraud_report
 from nightledger.sources.feeds import CapturedFeeds
 from nightledger.sources.tables import TableFolder
 from nightledger.warehouse.store import Warehouse
-from tests.support import payment, small_bank, write_tables
+from tests.support import frame, ids_of, payment, rows_of, small_bank, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -91,3 +98,78 @@ def test_the_greatest_number_of_slices_still_plans_and_runs(cluster):
     rows = cluster.range(10 * MAX_PIECES).withColumns({"key": F.lit("hot"), "rank": F.lit(1)})
     ranked = along_keys(rows, "key", ["id"], lambda own, order: order.running(own, {"rank": F.sum}))
     assert ranked.where("rank = id + 1").count() == 10 * MAX_PIECES
+
+
+def test_more_than_a_thousand_hot_keys_are_all_salted(cluster):
+    rows = cluster.range(1200 * 40).withColumn("key", (F.col("id") % 1200).cast("string"))
+    assert rows.where(HotKeys.find(rows, "key").salts("key") == 1).isEmpty()
+
+
+@pytest.fixture
+def passes(spark, monkeypatch):
+    """Counts how often any job reads the first transaction of a folder's fact table."""
+    count, read = spark.sparkContext.accumulator(0), TableFolder.__getitem__
+    noted = F.udf(lambda key: count.add(key == "0") or True, "boolean").asNondeterministic()
+
+    def counted(folder: TableFolder, table: str):
+        rows = read(folder, table)
+        return rows.where(noted("trans_id")) if table == "card_transactions" else rows
+
+    monkeypatch.setattr(TableFolder, "__getitem__", counted)
+    return count
+
+
+@pytest.mark.parametrize(
+    "rule", [rule_expired_passport, rule_different_cities, rule_amount_enumeration]
+)
+def test_a_rule_reads_the_fact_twice_even_with_hot_keys(cluster, corporate_dir, passes, rule):
+    rule(cluster, corporate_dir).collect()
+    assert 0 < passes.value <= 2
+
+
+def test_nights_read_a_fact_that_was_taken_over_only_once(spark, corporate_dir, passes):
+    nightly_backfill(spark, corporate_dir, date(2024, 2, 1), date(2024, 2, 2))
+    assert passes.value == 1
+
+
+def test_rebuilding_one_day_opens_three(spark, warehouse, tmp_path):
+    payments = [payment(str(day), f"2021-03-0{day} 12:00") for day in range(1, 8)]
+    bank = small_bank(valid_to="2020-01-01")
+    stored = write_tables(tmp_path / "tables", **bank, card_transactions=payments)
+    take_over(warehouse, TableFolder(spark, stored), date(2021, 3, 7))
+    far_days = list(tmp_path.glob("warehouse/card_transactions/*/*-0[1267]/*.parquet"))
+    assert len(far_days) == 4
+    for file in far_days:
+        file.write_bytes(b"damaged on purpose, so that opening it fails")
+    assert ids_of(fraud_report(spark, str(warehouse.root), days=[date(2021, 3, 4)])) == ["4"]
+
+
+def test_the_check_for_known_ids_follows_the_size_of_the_batch(
+    spark, warehouse, corporate_dir, monkeypatch
+):
+    shuffled = []
+
+    def watched(*arguments):
+        shuffled.append(possibly_among(*arguments))
+        return shuffled[-1]
+
+    monkeypatch.setattr(facts, "possibly_among", watched)
+    texts = [f"{key};2024-03-01 10:00:00;1;C1;PURCHASE;SUCCESS;T1" for key in ("!", "1500", "~")]
+    lines = [dict(file_name="transactions_01032024.txt", line_no=2, line_text=t) for t in texts]
+    load = warehouse.begin()
+    load.adopt("card_transactions", f"{corporate_dir}/card_transactions.parquet")
+    appended = facts.load_transactions(load, frame(spark, "transaction_lines", lines))
+    assert ids_of(appended) == ["!", "~"] and ids_of(shuffled[0]) == ["1500"]
+
+
+def test_a_burst_within_one_second_is_sliced_when_routes_are_counted(
+    cluster, tmp_path, monkeypatch
+):
+    sliced, draw = [], Slices.draw
+    monkeypatch.setattr(Slices, "draw", lambda *given: sliced.append(given[1]) or draw(*given))
+    times = (f"2021-03-01 10:00:00.{n:06d}" for n in range(200))
+    burst = [payment(at, at, terminal=f"T{1 + n % 2}") for n, at in enumerate(times)]
+    data = write_tables(tmp_path, **small_bank(), card_transactions=burst)
+    found = city_pair_counts(cluster, data)
+    assert rows_of(found) == [("North", "South", 5050, 1, 0), ("South", "North", 4950, 1, 0)]
+    assert "stay" in sliced
