@@ -34,7 +34,9 @@ SPACE_MARK = "▁"
 
 # How far below the worst piece an unknown character scores.
 _UNKNOWN_PENALTY = 10.0
+# A task remembers this many pairs of pieces, and as many words up to this length.
 _REMEMBERED = 2**18
+_SHORT_WORD = 32
 _DECODED_ROWS = 256
 _TEXT = pa.large_string()
 _WORD_BREAK = re.compile(r"[^ ] |.\n|\n.", re.DOTALL)
@@ -64,7 +66,7 @@ class PieceEncoder:
         self._keeps_to_words = not any(map(_WORD_BREAK.search, self._ids))
         is_bpe = spec.model_type == spec.BPE
         self._may_follow = lru_cache(_REMEMBERED)(self._stay_apart) if is_bpe else lambda *_: True
-        self._word_ids = lru_cache(_REMEMBERED)(self._encode_word)
+        self._encode_short = lru_cache(_REMEMBERED)(self._encode_word)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """Where no piece spans two words, each distinct word is segmented only once."""
@@ -79,7 +81,10 @@ class PieceEncoder:
         buffers = [None, pa.py_buffer(breaks), pa.py_buffer(content)]
         words = pc.dictionary_encode(pa.Array.from_buffers(_TEXT, len(breaks) - 1, buffers))
 
-        encoded = [self._word_ids(word) for word in words.dictionary.to_pylist()]
+        encoded = [
+            self._encode_short(word) if len(word) <= _SHORT_WORD else self._encode_word(word)
+            for word in words.dictionary.to_pylist()
+        ]
         ids = np.frombuffer(b"".join(encoded), np.int32)
         places, word = bounds_of([len(own) for own in encoded]), words.indices.to_numpy()
         counts = np.diff(places)[word]
