@@ -76,17 +76,21 @@ class Segment:
 
 @dataclass(frozen=True)
 class TableState:
-    """One row of the run state. ``before_update`` is kept if the last day may be loaded anew."""
+    """One row of the run state.
+
+    ``before_update`` is kept if the last day may be loaded anew, and ``last_row_id`` while known.
+    """
 
     last_update: date = NEVER_LOADED
     segments: tuple[Segment, ...] = ()
     before_update: tuple[Segment, ...] | None = None
+    last_row_id: int | None = None
 
     @classmethod
     def parse(cls, row: dict) -> TableState:
         lists = (row["segments"], row.get("before_update"))
         segments = (None if own is None else tuple(Segment(**s) for s in own) for own in lists)
-        return cls(date.fromisoformat(row["last_update"]), *segments)
+        return cls(date.fromisoformat(row["last_update"]), *segments, row.get("last_row_id"))
 
 
 class Snapshot:
@@ -119,6 +123,11 @@ class Snapshot:
         """The last day for which the table was loaded."""
         return self._state(table).last_update
 
+    def last_row_id(self, table: str) -> int:
+        """The greatest ``row_id``. The table is read only if its last writer didn't note it."""
+        noted = self._state(table).last_row_id
+        return noted if noted is not None else self[table].agg(F.max("row_id")).first()[0] or 0
+
     def rows_not_shared_with(self, other: Snapshot, table: str) -> DataFrame:
         """The rows in those files of a table that the other snapshot doesn't use."""
         shared = set(other._segments(table))
@@ -162,8 +171,8 @@ class Load(Snapshot):
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, and return them as they were stored."""
-        written = self._write(table, rows)
-        self._set_segments(table, [*self._segments(table), *written])
+        if written := self._write(table, rows):
+            self._set_segments(table, [*self._segments(table), *written])
         return self._scan(table, written)
 
     def append_unseen(
@@ -204,7 +213,10 @@ class Load(Snapshot):
     def advance(self, table: str, day: date) -> None:
         """Move a table's watermark forward to a day; it never moves back."""
         if day > self.watermark(table):
-            self.tables[table] = TableState(day, self._state(table).segments)
+            self.tables[table] = replace(self._state(table), last_update=day, before_update=None)
+
+    def note_last_row_id(self, table: str, row_id: int) -> None:
+        self.tables[table] = replace(self._state(table), last_row_id=row_id)
 
     def commit(self) -> Snapshot:
         """Make all changes visible in one step. A load without any leaves no commit."""
@@ -213,7 +225,7 @@ class Load(Snapshot):
         return self.warehouse.record(self.number + 1, dict(self.tables))
 
     def _set_segments(self, table: str, segments: Iterable[Segment]) -> None:
-        self.tables[table] = replace(self._state(table), segments=tuple(segments))
+        self.tables[table] = replace(self._state(table), segments=tuple(segments), last_row_id=None)
 
     def _write(self, table: str, rows: DataFrame) -> list[Segment]:
         declared = [f"CAST({name} AS {kind})" for name, kind in column_types(table).items()]
