@@ -4,16 +4,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from nightledger.rules.cities import rule_different_cities
+from nightledger.rules.enumeration import rule_amount_enumeration
 from nightledger.schemas import SCHEMAS
 from nightledger.sources.drop_folder import DropFolder
 from nightledger.sources.tables import TableFolder
-from nightledger.streaming import alerts
-from nightledger.streaming.loads import watch_drop_folder
+from nightledger.streaming import alerts, loads
 from nightledger.streaming.runner import StreamJob
 from tests.support import (
+    ENDED,
+    EXPIRED,
+    LISTED,
+    alerting_bank,
     arrow_table,
     drop_files,
     ids_of,
+    linked_people,
     payment,
     rows_of,
     small_bank,
@@ -86,15 +92,48 @@ def test_a_batch_that_is_handed_over_again_counts_once(deliver):
 def test_watching_the_drop_folder_loads_each_transaction_once(spark, warehouse, tmp_path):
     def arrive(files: dict[str, bytes]):
         drop = DropFolder(spark, drop_files(tmp_path, files))
-        watch_drop_folder(drop, warehouse).awaitTermination()
+        loads.watch_drop_folder(drop, warehouse).awaitTermination()
         return warehouse.committed()
 
     first, second = (f"{n};2021-03-01 10:00:00;1,00;C1;PURCHASE;SUCCESS;T1" for n in (1, 2))
     arrive({"pos/transactions_01032021.txt": transaction_file(first, "broken on purpose")})
-    loaded = arrive({"atm/transactions_02032021.txt": transaction_file(first, second)})
+    loaded = arrive({"transactions_02032021.txt": transaction_file(first, second)})
     assert rows_of(loaded["card_transactions"], "trans_id", "file_dt") == [
         ("1", "2021-03-01"),
         ("2", "2021-03-02"),
     ]
     assert rows_of(loaded["quarantined_lines"], "folder", "line_no") == [("pos", 3)]
     assert arrive({}).number == loaded.number
+
+
+def test_streams_equal_the_rules_date_by_date_and_at_the_ends_of_the_calendar(spark, tmp_path):
+    # Each attempt of a chain comes with another file, the success first.
+    payments = [
+        payment(f"{day} {n}", f"{day} {hour}:5{n}", "C1", "T2" if n == 3 else "T1", 9 - n)
+        | {"oper_result": "SUCCESS" if n == 3 else "REJECT", "file_dt": f"2021-03-0{4 - n}"}
+        for day, hour in (("0001-01-01", "00"), ("9999-12-31", "23"))
+        for n in range(4)
+    ]
+    always = dict(effective_from="0001-01-01", effective_to="9999-12-31")
+    bank = {table: [row | always for row in rows] for table, rows in small_bank().items()}
+    data = write_tables(tmp_path, **bank, card_transactions=payments)
+    for stream, rule, place in (
+        (alerts.stream_different_cities, rule_different_cities, range(3)),
+        (alerts.stream_amount_enumeration, rule_amount_enumeration, [3]),
+    ):
+        expected = [f"{day} {n}" for day in ("0001-01-01", "9999-12-31") for n in place]
+        assert ids_of(stream(spark, data, deliveries=None)) == ids_of(rule(spark, data)) == expected
+    assert rows_of(alerts.stream_terminal_reject_bursts(spark, data, deliveries=None)) == [
+        ("T1", "0001-01-01 00:40:00", 3, 3, 24),
+        ("T1", "9999-12-31 23:40:00", 3, 3, 24),
+    ]
+
+
+def test_document_alerts_and_screening_date_by_date(spark, tmp_path):
+    bank = write_tables(tmp_path / "bank", **alerting_bank())
+    raised = alerts.stream_document_alerts(spark, bank, deliveries=None)
+    expected = [("a", EXPIRED), ("c", EXPIRED), ("d", LISTED), ("d", EXPIRED), ("d", ENDED)]
+    assert rows_of(raised, "trans_id", "event_type") == expected
+    people = write_tables(tmp_path / "people", **linked_people())
+    screened = loads.stream_blacklist_screening(spark, people, deliveries=None)
+    assert rows_of(screened) == [("P3", "2024-01-01", "2024-01-02", "2024-01-05")]
