@@ -70,8 +70,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
         return configured
     if context.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="nightledger-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:
