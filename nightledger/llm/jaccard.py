@@ -40,6 +40,7 @@ from nightledger.llm.corpus import read_table, stored, valid_text, whole_row, wi
 from nightledger.llm.hashing import byte_kinds, ngram_hashes, word_hashes
 from nightledger.llm.set_index import SetIndex, Threshold
 from nightledger.operators.graph import connected_components
+from nightledger.operators.rows import possibly_among
 from nightledger.operators.skew import salted_join, spread
 from nightledger.runtime import frees_scratch
 
@@ -92,7 +93,8 @@ class JaccardJoin:
     def _components(self, _: SparkSession, docs: DataFrame) -> DataFrame:
         texts = docs.select("doc_id", "text")
         loners = stored(self._loners(texts), "loners")
-        others = texts.join(loners, "doc_id", "left_anti")
+        wanted = stored(texts.select("doc_id").join(loners, "doc_id", "left_anti"), "wanted")
+        others = possibly_among(texts, wanted, "doc_id").join(wanted, "doc_id", "left_semi")
         members = stored(self._shingled(others).withColumn("digest", _digest()), "members")
         sets = members.where("size > 0").groupBy("digest", "size").agg(
             F.min("doc_id").alias("set_id"),
