@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_FILTER_WORDS = 2**22
+_FILTER_WORDS = 2**20
 _FILTER_BITS = 4
 
 
