@@ -36,8 +36,9 @@ _FILE = ["folder", "file_name"]
 def catch_up(warehouse: Warehouse, drop: DropFolder) -> DataFrame:
     """Load the files of committed nights that no night loaded, and return the days to restate.
 
-    Transaction and black-list files are archived once their rows are committed. A terminal
-    workbook can't be slipped under the lists of later dates, so it stays and is reported.
+    Transaction and black-list files are archived once their rows are committed. The days are those
+    that the transactions touch; a late listing may bear on any day, so restate all after one. A
+    terminal workbook can't be slipped under the lists of later dates, so it stays and is reported.
     """
     load = warehouse.begin()
     last_night = max(load.watermark(REPORT), load.watermark(TRANSACTIONS))
