@@ -4,9 +4,9 @@ The automaton reads a text once. At each position its output links give every pi
 there, and each of them relaxes the best score of a segmentation up to that position.
 
 That is all a unigram model needs. The scores of a BPE model are merge priorities, whose best
-sum is not the segmentation that the model was trained with. There a piece may follow another
-only if merging would leave the two as they are. Exactly one path then survives, and it has
-SentencePiece's own ids (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023).
+sum is not the segmentation that the model was trained with. There every piece costs the same, and
+may follow another only if merging would leave the two as they are. Exactly one path then survives,
+and it has SentencePiece's own ids.
 """
 
 from __future__ import annotations
@@ -59,12 +59,12 @@ class PieceEncoder:
         self._ids = {piece.piece.replace(SPACE_MARK, " "): n for n, piece in normal}
         self._scores = {text: model.pieces[n].score for text, n in self._ids.items()}
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
+        is_bpe = spec.model_type == spec.BPE
         self._automaton = ahocorasick.Automaton()
         for text, score in self._scores.items():
-            self._automaton.add_word(text, (text, len(text), score))
+            self._automaton.add_word(text, (text, len(text), -1.0 if is_bpe else score))
         self._automaton.make_automaton()
         self._keeps_to_words = not any(map(_WORD_BREAK.search, self._ids))
-        is_bpe = spec.model_type == spec.BPE
         self._may_follow = lru_cache(_REMEMBERED)(self._stay_apart) if is_bpe else lambda *_: True
         self._encode_short = lru_cache(_REMEMBERED)(self._encode_word)
 
