@@ -39,7 +39,7 @@ _DAMPING = 10.0
 class CharacterGrams:
     """Hashed n-grams of code points, in lower case and with a single space around each word."""
 
-    lengths: tuple[int, ...] = (3, 4, 5)
+    lengths: tuple[int, ...] = (3, 4, 5, 6)
     bits: int = 20
 
     def __call__(self, texts: pa.Array, wanted: np.ndarray | None = None) -> SparseRows:
