@@ -135,6 +135,8 @@ def test_rebuilding_days_replaces_their_rows_and_leaves_the_others(spark, tmp_pa
         ("2021-03-02", "Expired passports transactions"),
         ("2021-03-02", "Ineffective agreement"),
     ]
+    third = write_tables(tmp_path / "third", **ended, card_transactions=payments[1:])
+    assert ids_of(report.fraud_report(spark, third, mart)) == ["day 1", "day 2", "day 3"]
 
 
 @pytest.mark.parametrize("query", [documents.rule_expired_passport, report.fraud_report])
