@@ -12,10 +12,9 @@ and it has SentencePiece's own ids.
 from __future__ import annotations
 
 import math
-import re
 from array import array
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import ahocorasick
 import numpy as np
@@ -25,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
-from nightledger.llm.batches import bounds_of, map_texts, spans, to_lists, utf8_bytes
+from nightledger.llm.batches import bounds_of, code_points, map_texts, spans, to_lists, utf8_bytes
 from nightledger.llm.corpus import read_table
 from nightledger.llm.vocabularies import PIECE_MODEL, Vocabulary
 
@@ -34,12 +33,29 @@ SPACE_MARK = "▁"
 
 # How far below the worst piece an unknown character scores.
 _UNKNOWN_PENALTY = 10.0
-# A task remembers this many pairs of pieces, and as many words up to this length.
-_REMEMBERED = 2**18
+# A task remembers the ids of this many words, if they are no longer than this.
+_REMEMBERED = 400_000
 _SHORT_WORD = 32
 _DECODED_ROWS = 256
 _TEXT = pa.large_string()
-_WORD_BREAK = re.compile(r"[^ ] |.\n|\n.", re.DOTALL)
+_CONTINUATION_BYTE = 0b10
+_PAIR_BITS = 20
+
+
+class _Predecessors(dict):
+    """For one piece, whether it may follow another; each answer is worked out when first needed."""
+
+    __slots__ = ("_piece", "_may_follow")
+
+    def __init__(self, piece: str, may_follow: Callable[[str, str], bool]):
+        self._piece, self._may_follow = piece, may_follow
+
+    def __missing__(self, left: str) -> bool:
+        return self.setdefault(left, self._may_follow(left, self._piece))
+
+
+# A piece, its length, its score and what may come before it.
+Edge = tuple[str, int, float, _Predecessors]
 
 
 class PieceEncoder:
@@ -59,76 +75,71 @@ class PieceEncoder:
         self._ids = {piece.piece.replace(SPACE_MARK, " "): n for n, piece in normal}
         self._scores = {text: model.pieces[n].score for text, n in self._ids.items()}
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
+        self._alphabet = frozenset(text for text in self._ids if len(text) == 1)
         is_bpe = spec.model_type == spec.BPE
+        # The garbage collector can't see into the automaton, so edges must not refer to ``self``.
+        self._may_follow = partial(_stay_apart, self._scores) if is_bpe else lambda *_: True
         self._automaton = ahocorasick.Automaton()
         for text, score in self._scores.items():
-            self._automaton.add_word(text, (text, len(text), -1.0 if is_bpe else score))
+            self._automaton.add_word(text, self._edge(text, -1.0 if is_bpe else score))
         self._automaton.make_automaton()
-        self._keeps_to_words = not any(map(_WORD_BREAK.search, self._ids))
-        self._may_follow = lru_cache(_REMEMBERED)(self._stay_apart) if is_bpe else lambda *_: True
-        self._encode_short = lru_cache(_REMEMBERED)(self._encode_word)
+        neighbours = {text[n : n + 2] for text in self._ids for n in range(len(text) - 1)}
+        self._in_a_piece = np.zeros(2**_PAIR_BITS, bool)
+        self._in_a_piece[_pairs("".join(neighbours))[::2]] = True
+        self._known: dict[str, array] = {}
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
-        """Where no piece spans two words, each distinct word is segmented only once."""
+        """The ids of some texts.
+
+        Texts are cut into *words* wherever two characters meet that no piece holds side by side.
+        No piece can span such a cut, so each distinct word needs segmenting only once.
+        """
         normalized = [self._normalize(text).replace(SPACE_MARK, " ") for text in texts.to_pylist()]
         content, bounds = utf8_bytes(pa.array(normalized, _TEXT))
+        character_starts = np.flatnonzero(content >> 6 != _CONTINUATION_BYTE)
         is_break = np.zeros(len(content) + 1, bool)
-        if self._keeps_to_words:
-            space, line_feed = content == ord(" "), content == ord("\n")
-            is_break[1:-1] = space[1:] & ~space[:-1] | line_feed[1:] | line_feed[:-1]
+        is_break[character_starts[1:]] = ~self._in_a_piece[_pairs("".join(normalized))]
         is_break[bounds] = True
         breaks = np.flatnonzero(is_break)
         buffers = [None, pa.py_buffer(breaks), pa.py_buffer(content)]
         words = pc.dictionary_encode(pa.Array.from_buffers(_TEXT, len(breaks) - 1, buffers))
 
-        encoded = [
-            self._encode_short(word) if len(word) <= _SHORT_WORD else self._encode_word(word)
-            for word in words.dictionary.to_pylist()
-        ]
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        encoded = [self._known.get(word) or self._encode_word(word) for word in distinct]
         ids = np.frombuffer(b"".join(encoded), np.int32)
         places, word = bounds_of([len(own) for own in encoded]), words.indices.to_numpy()
         counts = np.diff(places)[word]
         text_bounds = bounds_of(counts)[np.searchsorted(breaks, bounds)]
-        return to_lists(ids[spans(places[word], counts)], text_bounds)
+        return self._as_lists(ids[spans(places[word], counts)], text_bounds)
 
     def segment(self, text: str) -> list[str]:
         """The best-scoring pieces of a normalised text. An unknown character stands alone."""
-        best = [0.0] + [-math.inf] * len(text)
-        last = [""] * (len(text) + 1)
-        may_follow = self._may_follow
-        for place, (piece, length, score) in self._matches(text):
-            end = place + 1
-            total = best[end - length] + score
-            if total > best[end] and may_follow(last[end - length], piece):
-                best[end], last[end] = total, piece
-        pieces, end = [], len(text)
-        while end:
-            pieces.append(last[end])
-            end -= len(last[end])
+        # Both lists have an entry for each character, and at place -1 one for the start.
+        best, last = [-math.inf] * len(text) + [0.0], [""] * (len(text) + 1)
+        for place, (piece, length, score, may_follow) in self._matches(text):
+            total = best[place - length] + score
+            if total > best[place] and may_follow[last[place - length]]:
+                best[place], last[place] = total, piece
+        pieces, place = [], len(text) - 1
+        while piece := last[place]:
+            pieces.append(piece)
+            place -= len(piece)
         return pieces[::-1]
 
-    def _matches(self, text: str) -> Iterator[tuple[int, tuple[str, int, float]]]:
-        """Every piece and unknown character in a text, by the place where it ends."""
+    def _edge(self, piece: str, score: float) -> Edge:
+        return piece, len(piece), score, _Predecessors(piece, self._may_follow)
+
+    def _matches(self, text: str) -> Iterable[tuple[int, Edge]]:
+        """Every piece and unknown character in a text, by the place of its last character."""
         matches = self._automaton.iter(text)
-        if self._ids.keys() >= set(text):
+        if self._alphabet.issuperset(text):
             return matches
         unknown = [
-            (place, (character, 1, self._unknown_score))
+            (place, self._edge(character, self._unknown_score))
             for place, character in enumerate(text)
-            if character not in self._ids
+            if character not in self._alphabet
         ]
-        return iter(sorted([*matches, *unknown], key=lambda match: match[0]))
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of two pieces, best pair first, ends in just these two."""
-        parts = list(left + right)
-        while len(parts) > 1:
-            scores = [self._scores.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
-            place = scores.index(max(scores))
-            if scores[place] == -math.inf:
-                break
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts == ([left, right] if left else [right])
+        return sorted([*matches, *unknown], key=lambda match: match[0])
 
     def _encode_word(self, word: str) -> array:
         ids = array("i")
@@ -137,10 +148,36 @@ class PieceEncoder:
                 ids.append(self._ids[piece])
             elif self._byte_ids:
                 ids.extend(self._byte_ids[byte] for byte in piece.replace(" ", SPACE_MARK).encode())
-            elif not ids or ids[-1] != self._unknown_id:
+            else:
                 ids.append(self._unknown_id)
+        if len(word) <= _SHORT_WORD and len(self._known) < _REMEMBERED:
+            self._known[word] = ids
         return ids
 
+    def _as_lists(self, ids: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
+        """In a model without byte pieces, a run of unknown characters is a single token."""
+        repeats = np.flatnonzero((ids[1:] == self._unknown_id) & (ids[:-1] == self._unknown_id)) + 1
+        repeats = np.setdiff1d(repeats, bounds)
+        return to_lists(np.delete(ids, repeats), bounds - np.searchsorted(repeats, bounds))
+
+
+def _stay_apart(priorities: dict[str, float], left: str, right: str) -> bool:
+    """Whether merging the characters of two pieces, best pair first, ends in just these two."""
+    parts = list(left + right)
+    while len(parts) > 1:
+        scores = [priorities.get(a + b, -math.inf) for a, b in zip(parts, parts[1:])]
+        place = scores.index(max(scores))
+        if scores[place] == -math.inf:
+            break
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
+    return parts == ([left, right] if left else [right])
+
+
+def _pairs(text: str) -> np.ndarray:
+    """A hash of every two neighbouring characters. A collision can only lose a cut."""
+    points = code_points(text)
+    return (points[:-1] << _PAIR_BITS // 2 ^ points[1:]) & (2**_PAIR_BITS - 1)
+
 
 class PieceDecoder:
     """Turns lists of ids back into texts."""

@@ -59,6 +59,15 @@ def test_a_unigram_model_gives_the_best_scoring_pieces(piece_model):
         assert sum(scores[piece] for piece in encoder.segment(word)) == pytest.approx(best(word))
 
 
+def test_without_byte_pieces_a_run_of_unknown_characters_is_one_token(piece_model):
+    model = sentencepiece_model_pb2.ModelProto.FromString(piece_model.content.value)
+    model.trainer_spec.byte_fallback = False
+    del model.pieces[3:259]
+    texts, content = ["a\n\n\U000e0001b \n", "\n\n", "", "\n c"], model.SerializeToString()
+    expected = SentencePieceProcessor(model_proto=content).encode(texts)
+    assert PieceEncoder(content)(pa.array(texts)).to_pylist() == expected
+
+
 def test_every_sample_document_equals_the_library_and_comes_back(spark, sample_dir, piece_model):
     library = piece_model.load()
     docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
