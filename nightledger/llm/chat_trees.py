@@ -11,6 +11,7 @@ import itertools
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache, partial
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,8 @@ from nightledger.llm.batches import Batches, run_starts
 from nightledger.llm.chat_template import ChatTemplate
 from nightledger.llm.corpus import shuffle_partitions, stored, valid_text
 from nightledger.llm.vocabularies import Vocabulary
+from nightledger.operators.rows import union_all
+from nightledger.operators.skew import spread
 
 Rows = Iterator[dict]
 
@@ -125,21 +128,23 @@ class ChatPacker:
 
     def pack(self, turns: DataFrame) -> PackedChats:
         conversations = stored(_conversations(turns), "conversations")
-        paths = conversations.groupBy("root", "path_id").agg(
-            F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("path", "turns"))
-        )
         crowded = (
             conversations.groupBy("root")
             .agg((F.sum("bytes") > _CROWDED_BYTES_PER_TOKEN * self.max_tokens).alias("crowded"))
             .where("crowded")
         )
+        marked = conversations.join(stored(crowded, "crowded-roots"), "root", "left")
+        ordinary = spread(marked.where("crowded IS NULL"), "root").withColumn("copies", F.lit(1))
         # Ranges of paths split a crowded first turn over tasks, and keep its branches together.
-        in_order = (
-            paths.join(stored(crowded, "crowded-roots"), "root", "left")
-            .withColumn("branch", F.when(F.col("crowded"), F.col("path")))
-            .repartitionByRange(shuffle_partitions(turns), "root", "branch")
-            .sortWithinPartitions("path")
-            .select("path_id", "copies", "turns")
+        split = (
+            marked.where("crowded")
+            .groupBy("path_id")
+            .agg(F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("path", "turns")))
+            .repartitionByRange(shuffle_partitions(turns), "path")
+        )
+        in_order = union_all(
+            paths.sortWithinPartitions("path").select("path_id", "copies", "turns")
+            for paths in (ordinary, split)
         )
         grow = partial(_grow_trees, self.vocabulary, self.template, self.max_tokens)
         trees = stored(_map_rows(in_order, grow, _TREE), "chat-trees")
@@ -174,7 +179,9 @@ def _grow_trees(vocabulary: Vocabulary, template: ChatTemplate, limit: int, path
     def encoded(turns: list[dict]) -> list[tuple[list[int], list[bool]]]:
         return [template.encode_turn(turn["role"], turn["text"], codec()) for turn in turns]
 
-    for path in paths:
+    for _, equal in itertools.groupby(paths, itemgetter("path_id")):
+        path = next(equal)
+        path["copies"] += sum(other["copies"] for other in equal)
         shared = tree.shared_turns(path["turns"])
         new = encoded(path["turns"][shared:])
         fits = len(tree.token_ids) + sum(len(ids) for ids, _ in new) <= limit
@@ -189,10 +196,9 @@ def _grow_trees(vocabulary: Vocabulary, template: ChatTemplate, limit: int, path
 def _follow_paths(vocabulary: Vocabulary, template: ChatTemplate, trees: Rows) -> Rows:
     render = partial(template.render, codec=vocabulary.load())
     for tree in trees:
-        tree_ids, tree_mask = np.array(tree["token_ids"]), np.array(tree["loss_mask"])
         for path in tree["paths"]:
             seen = np.hstack([np.arange(part["start"], part["end"]) for part in path["intervals"]])
-            ids, mask = tree_ids[seen], tree_mask[seen]
+            ids, mask = tree["token_ids"][seen], tree["loss_mask"][seen]
             starts = run_starts(mask)
             under_mask = itertools.compress(np.split(ids, starts[1:]), mask[starts])
             formatted = render(ids)
@@ -207,7 +213,7 @@ def _follow_paths(vocabulary: Vocabulary, template: ChatTemplate, trees: Rows) -
 
 
 def _map_rows(rows: DataFrame, work: Callable[[Rows], Rows], schema: pa.Schema) -> DataFrame:
-    """Stream each partition's rows through a generator, with few in Python form at a time."""
+    """Stream each partition's rows through a generator, a few at a time. Lists come as arrays."""
 
     def apply(batches: Batches) -> Batches:
         slices = (
@@ -215,7 +221,7 @@ def _map_rows(rows: DataFrame, work: Callable[[Rows], Rows], schema: pa.Schema)
             for batch in batches
             for start in range(0, len(batch), _ROWS_AT_ONCE)
         )
-        results = work(row for some in slices for row in some.to_pylist())
+        results = work(row for some in slices for row in some.to_pandas().to_dict("records"))
         while some := list(itertools.islice(results, _ROWS_AT_ONCE)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
