@@ -51,8 +51,11 @@ class TokenCountCache:
         n_bytes = F.octet_length("content").cast("bigint")
         digests = stored(keyed.withColumn("n_bytes", n_bytes).drop("content"), "digests")
         self._add_misses(keyed, digests)
-        known = self.entries(docs.sparkSession).groupBy("content_digest")
-        counts = known.agg(F.min("n_tokens").alias("n_tokens"))
+        wanted = digests.select("content_digest").distinct()
+        known = self.entries(docs.sparkSession).join(wanted, "content_digest", "left_semi")
+        # Stored, the counts meet the rows in a plain join, in which Spark can split any large key.
+        counts = known.groupBy("content_digest").agg(F.min("n_tokens").alias("n_tokens"))
+        counts = stored(counts, "counts")
         counted = salted_join(digests, counts, "content_digest", spread_by=["doc_id"])
         return counted.select("doc_id", "n_bytes", "n_tokens")
 
