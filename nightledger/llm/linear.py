@@ -49,9 +49,9 @@ class SparseRows(NamedTuple):
 
 
 class Features(Protocol):
-    """Turns texts into vectors of ``2 ** bits`` features."""
+    """Turns texts into vectors of ``size`` features."""
 
-    bits: int
+    size: int
 
     def __call__(self, texts: pa.Array) -> SparseRows: ...
 
@@ -90,7 +90,7 @@ class Ftrl:
     def fit(self, examples: DataFrame, features: Features) -> LinearModel:
         """Learn from :func:`labelled_examples`. Without any, every text scores 0.5."""
         shards = math.ceil(examples.count() / self.examples_per_shard)
-        state = np.zeros((2, 2**features.bits + 1))
+        state = np.zeros((2, features.size + 1))
         for number in range(self.passes if shards else 0):
             changes = self._pass(examples, features, state, number, shards)
             state[:, changes["index"].to_numpy()] += np.array([changes["z"], changes["n"]]) / shards

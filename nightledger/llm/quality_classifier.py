@@ -39,6 +39,10 @@ class WordGrams:
     lengths: tuple[int, ...] = (1, 2)
     bits: int = 18
 
+    @property
+    def size(self) -> int:
+        return 2**self.bits
+
     def __call__(self, texts: pa.Array) -> SparseRows:
         words, bounds = word_hashes(*utf8_bytes(texts), _KINDS)
         text_at = owners(bounds)

@@ -12,9 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from nightledger.llm.batches import Batches, bounds_of, code_points, owners, text_slices
+from nightledger.llm.batches import Batches, bounds_of, code_points, groups, owners, text_slices
 from nightledger.llm.corpus import read_table
 from nightledger.llm.hashing import ngram_hashes
 from nightledger.llm.linear import (
@@ -27,23 +26,26 @@ from nightledger.llm.linear import (
     predictions,
 )
 
-# The G statistic that a feature unrelated to the label exceeds once in a thousand times.
-MIN_EVIDENCE = 10.83
+# The G statistic that a feature unrelated to the label exceeds once in ten thousand times.
+MIN_EVIDENCE = 15.14
 LEARNER = Ftrl(alpha=2.0, beta=1.0, l1=0.1)
 
 # About the length of one telling word's vector; a text with weaker signs stays near the bias.
 _DAMPING = 10.0
+# Counts travel as blocks of this many cells, which costs far less than a row for each.
+_BLOCK_CELLS = 2**16
+_BLOCK = "start bigint, counts binary"
 
 
 @dataclass(frozen=True)
 class CharacterGrams:
     """Hashed n-grams of code points, in lower case and with a single space around each word."""
 
-    lengths: tuple[int, ...] = (3, 4, 5, 6)
-    bits: int = 20
+    lengths: tuple[int, ...] = (4, 5, 6, 7)
+    bits: int = 22
 
     def __call__(self, texts: pa.Array, wanted: np.ndarray | None = None) -> SparseRows:
-        """Count the n-grams of each text, or only those that aren't zero in ``wanted``."""
+        """Count the n-grams of each text, or only those that are true in ``wanted``."""
         plain = [f" {' '.join(text.lower().split())} " for text in texts.to_pylist()]
         points = code_points("".join(plain))
         text_at = owners(bounds_of([len(text) for text in plain]))
@@ -52,7 +54,7 @@ class CharacterGrams:
             index = (ngram_hashes(points, length) >> (64 - self.bits)).view(np.int64)
             counts = text_at[: len(index)] == text_at[length - 1 :]
             if wanted is not None:
-                counts &= wanted[index] != 0
+                counts &= wanted[index]
             places = np.flatnonzero(counts)
             rows.append(text_at[places])
             indexes.append(index[places])
@@ -61,18 +63,26 @@ class CharacterGrams:
 
 @dataclass(frozen=True, eq=False)
 class ScaledGrams:
-    """Each n-gram that a text holds, with its log-count ratio as the value."""
+    """Each telling n-gram that a text holds, with its log-count ratio as the value.
+
+    Only n-grams with a ratio are numbered, so the model stays small however wide the hashes are.
+    """
 
     grams: CharacterGrams
-    ratios: Broadcast
+    tables: Broadcast
+    size: int
 
-    @property
-    def bits(self) -> int:
-        return self.grams.bits
+    @classmethod
+    def of(cls, spark: SparkSession, grams: CharacterGrams, ratios: np.ndarray) -> ScaledGrams:
+        telling = np.flatnonzero(ratios)
+        tables = spark.sparkContext.broadcast((ratios != 0, telling, ratios[telling]))
+        return cls(grams, tables, len(telling))
 
     def __call__(self, texts: pa.Array) -> SparseRows:
-        present = self.grams(texts, wanted=self.ratios.value)
-        return present.normalised(self.ratios.value[present.index], _DAMPING)
+        is_telling, telling, ratios = self.tables.value
+        present = self.grams(texts, wanted=is_telling)
+        numbered = present._replace(index=np.searchsorted(telling, present.index))
+        return numbered.normalised(ratios[numbered.index], _DAMPING)
 
 
 def train_toxicity(
@@ -92,30 +102,42 @@ def train_toxicity(
     """
     examples = labelled_examples(docs, labels, label, max_examples)
     ratios = log_count_ratios(presence_counts(examples, grams), min_evidence)
-    features = ScaledGrams(grams, docs.sparkSession.sparkContext.broadcast(ratios))
-    return learner.fit(examples, features)
+    return learner.fit(examples, ScaledGrams.of(docs.sparkSession, grams, ratios))
 
 
 def presence_counts(examples: DataFrame, grams: CharacterGrams) -> np.ndarray:
     """For labels 0 and 1, the number of examples that hold each feature."""
 
     def count(batches: Batches) -> Batches:
-        totals = np.zeros(2 << grams.bits, np.int64)
+        totals = np.zeros(2 << grams.bits, np.int32)
         for batch in batches:
             for part in text_slices(batch["text"]):
                 rows = grams(batch["text"][part])
                 label = batch["label"][part].to_numpy()[owners(rows.bounds)]
-                np.add.at(totals, label << grams.bits | rows.index, 1)
-        cell = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cell, "examples": totals[cell]})
-
-    cells = examples.mapInArrow(count, "cell bigint, examples bigint").groupBy("cell")
-    summed = cells.agg(F.sum("examples").alias("examples")).toArrow()
-    counts = np.zeros(2 << grams.bits)
-    counts[summed["cell"].to_numpy()] = summed["examples"].to_numpy()
+                np.add.at(totals, label << grams.bits | rows.index, np.int32(1))
+        for start in range(0, len(totals), _BLOCK_CELLS):
+            yield _block(start, totals[start : start + _BLOCK_CELLS])
+
+    def add_up(batches: Batches) -> Batches:
+        for start, parts in groups(batches, "start"):
+            yield _block(start, sum(_cells(block) for part in parts for block in part["counts"]))
+
+    blocks = examples.mapInArrow(count, _BLOCK).repartition("start").sortWithinPartitions("start")
+    summed = blocks.mapInArrow(add_up, _BLOCK).toArrow()
+    counts = np.zeros(2 << grams.bits, np.float32)
+    for start, block in zip(summed["start"].to_pylist(), summed["counts"]):
+        counts[start : start + _BLOCK_CELLS] = _cells(block)
     return counts.reshape(2, -1)
 
 
+def _block(start: int, cells: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"start": [start], "counts": [cells.tobytes()]})
+
+
+def _cells(block: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(block.as_buffer(), np.int32)
+
+
 def log_count_ratios(counts: np.ndarray, min_evidence: float) -> np.ndarray:
     """The log of each feature's share under label 1 over its share under label 0.
 

@@ -20,6 +20,7 @@ from nightledger.llm.quality_classifier import (
 from nightledger.llm.toxicity import (
     CharacterGrams,
     log_count_ratios,
+    presence_counts,
     toxicity_scores,
     train_toxicity,
 )
@@ -78,6 +79,16 @@ def test_log_count_ratios_worked_by_hand():
     assert log_count_ratios(counts, 0)[2] == pytest.approx(math.log(32.5 / 31.5))
 
 
+@pytest.mark.parametrize("grams", [CharacterGrams(), CharacterGrams(bits=8)])
+def test_presence_is_counted_once_per_example_over_all_partitions(spark, grams):
+    rows = [(prose(n // 2, 40), n % 3 % 2) for n in range(30)]
+    expected = np.zeros((2, 2**grams.bits))
+    for text, label in rows:
+        expected[label, grams(pa.array([text])).index] += 1
+    examples = spark.createDataFrame(rows, "text string, label int").repartition(3)
+    assert np.array_equal(presence_counts(examples, grams), expected)
+
+
 @pytest.mark.parametrize("features", [CharacterGrams(), WordGrams()])
 def test_features_do_not_depend_on_neighbouring_texts(features):
     texts = [text or "" for text in ODD_TEXTS] + ["same", "same", prose(1, 30)]
