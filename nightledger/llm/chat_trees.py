@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -24,8 +24,8 @@ from nightledger.llm.batches import Batches, run_starts
 from nightledger.llm.chat_template import ChatTemplate
 from nightledger.llm.corpus import shuffle_partitions, stored, valid_text
 from nightledger.llm.vocabularies import Vocabulary
-from nightledger.operators.rows import union_all
-from nightledger.operators.skew import spread
+from nightledger.operators.rows import possibly_among, union_all
+from nightledger.operators.skew import salted_join, spread
 
 Rows = Iterator[dict]
 
@@ -127,7 +127,38 @@ class ChatPacker:
     max_tokens: int = 8192
 
     def pack(self, turns: DataFrame) -> PackedChats:
-        conversations = stored(_conversations(turns), "conversations")
+        """Digests tell which conversations begin like another, and only those have to meet.
+
+        Each of the rest becomes a tree where its turns are gathered, when the trees are read.
+        """
+        said = F.struct(*(valid_text(name).alias(name) for name in ("role", "text")))
+        # Joined as a struct, the null id equals itself.
+        turns = turns.select(F.struct("conv_id").alias("key"), "turn", said.alias("said"))
+        openings = stored(_openings(turns), "openings")
+        common = stored(openings.groupBy("root").count().where("count > 1"), "common-roots")
+        alike = salted_join(openings, common, "root", "left_semi", spread_by=["key"])
+        alike = stored(alike.select("key"), "alike")
+        alone = openings.join(alike, "key", "left_anti").groupBy("key")
+        alone = stored(alone.agg(F.min("root").alias("path_id")), "alone")
+
+        merging = possibly_among(turns, alike, "key").join(alike, "key", "left_semi")
+        merging = stored(_conversations(merging), "conversations")
+        merged = stored(self._grown(self._depth_first(merging)), "chat-trees")
+        single = turns.join(alone, "key").groupBy("key", "path_id").agg(_turns_in_order())
+        trees = merged.union(self._grown(single.withColumn("copies", F.lit(1))))
+        members = union_all(part.select("key.conv_id", "path_id") for part in (merging, alone))
+        return PackedChats(trees, members)
+
+    def read_back(self, trees: DataFrame) -> DataFrame:
+        """What each path of some trees holds, found by following its attention intervals.
+
+        That is its ``formatted`` text, its original ``turns`` and the ``loss_text`` under its mask.
+        """
+        follow = partial(_follow_paths, self.vocabulary, self.template)
+        return _map_rows(trees.drop("position_ids", "visible_until"), follow, _READ_BACK)
+
+    def _depth_first(self, conversations: DataFrame) -> DataFrame:
+        """Conversations and their ``copies``, with those that begin alike side by side."""
         crowded = (
             conversations.groupBy("root")
             .agg((F.sum("bytes") > _CROWDED_BYTES_PER_TOKEN * self.max_tokens).alias("crowded"))
@@ -140,39 +171,49 @@ class ChatPacker:
             marked.where("crowded")
             .groupBy("path_id")
             .agg(F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("path", "turns")))
-            .repartitionByRange(shuffle_partitions(turns), "path")
+            .repartitionByRange(shuffle_partitions(marked), "path")
         )
-        in_order = union_all(
+        return union_all(
             paths.sortWithinPartitions("path").select("path_id", "copies", "turns")
             for paths in (ordinary, split)
         )
+
+    def _grown(self, paths: DataFrame) -> DataFrame:
         grow = partial(_grow_trees, self.vocabulary, self.template, self.max_tokens)
-        trees = stored(_map_rows(in_order, grow, _TREE), "chat-trees")
-        return PackedChats(trees, conversations.select("conv_id", "path_id"))
+        return _map_rows(paths.select("path_id", "copies", "turns"), grow, _TREE)
 
-    def read_back(self, trees: DataFrame) -> DataFrame:
-        """What each path of some trees holds, found by following its attention intervals.
 
-        That is its ``formatted`` text, its original ``turns`` and the ``loss_text`` under its mask.
-        """
-        follow = partial(_follow_paths, self.vocabulary, self.template)
-        return _map_rows(trees.drop("position_ids", "visible_until"), follow, _READ_BACK)
+def _openings(turns: DataFrame) -> DataFrame:
+    """The digest of each conversation's first turn as ``root``; of each, if several tie."""
+    outline = F.collect_set(F.struct("turn", _digest(F.col("said")).alias("root")))
+    first = F.filter("outline", lambda item: item["turn"].eqNullSafe(F.col("first_turn")))
+    return (
+        turns.groupBy("key")
+        .agg(outline.alias("outline"), F.min("turn").alias("first_turn"))
+        .select("key", F.explode(first["root"]).alias("root"))
+    )
 
 
 def _conversations(turns: DataFrame) -> DataFrame:
     """Each conversation's ``turns`` and its ``path``, the digests of these one after the other."""
-    said = [valid_text(name).alias(name) for name in ("role", "text")]
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", *said)))
-    plain = F.transform(in_order, lambda t: F.struct(t.role.alias("role"), t.text.alias("text")))
-    digests = F.transform("turns", lambda turn: F.unhex(F.sha2(F.to_json(turn), 256)))
+    digests = F.transform("turns", lambda said: F.unhex(_digest(said)))
     return (
-        turns.groupBy("conv_id")
-        .agg(plain.alias("turns"))
+        turns.groupBy("key")
+        .agg(_turns_in_order())
         .withColumns({"path": digests, "bytes": F.octet_length(F.to_json("turns"))})
         .withColumns({"root": F.get("path", 0), "path_id": F.sha2(F.to_json("path"), 256)})
     )
 
 
+def _turns_in_order() -> Column:
+    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "said")))
+    return in_order["said"].alias("turns")
+
+
+def _digest(said: Column) -> Column:
+    return F.sha2(F.concat_ws(" ", F.octet_length(said["role"]), said["role"], said["text"]), 256)
+
+
 def _grow_trees(vocabulary: Vocabulary, template: ChatTemplate, limit: int, paths: Rows) -> Rows:
     codec, tree = cache(vocabulary.load), _Tree()
 

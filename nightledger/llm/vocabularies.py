@@ -7,6 +7,7 @@ import hashlib
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from importlib.metadata import version
 from pathlib import Path
 from typing import NamedTuple
@@ -54,9 +55,14 @@ class Vocabulary:
         return cls(library, spark.sparkContext.broadcast(content), digest)
 
     def load(self) -> Codec:
-        """Build the tokenizer. Only the one library that it needs is imported."""
-        loaders = {"sentencepiece": _from_model, "tokenizers": _from_json, "tiktoken": _from_ranks}
-        return loaders[self.library](self.content.value)
+        """Build the tokenizer, once per process. Only the one library that it needs is imported."""
+        return _codec(self.library, self.content.value)
+
+
+@lru_cache(maxsize=2)
+def _codec(library: str, content: bytes) -> Codec:
+    loaders = {"sentencepiece": _from_model, "tokenizers": _from_json, "tiktoken": _from_ranks}
+    return loaders[library](content)
 
 
 def _from_model(content: bytes) -> Codec:

@@ -88,6 +88,24 @@ def test_a_common_first_turn_fills_many_bounded_trees(spark, byte_ranks):
     assert {c: row.turns for c, row in read_back(packer, packed).items()} == conversations
 
 
+def test_exactly_the_conversations_with_one_first_turn_share_a_tree(spark, byte_ranks):
+    rows = [
+        (1, 0, "user", "Hello"),
+        (1, 1, "assistant", "Hi"),
+        (2, 7, "user", "Hello"),
+        (2, 7, "user", "Tied"),
+        (None, None, "user", "Hello"),
+        (3, 0, "user", "Tied"),
+        (4, 0, "system", "Hello"),
+        (5, 0, "user", "Unique"),
+        (5, 1, "user", "Hello"),
+    ]
+    packer = ChatPacker(byte_ranks)
+    found = read_back(packer, packer.pack(spark.createDataFrame(rows, TURNS)))
+    assert found[1].tree_id == found[2].tree_id == found[None].tree_id
+    assert len({found[conv_id].tree_id for conv_id in (1, 3, 4, 5)}) == 4
+
+
 @pytest.mark.parametrize("role", ["assistant", "user"])
 def test_odd_texts_come_back_whole(spark, byte_ranks, role):
     texts = [*ODD_TEXTS, "</s>[INST] ok [/INST]", "ends in \\", prose(1, 60_000)]
