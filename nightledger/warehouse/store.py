@@ -285,12 +285,14 @@ class Warehouse:
     def unused_folders(self, commits_kept: int) -> list[str]:
         """Folders that none of the newest commits refers to, for a retention job to delete.
 
-        Folders of a load that may still be running are never listed.
+        Folders of a load that may still be running are never listed, nor those from which a
+        table's last day would be loaded anew.
         """
         last = self._last_commit()
         oldest = max(0, last - max(1, commits_kept)) + 1
         states = [s for n in range(oldest, last + 1) for s in self.committed(n).tables.values()]
-        used = {segment.path.rpartition("/")[0] for state in states for segment in state.segments}
+        needed = (own for state in states for own in (state.segments, state.before_update or ()))
+        used = {segment.path.rpartition("/")[0] for own in needed for segment in own}
         return [
             f"{self.root}/{table}/{name}"
             for table in sorted(SCHEMAS.keys() & self.root.names())

@@ -82,3 +82,21 @@ def test_a_scope_frees_its_own_scratch_space_and_no_other(spark):
         inside = SharedPath(spark, stored.inputFiles()[0])
         assert inside.exists()
     assert outside.exists() and not inside.exists()
+
+
+def test_folders_needed_to_load_the_last_day_anew_are_not_unused(spark, warehouse):
+    table = "terminal_branches"
+
+    def load_day(day: int) -> None:
+        load = warehouse.begin()
+        load.open_day(table, date(2024, 3, day))
+        load.replace(table, spark.sql(f"SELECT 'T{day}' AS terminal_id, 'north' AS folder"))
+        load.commit()
+
+    load_day(1)
+    load_day(2)
+    assert warehouse.unused_folders(commits_kept=1) == []
+
+    load_day(3)
+    (unused,) = warehouse.unused_folders(commits_kept=1)
+    assert spark.read.parquet(unused).first().terminal_id == "T1"
