@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,11 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def entry_holding(self, path: str) -> str:
+        """The entry of this folder that leads to a relative or absolute path, or else ``..``."""
+        own = self._path.toUri().getPath()
+        return posixpath.relpath(posixpath.join(own, path), own).split("/")[0]
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

@@ -203,7 +203,7 @@ class DropFolder:
 
     def _listing(self, path: Column) -> DataFrame:
         """The files at a path for each folder. Only the root is listed here; tasks do the rest."""
-        archive = (self._archive_folder or ARCHIVE).split("/")[0]
+        archive = self.root.entry_holding(self._archive_folder or ARCHIVE)
         names = "/".join(["", *(name for name in self.root.names() if name != archive)])
         folders = self.spark.range(1).select(F.explode(F.split(F.lit(names), "/")).alias("folder"))
         return self._in_tasks(folders.withColumn("path", path), file_tasks.list_files, _LISTING)

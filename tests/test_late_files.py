@@ -202,3 +202,12 @@ def test_files_under_the_callers_names_are_loaded_from_their_captured_bytes(
     command("collect", "09032021", *options)
     main(["intake", str(warehouse.root)])
     assert warehouse.committed().number == tables.number
+
+
+@pytest.mark.parametrize("archive", ["done", "./done", "{root}/done"])
+def test_an_archive_in_the_drop_folder_is_never_taken_for_a_sender(spark, tmp_path, archive):
+    name = "transactions_02032021.txt"
+    root = drop_files(tmp_path, {f"done/{name}.backup": b""})
+    drop = DropFolder(spark, root, archive_folder=archive.format(root=root))
+    assert rows_of(drop.senders()) == [("",)]
+    assert rows_of(drop.status(), "file_name", "status") == [(name, "archived")]
