@@ -175,7 +175,7 @@ def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 @frees_scratch
 def terminal_alert_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terminals, with how strongly flagged transactions concentrate at each."""
-    inputs = rule_inputs(Enrichment(open_tables(spark, data_dir), RULE_INPUTS))
+    inputs = rule_inputs(Enrichment(open_tables(spark, data_dir), RULE_INPUTS), ["terminal"])
     return rates_by_terminal(inputs, flag_all(inputs))
 
 
