@@ -17,9 +17,9 @@ from nightledger.dimensions import ACCOUNTS, CARDS
 from nightledger.functions.payments import each_once, succeeded
 from nightledger.functions.times import DAY, TICK, Span, day_of, interval, midnight, ticks
 from nightledger.operators.periods import END, START
-from nightledger.operators.rows import union_all
+from nightledger.operators.rows import possibly_among, union_all
 from nightledger.operators.sequences import KeyOrder, along_instants, along_keys
-from nightledger.operators.skew import HotKeys, salted_join, thinned
+from nightledger.operators.skew import HotKeys, in_pieces, salted_join, thinned
 from nightledger.operators.timeline import (
     LookupChain,
     PeriodLookup,
@@ -27,9 +27,14 @@ from nightledger.operators.timeline import (
     combined,
     overlap_join,
 )
-from nightledger.rules.cities import CITY_WINDOW
+from nightledger.rules.cities import CITY_WINDOW, may_pair
 from nightledger.rules.enrichment import TRANSACTION_ORDER
-from nightledger.rules.enumeration import DECLINES, ENUMERATION_WINDOW, ends_falling_declines
+from nightledger.rules.enumeration import (
+    DECLINES,
+    ENUMERATION_WINDOW,
+    ends_falling_declines,
+    near_declines,
+)
 from nightledger.rules.report import flagged_transactions
 from nightledger.runtime import for_each, frees_scratch, materialize, together
 from nightledger.schemas import (
@@ -57,11 +62,11 @@ def legacy_passport_alerts(tables: Tables) -> DataFrame:
         versions = _periods(tables[dimension.history], span, dimension.key, link)
         passed_on = overlap_join(versions, yields, "inner")
         yields = Timeline.stacking(passed_on, dimension.key, list(kinds))
-    rows = thinned(successes, "trans_id")
-    lookup = PeriodLookup(yields.stored(), rows, TRANSACTION_ORDER)
+    rows, yields = thinned(successes, "trans_id"), yields.stored()
+    lookup = PeriodLookup(yields, rows, TRANSACTION_ORDER)
     by_type = F.map_from_arrays(F.lit(list(kinds.values())), F.array(*kinds))
     return (
-        lookup.attach(rows, list(kinds), "inner")
+        lookup.attach(possibly_among(rows, yields.periods, "card_num"), list(kinds), "inner")
         .select(*TRANSACTION_ORDER, "copies", F.explode(by_type).alias("event_type", "per_row"))
         .where(F.col("per_row") > 0)
         .groupBy("trans_id", "event_type", F.col("trans_date").alias("event_dt"))
@@ -97,7 +102,8 @@ def legacy_city_alerts(tables: Tables) -> DataFrame:
     """Transactions that come first in a two-city pair, with their number of pairs.
 
     Each night sees only what was delivered by then. The pairs of a row are all rows in the
-    following hour less those in its own city, so none has to be formed.
+    following hour less those in its own city, so none has to be formed. Rows that can't be in
+    any pair are dropped before the counting.
     """
     own_day = day_of("trans_date")
     timely = tables["card_transactions"].where(
@@ -110,9 +116,13 @@ def legacy_city_alerts(tables: Tables) -> DataFrame:
     places = _counted(terminals.dropna(subset=["city"]), span, "versions", "terminal", "city")
     rows = thinned(timely, "trans_id")
     lookup = PeriodLookup(places.stored(), rows, TRANSACTION_ORDER)
+    hot_cards = HotKeys.find(timely, "card_num")
+    located = lookup.attach(rows, ["city", "versions"], "inner")
+    located, along_card = in_pieces(located, "card_num", TRANSACTION_ORDER, hot_cards)
+    close = located.withColumn("may_pair", may_pair(along_card, hot_cards)).where("may_pair")
     # A row from just after midnight is also a partner the night before, if delivered by then.
     earliest_night = F.greatest("file_dt", day_of(F.col("trans_date") - interval(CITY_WINDOW)))
-    seen = lookup.attach(rows, ["city", "versions"], "inner").select(
+    seen = close.select(
         "trans_id",
         "trans_date",
         "card_num",
@@ -165,7 +175,7 @@ def legacy_enumeration_alerts(tables: Tables) -> DataFrame:
     owners = LookupChain(steps, transactions, TRANSACTION_ORDER)
     counts = ["cards", "accounts", "clients"]
     rows = (
-        owners.attach(thinned(transactions, "trans_id"), ["client_id", *counts])
+        near_declines(owners.attach(thinned(transactions, "trans_id"), ["client_id", *counts]))
         .fillna(1, counts)
         .groupBy("client_id", *TRANSACTION_ORDER, "amnt", "oper_result")
         .agg(F.sum(math.prod(map(F.col, counts), start=F.col("copies"))).alias("copies"))

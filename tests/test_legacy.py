@@ -57,3 +57,24 @@ def test_a_chain_needs_a_fifth_row_within_its_twenty_minutes(spark, tmp_path):
     data = write_tables(tmp_path, **small_bank(), card_transactions=payments)
     flagged = ["fifth in time", "no client", "repeated first"]
     assert ids_of(legacy.amount_script_as_coded(spark, data)) == flagged
+
+
+def test_only_rows_that_may_raise_an_alert_are_stored(spark, tmp_path, monkeypatch):
+    payments = [payment(f"lone {day}", f"2021-03-{day} 10:00") for day in range(10, 20)]
+    payments += [payment(f"use {n}", f"2021-03-04 1{n}:00", terminal=f"T{n}") for n in (1, 2)]
+    payments += [
+        payment(f"try {n}", f"2021-03-01 10:{18 + n}", "C2", amount=9 - n, result=result)
+        for n, result in enumerate(["SUCCESS", "REJECT", "REJECT", "REJECT", "SUCCESS"])
+    ]
+    data = write_tables(tmp_path, **small_bank(), card_transactions=payments)
+    stored, materialize = {}, legacy.materialize
+
+    def watched(rows, purpose):
+        rows = materialize(rows, purpose)
+        stored[purpose] = ids_of(rows)
+        return rows
+
+    monkeypatch.setattr(legacy, "materialize", watched)
+    found = legacy.report_parity(spark, data)
+    assert rows_of(found, "trans_id", "found_by") == [("try 4", "both"), ("use 1", "both")]
+    assert stored == {"placed": ["use 1", "use 2"], "attempts": [f"try {n}" for n in range(5)]}
