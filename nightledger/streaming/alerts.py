@@ -13,18 +13,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.functions.payments import each_once, rejected, trans_day
-from nightledger.functions.times import DAY, Span, interval, slot_of, slot_start
-from nightledger.operators.rows import distinct_days
+from nightledger.functions.times import DAY, Span, day_of, interval, is_among, slot_of, slot_start
+from nightledger.operators.rows import distinct_days, union_all
 from nightledger.operators.skew import salted_join
 from nightledger.rules.alerts import as_alerts
 from nightledger.rules.cities import CITY_WINDOW, card_uses, flag_cities
 from nightledger.rules.documents import DEADLINES, due_by, flag_documents
 from nightledger.rules.enrichment import SUSPECT, Enrichment
-from nightledger.rules.enumeration import ENUMERATION_WINDOW, client_attempts, flag_enumeration
+from nightledger.rules.enumeration import (
+    ENUMERATION_WINDOW,
+    client_attempts,
+    flag_enumeration,
+    near_declines,
+)
 from nightledger.runtime import materialize
 from nightledger.sources.tables import Tables, open_tables
 from nightledger.streaming.runner import REPLAY_DELIVERIES, StreamJob
-from nightledger.warehouse.store import Load, Snapshot
+from nightledger.warehouse.store import Load, Snapshot, empty_table
 
 BURST_WINDOW = timedelta(minutes=20)
 BURST_REJECTS = 3
@@ -66,18 +71,21 @@ def enumeration_alerts_job(tables: Tables) -> StreamJob:
     """Keep ``enumeration_alerts`` current; a late attempt may complete a chain or break one.
 
     An attempt can only affect successes in the 20 minutes after it. Their alerts are taken out
-    and worked out anew, which needs the 20 minutes before it as well.
+    and worked out anew, which needs the 20 minutes before it as well. Declines are never taken
+    back, so an attempt that completes or breaks a chain is always near enough of them.
     """
     owners = Enrichment.for_all_time(tables, ["client_id"])
 
     def revise_alerts(load: Load, batch: DataFrame) -> None:
         days = _days(batch)
         nearby_days = _with_adjacent(days)
-        attempts = client_attempts(owners.applied_to(batch))
-        arrived = load.append_unseen("client_attempts", attempts, ["trans_id"], days)
-        arrivals = _Arrivals(arrived, "client_id", ENUMERATION_WINDOW)
-        nearby = arrivals.around(load.read("client_attempts", nearby_days))
-        flagged = flag_enumeration(materialize(nearby, "nearby-attempts"))
+        earlier = load.read("client_attempts", nearby_days)
+        arrived = _store_attempts(load, owners.applied_to(batch), days)
+        attempts = union_all([earlier, arrived.withColumn("is_new", F.lit(True))])
+        suspicious = materialize(near_declines(attempts), "near-declines")
+        arrivals = _Arrivals(suspicious.where("is_new"), "client_id", ENUMERATION_WINDOW)
+        nearby = arrivals.around(suspicious.drop("is_new"))
+        flagged = flag_enumeration(materialize(nearby, "nearby-attempts"), screened=True)
         stored = load.read("enumeration_alerts", nearby_days)
         found = flagged.withColumnRenamed("trans_date", "event_dt").select(stored.columns)
         revised = arrivals.affected(materialize(found, "chains"))
@@ -87,6 +95,21 @@ def enumeration_alerts_job(tables: Tables) -> StreamJob:
     return StreamJob("enumeration-alerts", revise_alerts)
 
 
+def _store_attempts(load: Load, batch: Enrichment, days: list[date]) -> DataFrame:
+    """Add and return the unseen attempts. Only those of days already begun can have been seen."""
+    table = "client_attempts"
+
+    def made_on(some_days: list[date]) -> DataFrame:
+        return client_attempts(batch, is_among(day_of("trans_date"), some_days))
+
+    arrived = [empty_table(load.spark, table)]
+    if begun := [day for day in days if load.holds(table, [day])]:
+        arrived.append(load.append_unseen(table, made_on(begun), ["trans_id"], begun))
+    if fresh := [day for day in days if day not in begun]:
+        arrived.append(load.append(table, made_on(fresh), rebalance=False))
+    return union_all(arrived)
+
+
 def terminal_windows_job() -> StreamJob:
     """Keep each terminal's totals per 20 minutes current in ``terminal_windows``."""
 

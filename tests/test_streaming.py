@@ -66,6 +66,25 @@ def test_a_late_attempt_completes_one_chain_and_breaks_another(bank, deliver):
     assert ids_of(after["enumeration_alerts"]) == ["5 success"]
 
 
+def test_only_attempts_near_declines_are_searched_for_chains(bank, deliver, monkeypatch):
+    searched, flag = [], alerts.flag_enumeration
+
+    def watched(attempts, **options):
+        searched.extend(ids_of(attempts))
+        return flag(attempts, **options)
+
+    monkeypatch.setattr(alerts, "flag_enumeration", watched)
+    payments = [payment(f"lone {hour}", f"2021-03-01 {hour}:00") for hour in range(12, 20)]
+    payments += [
+        payment(f"try {n}", f"2021-03-01 10:{18 + n}", amount=9 - n, result=result)
+        for n, result in enumerate(["REJECT", "REJECT", "REJECT", "SUCCESS"])
+    ]
+    after = deliver(alerts.enumeration_alerts_job(bank), payments * 2)
+    assert searched == [f"try {n}" for n in range(4)]
+    assert ids_of(after["enumeration_alerts"]) == ["try 3"]
+    assert after["client_attempts"].count() == len(payments)
+
+
 def test_either_half_of_a_city_pair_may_come_late(bank, deliver):
     job = alerts.city_alerts_job(bank)
     earlier = [payment(f"{card} earlier", "2021-03-01 23:50", card) for card in ("C1", "C2")]
